@@ -186,11 +186,12 @@ def decoy_rows_sql(seed: str) -> str:
     return f"SELECT i, 'Fake Index' AS NCID, {codes} FROM ({_DECOY_INDEX})"
 
 
-def encoded_table_sql(table: str, seed: str) -> str:
+def encoded_table_sql(table: str, seed: str, noise: int = DEFAULT_NOISE) -> str:
+    """SQL for an owner's encoded table: complete rows as digests plus decoys."""
     complete = f"SELECT * FROM {table} WHERE {complete_sql(_ALL)}"
     real = ", ".join(f"{encoded_sql(a)} AS {a}" for a in ATTRIBUTES)
     fake = ", ".join(f"sha256({a}) AS {a}" for a in ATTRIBUTES)
-    index = f"SELECT unnest(range(CAST(count(*) * 20 // 100 AS BIGINT))) AS i FROM ({complete})"
+    index = f"SELECT unnest(range(CAST(count(*) * {int(noise)} // 100 AS BIGINT))) AS i FROM ({complete})"
     codes = ", ".join(f"{decoy_sql(repr(seed), 'i', repr(a))} AS {a}" for a in ATTRIBUTES)
     decoys = f"SELECT 'Fake Index' AS NCID, {codes} FROM ({index})"
     return f"SELECT NCID, {real} FROM ({complete}) UNION ALL SELECT NCID, {fake} FROM ({decoys})"
