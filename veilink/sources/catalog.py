@@ -12,38 +12,52 @@ from pyspark.sql import types as T
 BOM = "﻿"
 
 
-def header_names(line: str | None) -> list[str] | None:
-    """Column names of a header line as a CSV reader shows them.
+def _header_parser():
+    """Build the header parser as a closure, so Spark ships it to Python
+    workers whole and they need not import this package."""
+    bom = BOM
 
-    One leading byte-order mark is dropped; the line is split as one CSV
-    record (commas, double-quote quoting, quotes removed, no trimming); an
-    empty line has no names; an empty name at position i (from 0) becomes
-    'Unnamed: i'; repeats get '.1', '.2' ... in order of appearance.
-    """
-    if line is None:
-        return None
-    if line.startswith(BOM):
-        line = line[1:]
-    if line == "":
-        return []
-    try:
-        fields = next(csv.reader([line], strict=False), [])
-    except csv.Error:
-        fields = line.split(",")
-    named = [f if f != "" else f"Unnamed: {i}" for i, f in enumerate(fields)]
-    seen: dict[str, int] = {}
-    out = []
-    for name in named:
-        k = seen.get(name, 0)
-        out.append(name if k == 0 else f"{name}.{k}")
-        seen[name] = k + 1
-    return out
-
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def header_columns(lines: pd.Series) -> pd.Series:
-    """:func:`header_names` over Arrow batches of header lines."""
-    return lines.map(header_names)
+    def names(line: str | None) -> list[str] | None:
+        if line is None:
+            return None
+        if line.startswith(bom):
+            line = line[1:]
+        if line == "":
+            return []
+        try:
+            fields = next(csv.reader([line], strict=False), [])
+        except csv.Error:
+            fields = line.split(",")
+        named = [f if f != "" else f"Unnamed: {i}" for i, f in enumerate(fields)]
+        seen: dict[str, int] = {}
+        out = []
+        for name in named:
+            k = seen.get(name, 0)
+            out.append(name if k == 0 else f"{name}.{k}")
+            seen[name] = k + 1
+        return out
+
+    return names
+
+
+header_names = _header_parser()
+header_names.__doc__ = """Column names of a header line as a CSV reader shows them.
+
+One leading byte-order mark is dropped; the line is split as one CSV record
+(commas, double-quote quoting, quotes removed, no trimming); an empty line
+has no names; an empty name at position i (from 0) becomes 'Unnamed: i';
+repeats get '.1', '.2' ... in order of appearance.
+"""
+
+
+def header_columns(lines):
+    """:func:`header_names` as a column expression, over Arrow batches."""
+    parse = _header_parser()
+
+    def batch(values: pd.Series) -> pd.Series:
+        return values.map(parse)
+
+    return F.pandas_udf(batch, T.ArrayType(T.StringType()))(lines)
 
 
 def csv_catalog(listing: DataFrame) -> DataFrame:
