@@ -1,6 +1,7 @@
 """Column expressions shared by all jobs."""
 
 from veilink.functions.codes import (
+    code_tuple_key,
     decoy_code,
     digest,
     encoded,
@@ -11,6 +12,7 @@ from veilink.functions.codes import (
 )
 
 __all__ = [
+    "code_tuple_key",
     "decoy_code",
     "digest",
     "encoded",

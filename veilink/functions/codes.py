@@ -86,3 +86,13 @@ def unsigned_fraction(c: Column | str, seed: int = 0) -> Column:
     h = F.xxhash64(_col(c), F.lit(seed))
     # Shift the signed 64-bit hash to [0, 2^64) and scale, in double precision.
     return (h.cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)
+
+
+def code_tuple_key(cols) -> Column:
+    """One string standing for a tuple of phonetic codes, for grouping and joins.
+
+    A code is '' or exactly four characters (one character, three digits), so
+    padding each to four with '#' (never a digit) and concatenating is
+    injective.  Strings hash and compare far faster than arrays.
+    """
+    return F.concat(*[F.rpad(_col(c), 4, "#") for c in cols]) if cols else F.lit("")

@@ -56,11 +56,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every endpoint of ``edges`` (columns ``u``, ``v``).
 
     The component is named by its smallest node in the column type's order
-    (code-point order for strings).
+    (code-point order for strings).  Edges whose two ends have no other
+    neighbour are whole components already and skip the rounds; in linkage
+    graphs that is most of them.
     """
-    e = _cut(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
+    e = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct()
+    degree = _both_ways(e).groupBy("u").agg(F.count(F.lit(1)).alias("d"))
+    tagged = _cut(
+        e.join(degree, "u")
+        .join(degree.select(F.col("u").alias("v"), F.col("d").alias("dv")), "v")
+        .withColumn("lone", (F.col("d") == 1) & (F.col("dv") == 1))
+    )
+    lone = tagged.where("lone").select("u", "v")
+    lone_nodes = lone.select(F.col("u").alias("node"), F.least("u", "v").alias("component")).unionByName(
+        lone.select(F.col("v").alias("node"), F.least("u", "v").alias("component"))
+    )
+    e = _cut(tagged.where(~F.col("lone")).select("u", "v"))
     last = _fingerprint(e)
     for _ in range(MAX_ROUNDS):
+        if last[0] == 0:
+            break
         e = _cut(_small_star(_large_star(e)))
         now = _fingerprint(e)
         if now == last:
@@ -68,8 +83,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         last = now
     else:
         raise RuntimeError("connected components did not converge")
-    nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
     low = _both_ways(e).groupBy("u").agg(F.min("v").alias("mn"))
-    return nodes.join(low, nodes["node"] == low["u"], "left").select(
-        "node", F.least(F.col("node"), F.coalesce(F.col("mn"), F.col("node"))).alias("component")
+    linked = low.select(F.col("u").alias("node"), F.least("u", "mn").alias("component"))
+    nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
+    known = lone_nodes.unionByName(linked)
+    return nodes.join(known, "node", "left").select(
+        "node", F.coalesce(F.col("component"), F.col("node")).alias("component")
     )

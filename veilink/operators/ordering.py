@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 def with_positions(df: DataFrame, order: Sequence[str], name: str = "row_position", partitions: int | None = None) -> DataFrame:
     """Add the 0-based place of each row in ascending ``order``.
 
-    The rows are range-partitioned on the full sort key, so equal rows share a
-    partition and take consecutive places, and sorted inside each partition.
-    A small table of per-partition row counts (one row per partition) gives
-    each partition its offset.  Strings compare by code point.
+    The rows are range-partitioned and sorted inside each partition on the
+    sort key plus a row tiebreaker, so a long run of equal rows can be split
+    over several partitions and still takes consecutive places.  A small
+    table of per-partition row counts (one row per partition) gives each
+    partition its offset.  Strings compare by code point.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    full = [*order, "_tie"]
     ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        keyed.repartitionByRange(n, *full)
+        .sortWithinPartitions(*full)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
     )
@@ -53,7 +56,8 @@ def mix_rows(encoded: DataFrame, sort_attribute: str, attributes: Sequence[str],
     if sort_attribute == id_col or sort_attribute not in attributes:
         raise ValueError("the leading sort key must be an attribute")
     order = [sort_attribute, *[a for a in attributes if a != sort_attribute], id_col]
-    return encoded.orderBy(*order)
+    # The row tiebreaker lets range partitioning split runs of equal rows.
+    return encoded.orderBy(*order, F.monotonically_increasing_id())
 
 
 def pick_sort_attribute(attributes: Sequence[str], seed: str) -> str:

@@ -14,9 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veilink.functions import code_tuple_key
+
 
 def subset_pair_counts(a: DataFrame, b: DataFrame, block: Sequence[str], compare: Sequence[str]) -> DataFrame:
-    """(mask, N): pairs agreeing on ``block`` and on the compared columns in ``mask``."""
+    """(mask, N): pairs agreeing on ``block`` and on the compared columns in ``mask``.
+
+    The columns hold phonetic codes.
+    """
     masks = range(1 << len(compare))
 
     def expand(df: DataFrame) -> DataFrame:
@@ -24,7 +29,7 @@ def subset_pair_counts(a: DataFrame, b: DataFrame, block: Sequence[str], compare
             *[
                 F.struct(
                     F.lit(m).alias("mask"),
-                    F.array(*[F.col(c) for c in block], *[F.col(c) for i, c in enumerate(compare) if m >> i & 1]).alias("key"),
+                    code_tuple_key([*block, *[c for i, c in enumerate(compare) if m >> i & 1]]).alias("key"),
                 )
                 for m in masks
             ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilink import ID_COLUMN
+from veilink import DECOY_ID, ID_COLUMN
 from veilink.operators.cleaning import drop_decoys
 
 
@@ -29,7 +29,10 @@ def reconcile_left(own: DataFrame, pairs: DataFrame, side: str, id_col: str = ID
     """Each own row repeated max(1, k) times, k = pairs whose ``side`` ID is its ID.
 
     The pairs are first reduced to (ID, k), so the join is one-to-one on the
-    ID and the repeats are produced next to the owner's row.
+    ID and the repeats are produced next to the owner's row.  All decoys
+    share one ID, which would send every decoy row to one task; those rows
+    (and null IDs, which match nothing) instead meet the at most one count
+    row of the decoy ID through a broadcast.
     """
     counts = (
         pairs.select(F.col(side).alias("_id"))
@@ -37,6 +40,13 @@ def reconcile_left(own: DataFrame, pairs: DataFrame, side: str, id_col: str = ID
         .groupBy("_id")
         .agg(F.count(F.lit(1)).alias("_k"))
     )
-    joined = own.join(counts, own[id_col] == counts["_id"], "left")
+    hot = F.col(id_col).isNull() | (F.col(id_col) == F.lit(DECOY_ID))
+    cold_rows = own.where(~hot).join(counts, F.col(id_col) == counts["_id"], "left")
+    decoy_count = F.broadcast(counts.where(F.col("_id") == F.lit(DECOY_ID)))
+    hot_rows = own.where(hot).join(decoy_count, F.col(id_col) == decoy_count["_id"], "left")
     times = F.greatest(F.lit(1), F.coalesce(F.col("_k"), F.lit(0))).cast("int")
-    return joined.select(*[own[c] for c in own.columns], F.explode(F.array_repeat(F.lit(0), times)).alias("_r")).drop("_r")
+
+    def expand(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(f"`{c}`") for c in own.columns], F.explode(F.array_repeat(F.lit(0), times)).alias("_r")).drop("_r")
+
+    return expand(cold_rows).unionByName(expand(hot_rows))

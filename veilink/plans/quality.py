@@ -21,6 +21,7 @@ from veilink.operators.encoding import phonetic_encode
 from veilink.operators.decoys import decoy_budget, generate_decoys
 from veilink.operators.linking import key_counts, link_join, pair_count
 from veilink.operators.metrics import METRIC_COLUMNS, linkage_metrics, ratio
+from veilink.functions import code_tuple_key
 from veilink.functions.sql_text import phonetic_sql
 from veilink.plans.encode import (
     DEFAULT_NOISE,
@@ -235,7 +236,7 @@ def _subset_keys(df: DataFrame, subsets: Sequence[tuple[str, ...]], id_col: str)
         *[
             F.when(
                 F.col(id_col).isNotNull() & F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in s)),
-                F.struct(F.lit("+".join(s)).alias("subset"), F.array(*[F.col(c) for c in s]).alias("key")),
+                F.struct(F.lit("+".join(s)).alias("subset"), code_tuple_key(list(s)).alias("key")),
             )
             for s in subsets
         ]
@@ -441,7 +442,7 @@ def threshold_selection(
 
     def expand(df: DataFrame) -> DataFrame:
         variants = F.array(
-            *[F.struct(F.lit(i).alias("s"), F.array(*[F.col(c) for c in (*block, *s)]).alias("key")) for i, s in enumerate(subsets)]
+            *[F.struct(F.lit(i).alias("s"), code_tuple_key([*block, *s]).alias("key")) for i, s in enumerate(subsets)]
         )
         return df.select(id_col, F.inline(variants)).groupBy("s", "key", id_col).agg(F.count(F.lit(1)).alias("n"))
 
@@ -495,9 +496,9 @@ def partial_agreement_link(reg_a: DataFrame, reg_b: DataFrame, attributes: Seque
     attrs = list(attributes)
 
     def expand(df: DataFrame) -> DataFrame:
-        variants = [F.struct(F.lit(None).cast("string").alias("dis"), F.array(*[F.col(a) for a in attrs]).alias("key"), F.lit(None).cast("string").alias("v"))]
+        variants = [F.struct(F.lit(None).cast("string").alias("dis"), code_tuple_key(attrs).alias("key"), F.lit(None).cast("string").alias("v"))]
         for a in attrs:
-            variants.append(F.struct(F.lit(a).alias("dis"), F.array(*[F.col(c) for c in attrs if c != a]).alias("key"), F.col(a).alias("v")))
+            variants.append(F.struct(F.lit(a).alias("dis"), code_tuple_key([c for c in attrs if c != a]).alias("key"), F.col(a).alias("v")))
         return df.select(id_col, F.inline(F.array(*variants))).groupBy("dis", "key", "v", id_col).agg(F.count(F.lit(1)).alias("n"))
 
     ea = expand(register_codes(reg_a, attrs, id_col)).select(

@@ -29,7 +29,7 @@ def resolve_matches(own: DataFrame, pairs: DataFrame, party: str, id_col: str =
     if how == "semi":
         return matched_records(own, pairs, side, id_col)
     if how == "left":
-        return drop_decoys(reconcile_left(drop_incomplete(own), pairs, side, id_col), id_col)
+        return reconcile_left(drop_decoys(drop_incomplete(own), id_col), pairs, side, id_col)
     raise ValueError("how must be 'semi' or 'left'")
 
 
