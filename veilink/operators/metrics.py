@@ -37,7 +37,7 @@ def pair_totals(a: DataFrame, b: DataFrame, keys: Sequence[str], id_col: str = I
         pair_count(a.where(F.col(id_col) != F.lit(DECOY_ID)), b, keys, by_a=[id_col])
         .agg(F.coalesce(F.sum("pairs"), F.lit(0)).alias("TP"))
     )
-    return total.join(tp, how="inner")
+    return total.select("total_matches", tp.scalar().alias("TP"))
 
 
 def linkage_metrics(
@@ -54,14 +54,12 @@ def linkage_metrics(
 
     size defaults to the rows of ``a``; ``true_ids`` (one row, column
     ``true``) defaults to the IDs shared by the two inputs.  The one-row
-    inputs are combined with joins of single rows, which never fan out.
+    inputs enter as scalar subqueries, so nothing is joined without a key.
     """
     totals = pair_totals(a, b, keys, id_col)
     true_ids = true_ids if true_ids is not None else shared_id_count(a, b, id_col)
-    size_df = a.agg(F.count(F.lit(1)).alias("size")) if size is None else a.sparkSession.range(1).select(
-        F.lit(size).cast("bigint").alias("size")
-    )
-    one = size_df.join(totals, how="inner").join(true_ids, how="inner")
+    size_col = a.agg(F.count(F.lit(1))).scalar() if size is None else F.lit(size)
+    one = totals.select("total_matches", "TP", size_col.alias("size"), true_ids.select("true").scalar().alias("true"))
     return one.select(
         F.col("size").cast("bigint").alias("size"),
         F.col("total_matches").cast("bigint").alias("total_matches"),

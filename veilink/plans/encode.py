@@ -88,10 +88,9 @@ def decoy_budgets(df: DataFrame, levels: Sequence[int] = BUDGET_LEVELS) -> DataF
     for level in levels:
         check_noise(level)
     spark = df.sparkSession
-    clean = drop_incomplete(df).agg(F.count(F.lit(1)).alias("clean_rows"))
+    clean = drop_incomplete(df).agg(F.count(F.lit(1))).scalar()
     table = spark.createDataFrame([(int(v),) for v in levels], "noise int")
-    # The noise table has one row per level: a fixed, tiny broadcast.
-    return F.broadcast(table).join(clean, how="inner").select(
+    return table.select("noise", clean.alias("clean_rows")).select(
         "noise", "clean_rows", F.expr("(clean_rows * noise) div 100").alias("budget")
     )
 

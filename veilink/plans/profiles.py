@@ -106,7 +106,7 @@ def city_skew(df: DataFrame, city: str = "res_city_desc", top: int = 20) -> Data
     Counting per code is a partially aggregated group-by; the top rows are
     taken with a distributed ordered limit, and only those rows are ranked.
     """
-    total = df.agg(F.count(F.lit(1)).alias("all_rows"))
+    total = df.agg(F.count(F.lit(1))).scalar()
     groups = df.groupBy(phonetic_code(city).alias("city_code")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col(city)).alias("spellings")
     )
@@ -114,9 +114,9 @@ def city_skew(df: DataFrame, city: str = "res_city_desc", top: int = 20) -> Data
     ranked = best.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col("city_code").asc_nulls_last()))
     )
-    return ranked.join(F.broadcast(total), how="inner").select(
+    return ranked.select(
         F.col("rank").cast("int"), "city_code", F.col("rows").cast("bigint"),
-        (F.col("rows") / F.col("all_rows")).alias("share"), F.col("spellings").cast("bigint"),
+        (F.col("rows") / total).alias("share"), F.col("spellings").cast("bigint"),
     )
 
 

@@ -52,10 +52,6 @@ def raw_shared_ids(a: DataFrame, b: DataFrame, id_col: str = ID_COLUMN) -> DataF
     return ia.join(ib, id_col, "inner").agg(F.count(F.lit(1)).alias("true"))
 
 
-def _one(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
 # ---------------------------------------------------------------- metrics
 
 
@@ -151,9 +147,14 @@ def noise_sweep(
     tp = pair_count(real_a.where(F.col(id_col) != F.lit(DECOY_ID)), real_b, attributes, by_a=[id_col]).agg(
         F.coalesce(F.sum("pairs"), F.lit(0)).alias("TP")
     )
-    consts = _one(reg_a, "size").join(tp, how="inner").join(raw_shared_ids(reg_a, reg_b, id_col), how="inner")
-    # Five levels and one row of constants: bounded, tiny broadcasts.
-    out = F.broadcast(level_table).join(per_level, "k", "left").join(F.broadcast(consts), how="inner")
+    # One row per noise level: a fixed, tiny broadcast; the totals are scalar subqueries.
+    out = F.broadcast(level_table).join(per_level, "k", "left").select(
+        "noise",
+        "total_matches",
+        reg_a.agg(F.count(F.lit(1))).scalar().alias("size"),
+        tp.scalar().alias("TP"),
+        raw_shared_ids(reg_a, reg_b, id_col).scalar().alias("true"),
+    )
     total = F.coalesce(F.col("total_matches"), F.lit(0))
     return out.select(
         "noise",
@@ -204,7 +205,7 @@ def decoy_pair_share(
     six = split(attributes).agg(
         F.coalesce(F.sum(F.when(F.col("da") | F.col("db"), F.col("p"))), F.lit(0)).alias("six_attribute_pairs_with_decoy")
     )
-    return one.join(six, how="inner").select(
+    return one.select("*", six.scalar().alias("six_attribute_pairs_with_decoy")).select(
         F.col("pairs").cast("bigint"),
         F.col("with_decoy").cast("bigint"),
         F.col("decoy_decoy").cast("bigint"),
@@ -271,7 +272,7 @@ def subset_metrics(
     )
     names = spark.createDataFrame([("+".join(s), len(s)) for s in subsets], "subset string, n_attributes int")
     true = raw_shared_ids(reg_a, reg_b, id_col)
-    out = F.broadcast(names).join(pairs, "subset", "left").join(tp, "subset", "left").join(F.broadcast(true), how="inner")
+    out = F.broadcast(names).join(pairs, "subset", "left").join(tp, "subset", "left").select("*", true.scalar().alias("true"))
     p, t = F.coalesce(F.col("pairs"), F.lit(0)), F.coalesce(F.col("TP"), F.lit(0))
     return out.select(
         "subset", "n_attributes", p.cast("bigint").alias("pairs"), t.cast("bigint").alias("TP"),
@@ -404,7 +405,7 @@ def attribute_agreement(reg_a: DataFrame, reg_b: DataFrame, attributes: Sequence
     names = reg_a.sparkSession.createDataFrame([(a,) for a in attributes], "attribute string")
     g = F.coalesce(F.col("agree"), F.lit(0))
     return (
-        F.broadcast(names).join(agree, "attribute", "left").join(F.broadcast(pairs), how="inner")
+        F.broadcast(names).join(agree, "attribute", "left").select("*", pairs.scalar().alias("pairs"))
         .select("attribute", F.col("pairs").cast("bigint"), g.cast("bigint").alias("agree"), ratio(g, F.col("pairs")).alias("rate"))
     )
 
@@ -468,7 +469,7 @@ def threshold_selection(
     true = raw_shared_ids(reg_a, reg_b, id_col)
     p = ratio(F.col("TP"), F.col("predicted"))
     r = ratio(F.col("TP"), F.col("true"))
-    scored = counts.join(F.broadcast(true), how="inner").select(
+    scored = counts.select("*", true.scalar().alias("true")).select(
         F.col("t").cast("int"), F.col("predicted").cast("bigint"), F.col("TP").cast("bigint"), p.alias("precision"), r.alias("recall")
     ).withColumn("f1", ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
     # At most five rows: one small window picks the best threshold.
