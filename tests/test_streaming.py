@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import MEDIUM, SMALL, assert_same_bag, duck_views
+from veilink.sources.storage import read_batches, write_batch
 from veilink.sources.tables import load_table
 from veilink.streaming import feed as S
 
@@ -53,3 +54,29 @@ def test_restart_over_growing_folder(spark):
     assert after_first < want
     assert got.count() == want
     assert got.select("change_id").distinct().count() == want
+
+
+def test_dedupe_restart_keeps_earliest_once(spark):
+    """Redeliveries split over two runs are passed on once, as the earliest delivery."""
+    feed = load_table(spark, MEDIUM, "register_feed")
+    cut = feed.agg(F.percentile_approx("ingest_time", 0.5)).first()[0]
+    work = _root(spark)
+    incoming = os.path.join(work, "incoming")
+    sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "ckpt")
+    feed.where(F.col("ingest_time") <= cut).write.parquet(os.path.join(incoming, "early"))
+    S.run_batches_once(S.dedupe_feed(S.feed_stream(spark, incoming + "/*")), sink, ckpt)
+    feed.where(F.col("ingest_time") > cut).write.parquet(os.path.join(incoming, "late"))
+    S.run_batches_once(S.dedupe_feed(S.feed_stream(spark, incoming + "/*")), sink, ckpt)
+    S.run_batches_once(S.dedupe_feed(S.feed_stream(spark, incoming + "/*")), sink, ckpt)
+    assert_same_bag(read_batches(spark, sink), duck_views(MEDIUM), S.STREAM_DEDUPE_FEED_SQL)
+
+
+def test_replayed_batch_replaces_its_attempt(spark):
+    """A micro-batch written twice, as after a failure, is read once."""
+    location = os.path.join(_root(spark), "table")
+    rows = spark.range(5).withColumnRenamed("id", "x")
+    write_batch(rows, location, 0)
+    write_batch(rows.where("x < 3"), location, 1)
+    write_batch(rows.where("x < 3"), location, 1)
+    got = sorted(r["x"] for r in read_batches(spark, location).collect())
+    assert got == [0, 0, 1, 1, 2, 2, 3, 4]

@@ -111,8 +111,8 @@ def approx_shared_ids(a: DataFrame, b: DataFrame, id_col: str = ID_COLUMN, rsd:
     """
     real_a = a.select(id_col).where(F.col(id_col) != F.lit(DECOY_ID))
     real_b = b.select(id_col).where(F.col(id_col) != F.lit(DECOY_ID))
-    sizes = real_a.agg(F.approx_count_distinct(id_col, rsd).alias("na")).join(
-        real_b.agg(F.approx_count_distinct(id_col, rsd).alias("nb")), how="inner"
+    sizes = real_a.agg(F.approx_count_distinct(id_col, rsd).alias("na")).select(
+        "na", real_b.agg(F.approx_count_distinct(id_col, rsd)).scalar().alias("nb")
     ).first()
     threshold = min(1.0, target / max(1, sizes["na"], sizes["nb"]))
     keep = unsigned_fraction(id_col) < F.lit(threshold) if threshold < 1.0 else F.lit(True)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from veilink.sources.tables import read_csv_table
 
 _COMMIT_SCHEMA = "version string, committed_at timestamp, fmt string"
+_BATCH_SCHEMA = "batch bigint, attempt string, committed_at timestamp"
 # Project subfolders used by the link and resolve jobs.
 LINKED_STAGE = "joined_data"
 RESOLVED_STAGE = "matched_data"
@@ -130,3 +131,40 @@ def read_current(spark: SparkSession, location: str) -> DataFrame:
     if fmt == "csv":
         return read_csv_table(spark, path)
     return spark.read.format(fmt).load(path)
+
+
+# ---------------------------------------------------------------- micro-batches
+
+
+def write_batch(df: DataFrame, location: str, batch_id: int, fmt: str = "parquet") -> str:
+    """Write micro-batch ``batch_id`` of a stream into the table at ``location``.
+
+    The rows go to a fresh attempt folder ``data/batch=<id>/attempt=<a>``, then
+    one row (batch, attempt) is appended to ``<location>/_batches``.  A batch
+    replayed after a failure writes and commits a new attempt; readers take
+    the last commit of each batch, so a replay replaces its earlier attempt,
+    an attempt stopped before its commit is never read, and nothing is
+    deleted.  Returns the attempt id.
+    """
+    spark = df.sparkSession
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").format(fmt).save(f"{location}/data/batch={int(batch_id)}/attempt={attempt}")
+    spark.createDataFrame(
+        [(int(batch_id), attempt, _dt.datetime.now(_dt.timezone.utc))], _BATCH_SCHEMA
+    ).coalesce(1).write.mode("append").parquet(f"{location}/_batches")
+    return attempt
+
+
+def read_batches(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
+    """The rows of every committed micro-batch at ``location``, each batch once.
+
+    The choice of attempts is a semi-join with the commit log, so no list of
+    batches passes through the Spark driver.
+    """
+    current = (
+        spark.read.parquet(f"{location}/_batches")
+        .groupBy("batch")
+        .agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
+    )
+    data = spark.read.format(fmt).load(f"{location}/data").withColumn("batch", F.col("batch").cast("bigint"))
+    return data.join(current, ["batch", "attempt"], "left_semi").drop("batch", "attempt")

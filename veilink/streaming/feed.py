@@ -1,20 +1,20 @@
 """Continuous jobs over owner A's change feed.
 
-Each job reads the feed as a file stream, keeps its progress in a checkpoint
-and appends to a file sink, whose commit log makes every micro-batch land
-exactly once: after a restart the stream resumes from the checkpoint and
-neither repeats nor loses a change.  ``run_once`` drains what is available
-(``availableNow``) and is what batch callers and tests use.
+Each job reads the feed as a file stream and keeps its progress in a
+checkpoint.  Append-mode jobs write to a file sink, whose commit log makes
+every micro-batch land exactly once; the update-mode dedupe writes each
+micro-batch through ``write_batch``, whose commit log does the same.  After a
+restart a stream resumes from its checkpoint and neither repeats nor loses a
+change.  ``run_once`` and ``run_batches_once`` drain what is available
+(``availableNow``) and are what batch callers and tests use.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from veilink import ATTRIBUTES, ID_COLUMN
 from veilink.functions import encoded
@@ -22,7 +22,7 @@ from veilink.functions.sql_text import encoded_sql
 from veilink.operators.linking import all_present, key_counts
 from veilink.operators.cleaning import drop_incomplete
 from veilink.operators.encoding import encode_attributes
-from veilink.sources.storage import read_current, shared_root, write_version
+from veilink.sources.storage import read_batches, read_current, shared_root, write_batch, write_version
 from veilink.sources.tables import as_text, load_table
 
 FEED_SCHEMA = (
@@ -58,31 +58,50 @@ def run_once(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet"
 
 # ---------------------------------------------------------------- dedupe
 
-_SEEN_SCHEMA = "seen boolean"
-
 
 def dedupe_feed(stream: DataFrame) -> DataFrame:
     """Each change once: the delivery with the earliest ingest time.
 
-    The state of a change is one flag, set when the change is first emitted;
-    later deliveries find it and are dropped.  Deliveries of one change that
-    arrive in the same micro-batch are reduced to the earliest.  Changes are
-    spread over tasks by change id, so no key holds more than its own
-    deliveries.
+    One streaming aggregation keyed by change id keeps, per change, its
+    earliest delivery and the first and last micro-batch that brought it
+    (``current_timestamp()`` is the batch's time).  Run in update mode, a
+    micro-batch outputs only the changes it touched; those whose first and
+    last batch are this one are new and are passed on, redeliveries of
+    changes passed on before are not.  Deliveries of one change within one
+    micro-batch are reduced to the earliest by the aggregate itself, which
+    Spark computes partially before the shuffle, so a change delivered many
+    times is one row per task before it moves.
     """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    latest = stamped.groupBy("change_id").agg(
+        F.min_by(F.struct(*stream.columns), F.struct("ingest_time")).alias("row"),
+        F.min("_batch_time").alias("first_batch"),
+        F.max("_batch_time").alias("last_batch"),
+    )
+    return latest.where(F.col("first_batch") == F.col("last_batch")).select("row.*")
+
+
+def run_batches_once(stream: DataFrame, location: str, checkpoint: str, output_mode: str = "update") -> None:
+    """Process everything available now, committing each micro-batch to ``location``.
+
+    For results that only an update-mode query can produce; every batch is
+    written with :func:`write_batch`, which makes a replayed batch replace its
+    earlier attempt, so the table holds each batch exactly once.
+    """
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, location, batch_id)
 
-    def first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        state.update((True,))
-        yield rows.loc[[rows["ingest_time"].idxmin()]]
-
-    return stream.groupBy("change_id").applyInPandasWithState(
-        first_delivery, FEED_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    query = (
+        stream.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(commit)
+        .trigger(availableNow=True)
+        .start()
     )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 # ---------------------------------------------------------------- encode
@@ -133,8 +152,8 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_stream_dedupe_feed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     root = root or shared_root(spark)
-    run_once(dedupe_feed(_feed(spark, folder)), f"{root}/feed/deduped", f"{root}/checkpoints/deduped")
-    return spark.read.parquet(f"{root}/feed/deduped")
+    run_batches_once(dedupe_feed(_feed(spark, folder)), f"{root}/feed/deduped", f"{root}/checkpoints/deduped")
+    return read_batches(spark, f"{root}/feed/deduped")
 
 
 def run_stream_encode_feed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
