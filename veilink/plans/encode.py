@@ -58,7 +58,11 @@ def encode_dataset(
     n = decoy_budget(coded.count(), noise) if noise else 0
     if n:
         coded = inject_decoys(coded, generate_decoys(df.sparkSession, n, seed, attrs, id_col))
-    out = coded.select(id_col, *[digest(a).alias(a) for a in attrs])
+    # Codes of complete rows and decoy codes are never null, so neither are
+    # their digests; the coalesce only tells Catalyst so.  Without it, a join
+    # on the digests gets an inferred not-null filter that recomputes every
+    # phonetic code and digest below the projection.
+    out = coded.select(id_col, *[F.coalesce(digest(a), F.lit("")).alias(a) for a in attrs])
     if mixed:
         out = mix_rows(out, pick_sort_attribute(attrs, seed), attrs, id_col)
     return out
