@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veilink.sources.storage import checkpoint_base
+
 MAX_ROUNDS = 64
 
 
@@ -46,10 +48,9 @@ def _fingerprint(edges: DataFrame) -> tuple:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    try:
-        return df.checkpoint(eager=True)
-    except Exception:
-        return df.persist()
+    """Write ``df`` to the session's checkpoint folder and read it from there."""
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -62,22 +62,32 @@ def project_path_column(name: Column) -> Column:
     return F.when(~unsafe, F.lower(name))
 
 
+def checkpoint_base(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which on a cluster is shared storage.
+
+    Taken from ``spark.checkpoint.dir`` (or an earlier ``setCheckpointDir``).
+    Only a local-mode session without one gets a fresh temporary folder;
+    anywhere else a missing setting raises, since a machine-local folder
+    would not survive the loss of that machine.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if base:
+        return base
+    if not spark.conf.get("spark.master", "").startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir (or veilink.storage.root) to shared storage")
+    base = tempfile.mkdtemp(prefix="veilink-")
+    spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
 def shared_root(spark: SparkSession, subfolder: str = "veilink") -> str:
     """A folder for this run's tables under the session's shared storage.
 
-    The session's ``veilink.storage.root`` wins; otherwise the folder named by
-    ``spark.checkpoint.dir``, which on a cluster is shared storage all
-    executors reach.  Only a local-mode session without either setting gets a
-    fresh temporary folder, which then also becomes its checkpoint folder.
-    Each call returns a new, unique subfolder, so runs never touch each other.
+    The session's ``veilink.storage.root`` wins; otherwise the checkpoint
+    folder of :func:`checkpoint_base`.  Each call returns a new, unique
+    subfolder, so runs never touch each other.
     """
-    base = spark.conf.get("veilink.storage.root", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        master = spark.conf.get("spark.master", "")
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir (or veilink.storage.root) to shared storage")
-        base = tempfile.mkdtemp(prefix="veilink-")
-        spark.sparkContext.setCheckpointDir(base)
+    base = spark.conf.get("veilink.storage.root", None) or checkpoint_base(spark)
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{base.rstrip('/')}/{subfolder}/{stamp}-{uuid.uuid4().hex[:12]}"
 
