@@ -82,3 +82,14 @@ def test_resolved_rows_hold_no_decoy(spark):
 
     out = run_resolve_matches(spark, SMALL, os.path.join(spark.conf.get("veilink.storage.root"), "prop"))
     assert out.where(F.col("NCID") == DECOY_ID).count() == 0
+
+
+def test_repeat_rows_matches_counts(spark):
+    """Copies come out exactly as counted, across chunk boundaries; 0 and null give none."""
+    from veilink.operators.repeats import REPEAT_CHUNK, repeat_rows
+
+    counts = [0, 1, 5, REPEAT_CHUNK, REPEAT_CHUNK + 1, 2 * REPEAT_CHUNK + 1, None]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(counts)], "k int, times bigint")
+    got = {r["k"]: r["n"] for r in repeat_rows(df, "times").groupBy("k").count().withColumnRenamed("count", "n").collect()}
+    assert got == {i: c for i, c in enumerate(counts) if c}
+    assert repeat_rows(df, "times").columns == ["k"]

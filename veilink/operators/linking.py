@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from veilink import DECOY_ID, ID_COLUMN, ROW_NUMBER_COLUMN
 from veilink.functions import is_digest
+from veilink.operators.repeats import repeat_rows
 
 
 def all_present(columns: Sequence[str]) -> Column:
@@ -61,7 +62,7 @@ def link_join(
     joined = ka.join(kb, keys, "inner")
     out = ["id_a", "id_b", *keys] if keep_keys else ["id_a", "id_b"]
     # Restore the m*n repeats next to the data; most keys have m*n = 1.
-    return joined.select(*out, F.explode(F.array_repeat(F.lit(0), (F.col("m") * F.col("n")).cast("int"))).alias("_r")).drop("_r")
+    return repeat_rows(joined.select(*out, (F.col("m") * F.col("n")).alias("_times")), "_times")
 
 
 def drop_decoy_pairs(pairs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from veilink import DECOY_ID, ID_COLUMN
 from veilink.operators.cleaning import drop_decoys
+from veilink.operators.repeats import repeat_rows
 
 
 def linked_ids(pairs: DataFrame, side: str, id_col: str = ID_COLUMN) -> DataFrame:
@@ -44,9 +45,9 @@ def reconcile_left(own: DataFrame, pairs: DataFrame, side: str, id_col: str = ID
     cold_rows = own.where(~hot).join(counts, F.col(id_col) == counts["_id"], "left")
     decoy_count = F.broadcast(counts.where(F.col("_id") == F.lit(DECOY_ID)))
     hot_rows = own.where(hot).join(decoy_count, F.col(id_col) == decoy_count["_id"], "left")
-    times = F.greatest(F.lit(1), F.coalesce(F.col("_k"), F.lit(0))).cast("int")
+    times = F.greatest(F.lit(1), F.coalesce(F.col("_k"), F.lit(0)))
 
     def expand(df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(f"`{c}`") for c in own.columns], F.explode(F.array_repeat(F.lit(0), times)).alias("_r")).drop("_r")
+        return repeat_rows(df.select(*[F.col(f"`{c}`") for c in own.columns], times.alias("_times")), "_times")
 
     return expand(cold_rows).unionByName(expand(hot_rows))

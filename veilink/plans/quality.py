@@ -21,6 +21,7 @@ from veilink.operators.encoding import phonetic_encode
 from veilink.operators.decoys import decoy_budget, generate_decoys
 from veilink.operators.linking import key_counts, link_join, pair_count
 from veilink.operators.metrics import METRIC_COLUMNS, linkage_metrics, ratio
+from veilink.operators.repeats import repeat_rows
 from veilink.functions import code_tuple_key
 from veilink.functions.sql_text import phonetic_sql
 from veilink.plans.encode import (
@@ -515,8 +516,8 @@ def partial_agreement_link(reg_a: DataFrame, reg_b: DataFrame, attributes: Seque
         "id_b",
         F.when(F.col("dis").isNull(), F.lit(len(attrs))).otherwise(F.lit(len(attrs) - 1)).cast("int").alias("agreements"),
         F.col("dis").alias("disagreeing"),
-        F.explode(F.array_repeat(F.lit(0), (F.col("m") * F.col("n")).cast("int"))).alias("_r"),
-    ).drop("_r")
+        (F.col("m") * F.col("n")).alias("_times"),
+    ).transform(lambda df: repeat_rows(df, "_times"))
 
 
 def run_partial_agreement_link(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from veilink.functions.sql_text import encoded_sql
 from veilink.operators.linking import all_present, key_counts
 from veilink.operators.cleaning import drop_incomplete
 from veilink.operators.encoding import encode_attributes
+from veilink.operators.repeats import repeat_rows
 from veilink.sources.storage import read_batches, read_current, shared_root, write_batch, write_version
 from veilink.sources.tables import as_text, load_table
 
@@ -137,10 +138,7 @@ def link_feed(encoded_changes: DataFrame, static_keys: DataFrame, attributes: Se
     """
     right = static_keys.withColumnRenamed(id_col, "id_b")
     j = encoded_changes.join(right, list(attributes), "inner")
-    return j.select(
-        "change_id", F.col(id_col).alias("id_a"), "id_b", "event_time",
-        F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_r"),
-    ).drop("_r")
+    return repeat_rows(j.select("change_id", F.col(id_col).alias("id_a"), "id_b", "event_time", "n"), "n")
 
 
 # ---------------------------------------------------------------- runs
