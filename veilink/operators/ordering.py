@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from veilink.sources.storage import checkpoint_base
+
 
 def with_positions(df: DataFrame, order: Sequence[str], name: str = "row_position", partitions: int | None = None) -> DataFrame:
     """Add the 0-based place of each row in ascending ``order``.
@@ -27,7 +29,10 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str = "row_positio
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
     )
-    ranged = ranged.checkpoint() if _can_checkpoint(spark) else ranged.persist()
+    # Positions come from the row tiebreaker, so they are fixed once, in the
+    # session's shared checkpoint folder, before the offsets are counted.
+    checkpoint_base(spark)
+    ranged = ranged.checkpoint(eager=True)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
@@ -39,13 +44,6 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str = "row_positio
     )
 
 
-def _can_checkpoint(spark) -> bool:
-    try:
-        return spark.sparkContext.getCheckpointDir() is not None
-    except Exception:
-        return False
-
-
 def mix_rows(encoded: DataFrame, sort_attribute: str, attributes: Sequence[str], id_col: str) -> DataFrame:
     """Sort an encoded table on one attribute, then the others, then the ID.
 
