@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 SMALL = os.path.join(DATA_DIR, "sf0.001")
 MEDIUM = os.path.join(DATA_DIR, "sf0.01")
+# Small tables with nulls, repeated rows, repeated keys and differing redeliveries.
+ODD = os.path.join(DATA_DIR, "odd")
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import MEDIUM, SMALL, assert_same_bag, duck_views
+from tests.conftest import MEDIUM, ODD, SMALL, assert_same_bag, duck_views
 from veilink.sources.storage import read_batches, write_batch
 from veilink.sources.tables import load_table
 from veilink.streaming import feed as S
@@ -27,7 +27,7 @@ def _root(spark):
     ],
     ids=["dedupe", "encode", "link"],
 )
-@pytest.mark.parametrize("folder", [SMALL, MEDIUM], ids=["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("folder", [SMALL, MEDIUM, ODD], ids=["sf0.001", "sf0.01", "odd"])
 def test_stream_matches_sql(spark, folder, run, sql):
     assert_same_bag(run(spark, folder, _root(spark)), duck_views(folder), sql)
 
@@ -44,12 +44,12 @@ def test_restart_over_growing_folder(spark):
     incoming = os.path.join(work, "incoming")
     sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "ckpt")
     feed.where(F.col("ingest_time") <= cut).write.parquet(os.path.join(incoming, "early"))
-    S.run_once(S.encode_feed(S.feed_stream(spark, incoming + "/*")), sink, ckpt)
-    after_first = spark.read.parquet(sink).count()
+    S.run_batches_once(S.encode_feed(S.feed_stream(spark, incoming + "/*")), sink, ckpt)
+    after_first = read_batches(spark, sink).count()
     feed.where(F.col("ingest_time") > cut).write.parquet(os.path.join(incoming, "late"))
-    S.run_once(S.encode_feed(S.feed_stream(spark, incoming + "/*")), sink, ckpt)
-    S.run_once(S.encode_feed(S.feed_stream(spark, incoming + "/*")), sink, ckpt)
-    got = spark.read.parquet(sink)
+    S.run_batches_once(S.encode_feed(S.feed_stream(spark, incoming + "/*")), sink, ckpt)
+    S.run_batches_once(S.encode_feed(S.feed_stream(spark, incoming + "/*")), sink, ckpt)
+    got = read_batches(spark, sink)
     want = duck_views(MEDIUM).sql(f"SELECT count(*) FROM ({S.STREAM_ENCODE_FEED_SQL})").fetchall()[0][0]
     assert after_first < want
     assert got.count() == want

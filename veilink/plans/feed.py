@@ -27,11 +27,12 @@ FOLLOW_UP_LAG = 6 * 3600
 def deciding_changes(feed: DataFrame, id_col: str = ID_COLUMN, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """The change that decides each ID: latest event time, then larger change id.
 
-    A partially aggregated max_by, so an ID with very many changes is reduced
-    per task before the shuffle.  Redeliveries carry the same values and make
-    no difference.
+    Each change is first its earliest delivery (:func:`first_deliveries`), so
+    a redelivery that differs from it decides nothing.  Both steps are
+    partially aggregated max_by / min_by, so a change delivered many times or
+    an ID with very many changes is reduced per task before the shuffle.
     """
-    return feed.groupBy(id_col).agg(
+    return first_deliveries(feed).groupBy(id_col).agg(
         F.max_by(F.struct("op", *attributes), F.struct("event_time", "change_id")).alias("c")
     ).select(id_col, "c.op", *[F.col(f"c.{a}").alias(a) for a in attributes])
 
@@ -154,8 +155,11 @@ def run_feed_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 
 _A = ", ".join(ATTRIBUTES)
+_FIRST_DELIVERIES = (
+    "SELECT * FROM register_feed QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY ingest_time) = 1"
+)
 _DECIDED = (
-    "SELECT NCID, arg_max((op, " + _A + "), (event_time, change_id)) AS c FROM register_feed GROUP BY NCID"
+    "SELECT NCID, arg_max((op, " + _A + f"), (event_time, change_id)) AS c FROM ({_FIRST_DELIVERIES}) GROUP BY NCID"
 )
 REGISTER_UPSERT_FEED_SQL = (
     f"SELECT NCID, {_A} FROM register_a WHERE NCID IS NULL OR NCID NOT IN (SELECT NCID FROM register_feed) "

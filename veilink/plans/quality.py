@@ -91,7 +91,7 @@ def three_party_linkage(
         enc_b,
         attributes,
         id_col,
-        size=reg_a.count(),
+        size=reg_a.agg(F.count(F.lit(1))).scalar(),
         true_ids=raw_shared_ids(reg_a, reg_b, id_col),
         noise=noise,
     )

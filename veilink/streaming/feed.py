@@ -108,19 +108,16 @@ def run_batches_once(stream: DataFrame, location: str, checkpoint: str, output_m
 # ---------------------------------------------------------------- encode
 
 
-def encode_feed(stream: DataFrame, attributes: Sequence[str] = ATTRIBUTES, id_col: str = ID_COLUMN, horizon: str | None = None) -> DataFrame:
+def encode_feed(stream: DataFrame, attributes: Sequence[str] = ATTRIBUTES, id_col: str = ID_COLUMN) -> DataFrame:
     """Encoded rows for complete upserts, one per change id, no decoys.
 
-    Redeliveries produce identical encoded rows, so any one delivery may be
-    kept.  Without ``horizon`` every change id stays in the state store;
-    with a horizon such as '7 days' state is dropped once the ingest-time
-    watermark passes it, which bounds state for very long-running streams.
+    A change is its earliest delivery (:func:`dedupe_feed`), so a
+    redelivery that differs from it changes nothing; the change gives a row
+    when that delivery is an upsert with no null among the ID and the
+    attributes.  Runs in update mode, through :func:`run_batches_once`.
     """
-    upserts = stream.where((F.col("op") == "upsert") & all_present([id_col, *attributes]))
-    if horizon:
-        upserts = upserts.withWatermark("ingest_time", horizon).dropDuplicatesWithinWatermark(["change_id"])
-    else:
-        upserts = upserts.dropDuplicates(["change_id"])
+    first = dedupe_feed(stream)
+    upserts = first.where((F.col("op") == "upsert") & all_present([id_col, *attributes]))
     return upserts.select("change_id", id_col, "event_time", *[encoded(a).alias(a) for a in attributes])
 
 
@@ -156,8 +153,8 @@ def run_stream_dedupe_feed(spark: SparkSession, folder: str, root: str | None =
 
 def run_stream_encode_feed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     root = root or shared_root(spark)
-    run_once(encode_feed(_feed(spark, folder)), f"{root}/feed/encoded", f"{root}/checkpoints/encoded")
-    return spark.read.parquet(f"{root}/feed/encoded")
+    run_batches_once(encode_feed(_feed(spark, folder)), f"{root}/feed/encoded", f"{root}/checkpoints/encoded")
+    return read_batches(spark, f"{root}/feed/encoded")
 
 
 def run_stream_link_feed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -167,8 +164,8 @@ def run_stream_link_feed(spark: SparkSession, folder: str, root: str | None = No
     write_version(encoded_register_keys(load_table(spark, folder, "register_b")), static, "parquet")
     pairs = link_feed(encode_feed(_feed(spark, folder)), read_current(spark, static))
     sink = f"{root}/joined_data/myproject/stream_pairs"
-    run_once(pairs, sink, f"{root}/checkpoints/stream_pairs")
-    return spark.read.parquet(sink)
+    run_batches_once(pairs, sink, f"{root}/checkpoints/stream_pairs")
+    return read_batches(spark, sink)
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -179,7 +176,7 @@ STREAM_DEDUPE_FEED_SQL = (
 _ENCODED = ", ".join(f"{encoded_sql(a)} AS {a}" for a in ATTRIBUTES)
 _COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in (ID_COLUMN, *ATTRIBUTES))
 STREAM_ENCODE_FEED_SQL = (
-    f"SELECT DISTINCT change_id, NCID, event_time, {_ENCODED} FROM register_feed WHERE op = 'upsert' AND {_COMPLETE}"
+    f"SELECT change_id, NCID, event_time, {_ENCODED} FROM ({STREAM_DEDUPE_FEED_SQL}) WHERE op = 'upsert' AND {_COMPLETE}"
 )
 STREAM_LINK_FEED_SQL = (
     f"SELECT a.change_id, a.NCID AS id_a, b.NCID AS id_b, a.event_time FROM ({STREAM_ENCODE_FEED_SQL}) a JOIN "
