@@ -56,12 +56,14 @@ def store_link_results(pairs: DataFrame, root: str, project: str, id_col: str =
     """Write the pairs and each owner's projection under joined_data/<project>/.
 
     The project name is checked and lower-cased before anything is written.
-    Returns the project's location.
+    The projections are read from the stored pairs, so the link itself runs
+    once.  Returns the project's location.
     """
     location = project_location(root, LINKED_STAGE, project)
     write_version(pairs, f"{location}/pairs", "csv")
+    stored = read_current(pairs.sparkSession, f"{location}/pairs")
     for party in ("A", "B"):
-        write_version(party_projection(pairs, id_col, party), f"{location}/party_{party.lower()}", "csv")
+        write_version(party_projection(stored, id_col, party), f"{location}/party_{party.lower()}", "csv")
     return location
 
 

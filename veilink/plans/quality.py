@@ -34,7 +34,14 @@ from veilink.plans.encode import (
     read_encoded,
     write_encoded,
 )
-from veilink.plans.link import LINK_JOIN_SQL, DEFAULT_PROJECT, link_datasets, register_codes, store_link_results
+from veilink.plans.link import (
+    DEFAULT_PROJECT,
+    LINK_JOIN_SQL,
+    link_datasets,
+    read_link_results,
+    register_codes,
+    store_link_results,
+)
 from veilink.plans.resolve import resolve_matches, store_resolved
 from veilink.sources.storage import shared_root
 from veilink.sources.tables import as_text, load_table
@@ -71,7 +78,7 @@ def three_party_linkage(
     attributes: Sequence[str] = ATTRIBUTES,
     id_col: str = ID_COLUMN,
 ) -> DataFrame:
-    """The whole round, with every hand-over stored: returns the metrics row.
+    """The whole linkage protocol, with every hand-over stored: returns the metrics row.
 
     Both owners encode with decoys and write to their own locations; the third
     party reads both, links them and stores the decoy-free pairs under the
@@ -84,8 +91,10 @@ def three_party_linkage(
     enc_a, enc_b = read_encoded(spark, root, "A"), read_encoded(spark, root, "B")
     pairs = link_datasets(enc_a, enc_b, id_col, attributes)
     store_link_results(pairs, root, project, id_col)
+    # Each owner resolves against the stored pairs, as it would in practice.
+    stored = read_link_results(spark, root, project)
     for party, enc in (("A", enc_a), ("B", enc_b)):
-        store_resolved(resolve_matches(enc, pairs, party, id_col), root, project, party)
+        store_resolved(resolve_matches(enc, stored, party, id_col), root, project, party)
     return linkage_metrics(
         enc_a,
         enc_b,
@@ -110,7 +119,7 @@ def noise_sweep(
     attributes: Sequence[str] = ATTRIBUTES,
     id_col: str = ID_COLUMN,
 ) -> DataFrame:
-    """Metrics of the full round for several noise levels, in one pass.
+    """Metrics of the full protocol for several noise levels, in one pass.
 
     Decoys for a smaller level are a prefix of those for a larger one, so the
     decoys of the largest level are generated once and each is tagged with the
