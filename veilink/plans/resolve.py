@@ -9,7 +9,7 @@ from veilink import ATTRIBUTES, ID_COLUMN
 from veilink.operators.cleaning import drop_decoys, drop_incomplete
 from veilink.operators.resolving import matched_records, reconcile_left
 from veilink.plans.encode import DEFAULT_NOISE, SEED_A, SEED_B, encode_dataset
-from veilink.plans.link import DEFAULT_PROJECT, link_datasets, project_location
+from veilink.plans.link import DEFAULT_PROJECT, link_datasets, project_location, read_link_results, store_link_results
 from veilink.sources.storage import RESOLVED_STAGE, read_current, shared_root, write_version
 from veilink.sources.tables import load_table, scan_register
 from veilink.plans.encode import encoded_table_sql
@@ -71,13 +71,18 @@ def run_matched_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_resolve_clear_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Owner A's clear rows for the people linked after both owners encode with decoys."""
+    """Owner A's clear rows for the people linked after both owners encode with decoys.
+
+    The link is stored under the project first and owner A resolves against
+    the stored pairs.
+    """
     reg_a = scan_register(load_table(spark, folder, "register_a"))
     reg_b = scan_register(load_table(spark, folder, "register_b"))
     root = root or shared_root(spark)
     enc_a = encode_dataset(reg_a, ID_COLUMN, list(ATTRIBUTES), DEFAULT_NOISE, SEED_A, mixed=False)
     enc_b = encode_dataset(reg_b, ID_COLUMN, list(ATTRIBUTES), DEFAULT_NOISE, SEED_B, mixed=False)
-    pairs = link_datasets(enc_a, enc_b, ID_COLUMN, ATTRIBUTES)
+    store_link_results(link_datasets(enc_a, enc_b, ID_COLUMN, ATTRIBUTES), root, DEFAULT_PROJECT)
+    pairs = read_link_results(spark, root, DEFAULT_PROJECT)
     rows = matched_records(reg_a, pairs, "id_a", ID_COLUMN)
     return read_current(spark, store_resolved(rows, root, DEFAULT_PROJECT, "A"))
 
