@@ -46,17 +46,24 @@ def _received(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return load_table(spark, folder, "received_a"), load_table(spark, folder, "received_b")
 
 
+def _stored_pairs(spark: SparkSession, a: DataFrame, b: DataFrame, root: str) -> DataFrame:
+    """Link the received tables, store the pairs under the project and read them back."""
+    store_link_results(link_datasets(a, b, ID_COLUMN, ATTRIBUTES), root, DEFAULT_PROJECT)
+    return read_link_results(spark, root, DEFAULT_PROJECT)
+
+
 def run_resolve_matches(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Owner A resolves its received table against the pairs stored in the project folder."""
     a, b = _received(spark, folder)
     root = root or shared_root(spark)
-    rows = resolve_matches(a, link_datasets(a, b, ID_COLUMN, ATTRIBUTES), "A")
+    rows = resolve_matches(a, _stored_pairs(spark, a, b, root), "A")
     return read_current(spark, store_resolved(rows, root, DEFAULT_PROJECT, "A"))
 
 
 def run_resolve_matches_left(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     a, b = _received(spark, folder)
     root = root or shared_root(spark)
-    rows = resolve_matches(a, link_datasets(a, b, ID_COLUMN, ATTRIBUTES), "A", how="left")
+    rows = resolve_matches(a, _stored_pairs(spark, a, b, root), "A", how="left")
     return read_current(spark, store_resolved(rows, root, DEFAULT_PROJECT, "A"))
 
 
