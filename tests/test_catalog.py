@@ -7,7 +7,7 @@ import io
 import pandas as pd
 import pytest
 
-from tests.conftest import MEDIUM, SMALL, duck_views
+from tests.conftest import MEDIUM, ODD, SMALL, duck_views
 from veilink.plans import requests as R
 from veilink.sources.catalog import header_names
 
@@ -89,3 +89,22 @@ def test_schema_compatibility_rules(spark):
     assert rows["x.csv"]["ready"] and rows["x.csv"]["missing"] == [] and rows["x.csv"]["extra"] == []
     assert rows["y.csv"]["missing"] == ["NCID", "first_name", "midl_name", "street_name", "res_city_desc", "birth_age"]
     assert rows["y.csv"]["extra"] == ["zid", "last_name.1"] and not rows["y.csv"]["ready"]
+
+
+@pytest.mark.parametrize("folder", [MEDIUM, ODD], ids=["sf0.01", "odd"])
+def test_refused_requests_and_invalid_rows_are_quarantined(spark, folder):
+    """Each check job stores exactly the refused requests or invalid rows it reports."""
+    import tempfile
+
+    from veilink.plans import link as L
+    from veilink.sources.storage import read_current
+
+    root = tempfile.mkdtemp(prefix="veilink-quarantine-")
+    verdicts = R.run_validate_encode_requests(spark, folder, root)
+    refused = read_current(spark, f"{root}/quarantine/encode_requests")
+    want = {(r["request_id"], r["reason"]) for r in verdicts.where("NOT valid").collect()}
+    assert {(r["request_id"], r["reason"]) for r in refused.collect()} == want
+    checked = L.run_validate_received(spark, folder, root)
+    invalid = read_current(spark, f"{root}/quarantine/received_a")
+    assert invalid.count() == checked.where("NOT valid").count()
+    assert invalid.where("valid").count() == 0

@@ -152,9 +152,17 @@ def run_write_project_results(spark: SparkSession, folder: str, root: str | None
     return back.select(F.lit(rel).alias("project_path"), *back.columns)
 
 
-def run_validate_received(spark: SparkSession, folder: str) -> DataFrame:
+def run_validate_received(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Check every received row of owner A; invalid rows go to the quarantine table.
+
+    Returns every row with its problems; :func:`split_received` is the step
+    that hands only valid rows on to a link.
+    """
     a, _ = _received(spark, folder)
-    return received_problems(a)
+    root = root or shared_root(spark)
+    checked = received_problems(a)
+    write_version(checked.where(~F.col("valid")), f"{root.rstrip('/')}/quarantine/received_a", "parquet")
+    return checked
 
 
 def run_link_registers(spark: SparkSession, folder: str) -> DataFrame:
