@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import MEDIUM, ODD, SMALL, assert_same_bag, duck_views
+from tests.conftest import MEDIUM, ODD, SMALL, assert_same_bag, duck_views, rows_of_spark, rows_of_sql
 from veilink.sources.storage import read_batches, write_batch
 from veilink.sources.tables import load_table
 from veilink.streaming import feed as S
@@ -80,3 +81,38 @@ def test_replayed_batch_replaces_its_attempt(spark):
     write_batch(rows.where("x < 3"), location, 1)
     got = sorted(r["x"] for r in read_batches(spark, location).collect())
     assert got == [0, 0, 1, 1, 2, 2, 3, 4]
+
+
+@pytest.mark.parametrize("folder", [SMALL, MEDIUM, ODD], ids=["sf0.001", "sf0.01", "odd"])
+def test_stream_hourly_counts_match_sql(spark, folder):
+    from veilink.plans.feed import FEED_HOURLY_COUNTS_SQL
+
+    got = S.run_stream_feed_hourly_counts(spark, folder, _root(spark))
+    assert_same_bag(got, duck_views(folder), FEED_HOURLY_COUNTS_SQL)
+
+
+def test_hourly_windows_are_final_when_emitted(spark):
+    """Across a restart each window is emitted once, only after it closed, with its final counts."""
+    from veilink.plans.feed import FEED_HOURLY_COUNTS_SQL
+
+    feed = load_table(spark, MEDIUM, "register_feed")
+    cut = feed.agg(F.percentile_approx("ingest_time", 0.5)).first()[0]
+    work = _root(spark)
+    incoming, location = os.path.join(work, "incoming"), os.path.join(work, "hourly")
+    ckpt = os.path.join(work, "ckpt")
+    feed.where(F.col("ingest_time") <= cut).write.parquet(os.path.join(incoming, "early"))
+    S.run_hourly_counts_once(S.feed_stream(spark, incoming + "/*"), location, ckpt)
+    first = {r["window_start"] for r in S.read_hourly_counts(spark, location, closed=False).collect()}
+    feed.where(F.col("ingest_time") > cut).write.parquet(os.path.join(incoming, "late"))
+    S.run_hourly_counts_once(S.feed_stream(spark, incoming + "/*"), location, ckpt)
+    S.run_hourly_counts_once(S.feed_stream(spark, incoming + "/*"), location, ckpt)
+    emitted = S.read_hourly_counts(spark, location, closed=False)
+    rows = {r[0]: r for r in rows_of_spark(emitted)}
+    assert emitted.count() == len(rows) > len(first) > 0
+    final = {r[0]: r for r in rows_of_sql(duck_views(MEDIUM), FEED_HOURLY_COUNTS_SQL, emitted.columns)}
+    clock = feed.agg(F.max("ingest_time")).first()[0]
+    for start, row in rows.items():
+        assert start + dt.timedelta(hours=25) < clock
+        assert row[2:] == final[start][2:]
+    S.close_hourly_counts(spark, location)
+    assert_same_bag(S.read_hourly_counts(spark, location), duck_views(MEDIUM), FEED_HOURLY_COUNTS_SQL)

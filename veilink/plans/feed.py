@@ -76,19 +76,27 @@ def late_arrivals(feed: DataFrame, threshold: int = FOLLOW_UP_LAG) -> DataFrame:
     )
 
 
-def hourly_counts(feed: DataFrame) -> DataFrame:
-    """Per UTC hour: on-time upserts and deletes by event time, late changes by arrival.
+def hour_counts(changes: DataFrame) -> DataFrame:
+    """(window_start, upserts, deletes, late, clock) per UTC hour of one change per row.
 
-    A change counts once, by its first delivery; it is late when that
-    delivery came more than 24 hours after the event.
+    An on-time change counts in the hour of its event, a late one (arrived
+    more than 24 hours after the event) in the hour of its arrival.
+    ``clock`` is the latest arrival among the rows counted.
     """
-    first = first_deliveries(feed)
     late = F.col("ingest_time") > F.col("event_time") + F.expr(LATE_AFTER)
     hour = F.date_trunc("hour", F.when(late, F.col("ingest_time")).otherwise(F.col("event_time")))
-    per = first.select(hour.alias("window_start"), late.alias("late"), "op").groupBy("window_start").agg(
-        F.count_if(~F.col("late") & (F.col("op") == "upsert")).alias("upserts"),
-        F.count_if(~F.col("late") & (F.col("op") == "delete")).alias("deletes"),
-        F.count_if(F.col("late")).alias("late"),
+    return changes.select(hour.alias("window_start"), late.alias("late"), "op", "ingest_time").groupBy("window_start").agg(
+        F.count_if(~F.col("late") & (F.col("op") == "upsert")).cast("bigint").alias("upserts"),
+        F.count_if(~F.col("late") & (F.col("op") == "delete")).cast("bigint").alias("deletes"),
+        F.count_if(F.col("late")).cast("bigint").alias("late"),
+        F.max("ingest_time").alias("clock"),
+    )
+
+
+def window_rows(counts: DataFrame) -> DataFrame:
+    """Summed hour counts as output rows, hours with no count left out."""
+    per = counts.groupBy("window_start").agg(
+        F.sum("upserts").alias("upserts"), F.sum("deletes").alias("deletes"), F.sum("late").alias("late")
     )
     return per.select(
         "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
@@ -96,6 +104,15 @@ def hourly_counts(feed: DataFrame) -> DataFrame:
     ).where("upserts + deletes + late > 0")
 
 
+def hourly_counts(feed: DataFrame) -> DataFrame:
+    """Per UTC hour: on-time upserts and deletes by event time, late changes by arrival.
+
+    A change counts once, by its first delivery; it is late when that
+    delivery came more than 24 hours after the event.
+    """
+    return window_rows(hour_counts(first_deliveries(feed)))
+
+
 # ---------------------------------------------------------------- jobs writing tables
 
 

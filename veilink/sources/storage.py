@@ -165,16 +165,24 @@ def write_batch(df: DataFrame, location: str, batch_id: int, fmt: str = "parquet
     return attempt
 
 
-def read_batches(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
+def read_batches(
+    spark: SparkSession, location: str, fmt: str = "parquet", schema: str | None = None, keep_batch: bool = False
+) -> DataFrame:
     """The rows of every committed micro-batch at ``location``, each batch once.
 
     The choice of attempts is a semi-join with the commit log, so no list of
-    batches passes through the Spark driver.
+    batches passes through the Spark driver.  ``schema`` names the columns
+    when every committed batch may be empty; ``keep_batch`` keeps the batch
+    id as a column ``batch``.
     """
     current = (
         spark.read.parquet(f"{location}/_batches")
         .groupBy("batch")
         .agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
     )
-    data = spark.read.format(fmt).load(f"{location}/data").withColumn("batch", F.col("batch").cast("bigint"))
-    return data.join(current, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(f"{schema}, batch bigint, attempt string")
+    data = reader.load(f"{location}/data").withColumn("batch", F.col("batch").cast("bigint"))
+    out = data.join(current, ["batch", "attempt"], "left_semi").drop("attempt")
+    return out if keep_batch else out.drop("batch")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilink import ATTRIBUTES, ID_COLUMN
@@ -23,6 +23,7 @@ from veilink.operators.linking import all_present, key_counts
 from veilink.operators.cleaning import drop_incomplete
 from veilink.operators.encoding import encode_attributes
 from veilink.operators.repeats import repeat_rows
+from veilink.plans.feed import LATE_AFTER, hour_counts, window_rows
 from veilink.sources.storage import read_batches, read_current, shared_root, write_batch, write_version
 from veilink.sources.tables import as_text, load_table
 
@@ -105,6 +106,83 @@ def run_batches_once(stream: DataFrame, location: str, checkpoint: str, output_m
         raise query.exception()
 
 
+# ---------------------------------------------------------------- hourly counts
+
+_HOUR_COUNTS = "window_start timestamp, upserts bigint, deletes bigint, late bigint, clock timestamp"
+_WINDOWS = "window_start timestamp, window_end timestamp, upserts bigint, deletes bigint, late bigint"
+
+
+def closing_time(window_start: Column, disorder: str = "0 seconds") -> Column:
+    """Arrival time after which no change can still count in an hour window.
+
+    An on-time change arrives at most 24 hours after its event, a late one
+    counts in the hour it arrives; ``disorder`` adds slack for feeds that
+    are not read strictly in arrival order.
+    """
+    return window_start + F.expr("INTERVAL 1 HOUR") + F.expr(LATE_AFTER) + F.expr(f"INTERVAL {disorder}")
+
+
+def emit_closed_windows(spark: SparkSession, location: str, batch_id: int, disorder: str = "0 seconds") -> None:
+    """Commit, as micro-batch ``batch_id``, the hour windows that closed with it.
+
+    The arrival clock is the latest arrival counted so far.  A window closes
+    in the first batch whose clock passes its closing time, so each window
+    is emitted once, with every change it can ever hold.  Only the small
+    per-batch hour counts are read, never the changes themselves.
+    """
+    counts = read_batches(spark, f"{location}/hour_counts", schema=_HOUR_COUNTS, keep_batch=True)
+    now = counts.agg(F.max("clock")).scalar()
+    before = counts.where(F.col("batch") < F.lit(batch_id)).agg(F.max("clock")).scalar()
+    closes = closing_time(F.col("window_start"), disorder)
+    closed = window_rows(counts).where((closes < now) & (before.isNull() | (closes >= before)))
+    write_batch(closed, f"{location}/windows", batch_id)
+
+
+def run_hourly_counts_once(stream: DataFrame, location: str, checkpoint: str, disorder: str = "0 seconds") -> None:
+    """Count the feed per hour as it arrives, emitting each window once it is final.
+
+    Each micro-batch's new changes (each change once, as its earliest
+    delivery) are reduced to per-hour counts and committed; then the windows
+    whose closing time the arrival clock has passed are committed as
+    output.  A replayed micro-batch recomputes both from the same inputs and
+    replaces its earlier attempt, so a restart counts no change twice.
+    """
+    spark = stream.sparkSession
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        write_batch(hour_counts(batch), f"{location}/hour_counts", batch_id)
+        emit_closed_windows(spark, location, batch_id, disorder)
+
+    query = (
+        dedupe_feed(stream).writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(commit)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def close_hourly_counts(spark: SparkSession, location: str) -> None:
+    """For a feed that has ended: store every window not yet emitted.
+
+    A pure function of the committed counts and windows, so running it again
+    stores the same table.
+    """
+    counts = read_batches(spark, f"{location}/hour_counts", schema=_HOUR_COUNTS)
+    emitted = read_batches(spark, f"{location}/windows", schema=_WINDOWS)
+    rest = window_rows(counts).join(emitted.select("window_start"), "window_start", "left_anti")
+    write_version(rest, f"{location}/closing", "parquet")
+
+
+def read_hourly_counts(spark: SparkSession, location: str, closed: bool = True) -> DataFrame:
+    """Emitted windows, plus those stored when the feed was closed."""
+    out = read_batches(spark, f"{location}/windows", schema=_WINDOWS)
+    return out.unionByName(read_current(spark, f"{location}/closing")) if closed else out
+
+
 # ---------------------------------------------------------------- encode
 
 
@@ -157,6 +235,14 @@ def run_stream_encode_feed(spark: SparkSession, folder: str, root: str | None =
     return read_batches(spark, f"{root}/feed/encoded")
 
 
+def run_stream_feed_hourly_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Hourly counts of the whole feed read as a stream, then closed as ended."""
+    location = f"{root or shared_root(spark)}/feed/hourly"
+    run_hourly_counts_once(_feed(spark, folder), location, f"{location}/_checkpoint")
+    close_hourly_counts(spark, location)
+    return read_hourly_counts(spark, location)
+
+
 def run_stream_link_feed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Link arriving changes against owner B's encoded register, appending to the project."""
     root = root or shared_root(spark)
