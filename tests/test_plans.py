@@ -56,3 +56,24 @@ def test_register_scan_prunes_columns(spark):
     df = profiles.city_skew(load_table(spark, SMALL, "register_a"))
     text = plan_text(df)
     assert "ReadSchema: struct<res_city_desc:string>" in text
+
+
+def test_stream_dedupe_stays_in_the_jvm(spark):
+    """The dedupe is a JVM stateful aggregation, partially aggregated before its shuffle."""
+    import tempfile
+
+    from veilink.streaming import feed as S
+
+    stream = S.dedupe_feed(S.feed_stream(spark, SMALL, "register_feed.parquet"))
+    query = (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", tempfile.mkdtemp(prefix="veilink-plan-"))
+        .foreachBatch(lambda df, _: df.write.format("noop").mode("overwrite").save())
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    text = query._jsq.explainInternal(False)
+    assert "StateStoreSave" in text and "partial_min_by" in text
+    for name in ("Python", "Pandas", "Arrow"):
+        assert name not in text, name
