@@ -61,7 +61,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour are whole components already and skip the rounds; in linkage
     graphs that is most of them.
     """
-    e = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct()
+    # The edges are fixed once, so later steps never recompute what produced them.
+    edges = _cut(edges.select("u", "v"))
+    e = edges.where(F.col("u") != F.col("v")).distinct()
     degree = _both_ways(e).groupBy("u").agg(F.count(F.lit(1)).alias("d"))
     tagged = _cut(
         e.join(degree, "u")
@@ -72,7 +74,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     lone_nodes = lone.select(F.col("u").alias("node"), F.least("u", "v").alias("component")).unionByName(
         lone.select(F.col("v").alias("node"), F.least("u", "v").alias("component"))
     )
-    e = _cut(tagged.where(~F.col("lone")).select("u", "v"))
+    e = tagged.where(~F.col("lone")).select("u", "v")
     last = _fingerprint(e)
     for _ in range(MAX_ROUNDS):
         if last[0] == 0:
