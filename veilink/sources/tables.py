@@ -38,16 +38,18 @@ def _require_id(df: DataFrame, id_col: str) -> None:
         raise ValueError(f"ID column {id_col!r} is not among the columns {df.columns}")
 
 
-def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read CSV files with a header, every column as text, nothing inferred.
 
-    Quoted values may span lines.  An empty field is null and a quoted empty
-    field stays ''.
+    An empty field is null and a quoted empty field stays ''.  With
+    ``multi_line`` quoted values may span lines, and Spark then reads each
+    file in one task; files known to hold no line break inside a value can
+    be read with ``multi_line=False``, which splits large files over tasks.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("nullValue", None)
         .option("emptyValue", "")
@@ -58,16 +60,17 @@ def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_register(
-    spark: SparkSession, path: str, id_col: str = ID_COLUMN, fmt: str | None = None
+    spark: SparkSession, path: str, id_col: str = ID_COLUMN, fmt: str | None = None, multi_line: bool = True
 ) -> DataFrame:
     """Read a person register as its owner uploaded it.
 
-    CSV is read with an all-text schema taken from its header; Parquet keeps its
-    columns and any non-text column is cast to text.  Input whose header lacks
-    the ID column is refused.
+    CSV is read with an all-text schema taken from its header (see
+    :func:`read_csv_table` for ``multi_line``); Parquet keeps its columns and
+    any non-text column is cast to text.  Input whose header lacks the ID
+    column is refused.
     """
     fmt = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
-    df = read_csv_table(spark, path) if fmt == "csv" else spark.read.format(fmt).load(path)
+    df = read_csv_table(spark, path, multi_line) if fmt == "csv" else spark.read.format(fmt).load(path)
     _require_id(df, id_col)
     return as_text(df)
 
