@@ -116,3 +116,24 @@ def test_hourly_windows_are_final_when_emitted(spark):
         assert row[2:] == final[start][2:]
     S.close_hourly_counts(spark, location)
     assert_same_bag(S.read_hourly_counts(spark, location), duck_views(MEDIUM), FEED_HOURLY_COUNTS_SQL)
+
+
+def test_dedupe_with_horizon_passes_closed_changes_once(spark):
+    """With a horizon, each change whose session closed is passed on once, as its earliest delivery."""
+    feed = load_table(spark, MEDIUM, "register_feed")
+    cut = feed.agg(F.percentile_approx("ingest_time", 0.5)).first()[0]
+    work = _root(spark)
+    incoming = os.path.join(work, "incoming")
+    sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "ckpt")
+    feed.where(F.col("ingest_time") <= cut).write.parquet(os.path.join(incoming, "early"))
+    S.run_once(S.dedupe_feed(S.feed_stream(spark, incoming + "/*"), horizon="1 day"), sink, ckpt)
+    feed.where(F.col("ingest_time") > cut).write.parquet(os.path.join(incoming, "late"))
+    S.run_once(S.dedupe_feed(S.feed_stream(spark, incoming + "/*"), horizon="1 day"), sink, ckpt)
+    S.run_once(S.dedupe_feed(S.feed_stream(spark, incoming + "/*"), horizon="1 day"), sink, ckpt)
+    got = spark.read.parquet(sink)
+    # Sessions close once the latest arrival is a day past a change's last delivery.
+    closed = (
+        f"SELECT * FROM ({S.STREAM_DEDUPE_FEED_SQL}) WHERE change_id IN (SELECT change_id FROM register_feed "
+        "GROUP BY change_id HAVING max(ingest_time) + INTERVAL 1 DAY < (SELECT max(ingest_time) FROM register_feed))"
+    )
+    assert_same_bag(got, duck_views(MEDIUM), closed)

@@ -61,22 +61,37 @@ def run_once(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet"
 # ---------------------------------------------------------------- dedupe
 
 
-def dedupe_feed(stream: DataFrame) -> DataFrame:
+def dedupe_feed(stream: DataFrame, horizon: str | None = None, disorder: str = "0 seconds") -> DataFrame:
     """Each change once: the delivery with the earliest ingest time.
 
-    One streaming aggregation keyed by change id keeps, per change, its
-    earliest delivery and the first and last micro-batch that brought it
-    (``current_timestamp()`` is the batch's time).  Run in update mode, a
-    micro-batch outputs only the changes it touched; those whose first and
-    last batch are this one are new and are passed on, redeliveries of
-    changes passed on before are not.  Deliveries of one change within one
-    micro-batch are reduced to the earliest by the aggregate itself, which
-    Spark computes partially before the shuffle, so a change delivered many
-    times is one row per task before it moves.
+    Without a ``horizon``, one streaming aggregation keyed by change id keeps,
+    per change, its earliest delivery and the first and last micro-batch
+    that brought it (``current_timestamp()`` is the batch's time).  Run in
+    update mode, a micro-batch outputs only the changes it touched; those
+    whose first and last batch are this one are new and are passed on,
+    redeliveries of changes passed on before are not.  Deliveries of one
+    change within one micro-batch are reduced to the earliest by the
+    aggregate itself, which Spark computes partially before the shuffle, so
+    a change delivered many times is one row per task before it moves.  The
+    state keeps every change ever seen.
+
+    With a ``horizon`` such as '1 day' (all deliveries of a change arrive
+    within that time of each other, which the feed must guarantee), the
+    deliveries of a change form one session window on arrival time.  The
+    change is passed on when its session closes, once the arrival watermark
+    (latest arrival less ``disorder``) passes its last delivery plus the
+    horizon, and its state is then dropped, so state holds only the changes
+    of about one horizon.  The result runs in append mode.
     """
+    earliest = F.min_by(F.struct(*stream.columns), F.struct("ingest_time")).alias("row")
+    if horizon:
+        sessions = stream.withWatermark("ingest_time", disorder).groupBy(
+            "change_id", F.session_window("ingest_time", horizon)
+        )
+        return sessions.agg(earliest).select("row.*")
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     latest = stamped.groupBy("change_id").agg(
-        F.min_by(F.struct(*stream.columns), F.struct("ingest_time")).alias("row"),
+        earliest,
         F.min("_batch_time").alias("first_batch"),
         F.max("_batch_time").alias("last_batch"),
     )
@@ -186,15 +201,18 @@ def read_hourly_counts(spark: SparkSession, location: str, closed: bool = True)
 # ---------------------------------------------------------------- encode
 
 
-def encode_feed(stream: DataFrame, attributes: Sequence[str] = ATTRIBUTES, id_col: str = ID_COLUMN) -> DataFrame:
+def encode_feed(
+    stream: DataFrame, attributes: Sequence[str] = ATTRIBUTES, id_col: str = ID_COLUMN, horizon: str | None = None
+) -> DataFrame:
     """Encoded rows for complete upserts, one per change id, no decoys.
 
     A change is its earliest delivery (:func:`dedupe_feed`), so a
     redelivery that differs from it changes nothing; the change gives a row
     when that delivery is an upsert with no null among the ID and the
-    attributes.  Runs in update mode, through :func:`run_batches_once`.
+    attributes.  Runs in update mode, through :func:`run_batches_once`, or
+    with a ``horizon`` in append mode, through :func:`run_once`.
     """
-    first = dedupe_feed(stream)
+    first = dedupe_feed(stream, horizon)
     upserts = first.where((F.col("op") == "upsert") & all_present([id_col, *attributes]))
     return upserts.select("change_id", id_col, "event_time", *[encoded(a).alias(a) for a in attributes])
 
