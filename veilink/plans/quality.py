@@ -12,15 +12,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veilink import ATTRIBUTES, DECOY_ID, ID_COLUMN
 from veilink.operators.components import connected_components
 from veilink.operators.encoding import phonetic_encode
 from veilink.operators.decoys import decoy_budget, generate_decoys
-from veilink.operators.linking import key_counts, link_join, pair_count
-from veilink.operators.metrics import METRIC_COLUMNS, linkage_metrics, ratio
+from veilink.operators.linking import key_counts, pair_count
+from veilink.operators.metrics import linkage_metrics, ratio
 from veilink.operators.repeats import repeat_rows
 from veilink.functions import code_tuple_key
 from veilink.functions.sql_text import phonetic_sql
@@ -483,8 +483,6 @@ def threshold_selection(
         F.col("t").cast("int"), F.col("predicted").cast("bigint"), F.col("TP").cast("bigint"), p.alias("precision"), r.alias("recall")
     ).withColumn("f1", ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
     # At most five rows: one small window picks the best threshold.
-    from pyspark.sql import Window
-
     best = F.max_by(F.col("t"), F.struct(F.coalesce(F.col("f1"), F.lit(-1.0)), F.col("t"))).over(Window.partitionBy())
     return scored.withColumn("chosen", F.col("t") == best)
 

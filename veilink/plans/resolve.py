@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from veilink import ATTRIBUTES, ID_COLUMN
 from veilink.operators.cleaning import drop_decoys, drop_incomplete
