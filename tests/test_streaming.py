@@ -137,3 +137,17 @@ def test_dedupe_with_horizon_passes_closed_changes_once(spark):
         "GROUP BY change_id HAVING max(ingest_time) + INTERVAL 1 DAY < (SELECT max(ingest_time) FROM register_feed))"
     )
     assert_same_bag(got, duck_views(MEDIUM), closed)
+
+
+def test_replayed_hourly_batch_emits_windows_once(spark):
+    """Replaying a micro-batch's commit, as after a failure, leaves each window emitted once."""
+    from veilink.plans.feed import first_deliveries, hour_counts
+    from veilink.sources.storage import write_batch as commit
+
+    feed = load_table(spark, MEDIUM, "register_feed")
+    location = os.path.join(_root(spark), "hourly")
+    for _ in range(2):
+        commit(hour_counts(first_deliveries(feed)), f"{location}/hour_counts", 0)
+        S.emit_closed_windows(spark, location, 0)
+    emitted = S.read_hourly_counts(spark, location, closed=False)
+    assert emitted.count() == emitted.select("window_start").distinct().count() > 0
