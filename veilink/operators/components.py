@@ -2,10 +2,11 @@
 
 The large-star / small-star method (Kiveris et al., "Connected Components in
 MapReduce and Beyond", SoCC 2014) needs O(log^2 n) rounds of joins and
-aggregations and never gathers a component in one task: each round is a
-min-aggregation per node (partially aggregated before the shuffle) and a
-join of the edges with those per-node minima.  Each round's edges are
-checkpointed to cut the lineage.
+aggregations and never gathers a component in one task.  A round takes the
+smallest neighbour per node (partially aggregated before the shuffle) and
+joins it back to the edges.  Those minima are stored first: both sides of the
+join are then shuffled for it alone, so that adaptive execution can split the
+edges of a hub over tasks.
 """
 
 from __future__ import annotations
@@ -13,33 +14,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilink.sources.storage import checkpoint_base
-
-MAX_ROUNDS = 64
+from veilink.sources.storage import stored
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+
+def _with_lowest(edges: DataFrame) -> DataFrame:
+    """Each edge with ``mn``, the smallest neighbour of its ``u``."""
+    low = edges.groupBy("u").agg(F.min("v").alias("mn"))
+    return edges.join(stored(low, "component_minima"), "u")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    both = _both_ways(edges)
-    low = both.groupBy("u").agg(F.min("v").alias("mn"))
-    return (
-        both.join(low, "u")
-        .where(F.col("v") > F.col("u"))
-        .select(F.col("v").alias("u"), F.least("u", "mn").alias("v"))
-        .distinct()
-    )
+    """Links every larger neighbour of a node to the smallest of its neighbourhood."""
+    larger = _with_lowest(_both_ways(edges)).where(F.col("v") > F.col("u"))
+    return larger.select(F.col("v").alias("u"), F.least("u", "mn").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-    low = oriented.groupBy("u").agg(F.min("v").alias("mn"))
-    j = oriented.join(low, "u")
-    spokes = j.where(F.col("v") != F.col("mn")).select(F.col("v").alias("u"), F.col("mn").alias("v"))
-    centre = j.select(F.col("u"), F.col("mn").alias("v"))
-    return spokes.unionByName(centre).distinct()
+    """Links a node and its smaller neighbours to the smallest of them; edges run from larger to smaller."""
+    found = _with_lowest(edges)
+    spokes = found.where(F.col("v") != F.col("mn")).select(F.col("v").alias("u"), F.col("mn").alias("v"))
+    return spokes.unionByName(found.select("u", F.col("mn").alias("v"))).distinct()
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -47,49 +45,23 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return row["n"], row["h"]
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it from there."""
-    checkpoint_base(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every endpoint of ``edges`` (columns ``u``, ``v``).
 
     The component is named by its smallest node in the column type's order
-    (code-point order for strings).  Edges whose two ends have no other
-    neighbour are whole components already and skip the rounds; in linkage
-    graphs that is most of them.
+    (code-point order for strings).  Rounds go on until one changes nothing;
+    then every node is linked to its component's name alone.
     """
-    # The edges are fixed once, so later steps never recompute what produced them.
-    edges = _cut(edges.select("u", "v"))
-    e = edges.where(F.col("u") != F.col("v")).distinct()
-    degree = _both_ways(e).groupBy("u").agg(F.count(F.lit(1)).alias("d"))
-    tagged = _cut(
-        e.join(degree, "u")
-        .join(degree.select(F.col("u").alias("v"), F.col("d").alias("dv")), "v")
-        .withColumn("lone", (F.col("d") == 1) & (F.col("dv") == 1))
-    )
-    lone = tagged.where("lone").select("u", "v")
-    lone_nodes = lone.select(F.col("u").alias("node"), F.least("u", "v").alias("component")).unionByName(
-        lone.select(F.col("v").alias("node"), F.least("u", "v").alias("component"))
-    )
-    e = tagged.where(~F.col("lone")).select("u", "v")
-    last = _fingerprint(e)
-    for _ in range(MAX_ROUNDS):
-        if last[0] == 0:
-            break
-        e = _cut(_small_star(_large_star(e)))
-        now = _fingerprint(e)
-        if now == last:
+    given = stored(edges.select("u", "v"), "component_edges")
+    links = given.where(F.col("u") != F.col("v"))
+    links = links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    last = None
+    while True:
+        links = stored(_small_star(stored(_large_star(links), "component_edges")), "component_edges")
+        now = _fingerprint(links)
+        if now == last or not now[0]:
             break
         last = now
-    else:
-        raise RuntimeError("connected components did not converge")
-    low = _both_ways(e).groupBy("u").agg(F.min("v").alias("mn"))
-    linked = low.select(F.col("u").alias("node"), F.least("u", "mn").alias("component"))
-    nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
-    known = lone_nodes.unionByName(linked)
-    return nodes.join(known, "node", "left").select(
-        "node", F.coalesce(F.col("component"), F.col("node")).alias("component")
-    )
+    nodes = given.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    named = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return nodes.join(named, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

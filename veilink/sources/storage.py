@@ -92,6 +92,17 @@ def shared_root(spark: SparkSession, subfolder: str = "veilink") -> str:
     return f"{base.rstrip('/')}/{subfolder}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str = "part", folder: str | None = None) -> DataFrame:
+    """``df`` written to shared storage and read back: computed once, and safe when executors are lost.
+
+    The table read back has no partitioning of its own, so a later join
+    shuffles both sides and Spark can split hot keys.
+    """
+    path = f"{folder or shared_root(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _writer(df: DataFrame, fmt: str):
     w = df.write.mode("errorifexists")
     if fmt == "csv":
