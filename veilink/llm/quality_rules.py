@@ -3,8 +3,8 @@
 Every text is described by a few statistics.  For each language and source,
 the centre and covariance of the bulk of the texts are estimated robustly by
 minimum covariance determinant: starting from medians, the estimate is
-repeatedly made from the three quarters of texts nearest to it, until its
-determinant stops falling.  A text far from the centre by Mahalanobis distance
+repeatedly made from the three quarters of texts nearest to it, which lowers
+its determinant.  A text far from the centre by Mahalanobis distance
 is rejected.  All steps are aggregations over one row of numbers per text.
 """
 
@@ -23,6 +23,9 @@ SYMBOLS, MARKS = "#*$%&|<>", "!?.,;:\"'()[]{}=_~^\\/+"
 MIN_WORDS, MAX_REPEATED, WINDOW = 10, 0.20, 5
 #: Share of texts that an estimate is made from.
 BULK = 0.75
+#: Concentration steps of an estimate, and groups up to which a table of one row each is sent to every task.
+STEPS = 6
+MOST_SENT_GROUPS = 20_000
 #: Spread of each statistic assumed before any text is seen, the number of texts this counts for in a group,
 #: and the share of its variance that is added to every estimate.
 PRIOR_SPREAD = {"length": 1.0, "word_size": 0.25, "symbols": 0.5, "marks": 0.5, "lines": 1.0, "repeats": 2.0}
@@ -121,7 +124,7 @@ def _distance() -> Column:
 
 
 def _estimate(moments: DataFrame) -> DataFrame:
-    """Adds the whitening matrix ``w_i_j`` (inverse Cholesky factor) and ``log_det`` to means and covariances.
+    """Adds the whitening matrix ``w_i_j`` (inverse Cholesky factor) to means and covariances.
 
     Covariances are first drawn towards the prior spreads, so that constant
     statistics and small groups give no infinite distances.
@@ -147,9 +150,8 @@ def _estimate(moments: DataFrame) -> DataFrame:
         for j in range(i):
             row[f"w_{i}_{j}"] = -reduce(add, (F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}") for k in range(j, i))) / F.col(f"l_{i}_{i}")
         out = out.withColumns(row)
-    log_det = reduce(add, (2 * F.log(F.col(f"l_{i}_{i}")) for i in range(size)))
     kept = [_GROUP, *(f"mean_{n}" for n in NAMES), *(f"w_{i}_{j}" for i in range(size) for j in range(i + 1))]
-    return out.select(*kept, log_det.alias("log_det"))
+    return out.select(*kept)
 
 
 def _moments(rows: DataFrame) -> DataFrame:
@@ -161,36 +163,39 @@ def _moments(rows: DataFrame) -> DataFrame:
     )
 
 
-def robust_estimates(features: DataFrame, tolerance: float = 1e-3) -> DataFrame:
+def _beside(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their group in ``groups``, a stored table.
+
+    Few groups are sent to every task; with many, both sides are shuffled and
+    adaptive execution splits the large ones.
+    """
+    few = groups.count() <= MOST_SENT_GROUPS
+    return rows.join(F.broadcast(groups) if few else groups, _GROUP, "left")
+
+
+def robust_estimates(features: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant estimate of each group of ``features`` (a stored table).
 
-    Each round keeps, per group, the ``BULK`` of texts nearest to the last
-    estimate and estimates anew; a group's determinant can only fall, and
-    the rounds end when no group's does by more than ``tolerance``.
+    Each step keeps, per group, the ``BULK`` of texts nearest to the last
+    estimate and estimates anew, which lowers the determinant.  The first
+    steps lower it most; there are ``STEPS`` of them for any corpus.
     """
 
     def fixed(table: DataFrame) -> DataFrame:
-        return stored(table, name="quality_estimates")
+        return stored(table, "quality_estimates")
 
     medians = features.groupBy(_GROUP).agg(*(F.percentile_approx(_x(n), 0.5, 1000).alias(f"mean_{n}") for n in NAMES))
     spreads = {f"cov_{i}_{j}": F.lit(PRIOR_SPREAD[NAMES[i]] ** 2 if i == j else 0.0) for i in range(len(NAMES)) for j in range(i + 1)}
     estimate = fixed(_estimate(medians.withColumns({"n": F.lit(0)} | spreads)))
-    last = None
-    while True:
-        placed = features.join(estimate, _GROUP).select(_GROUP, *map(_x, NAMES), _distance().alias("distance"))
+    for _ in range(STEPS):
+        placed = _beside(features, estimate).select(_GROUP, *map(_x, NAMES), _distance().alias("distance"))
         cut = fixed(placed.groupBy(_GROUP).agg(F.percentile_approx("distance", BULK, 1000).alias("cut")))
-        nearest = placed.join(cut, _GROUP).where(F.col("distance") <= F.col("cut"))
-        new = fixed(_estimate(_moments(nearest)))
-        if last is not None:
-            fall = new.join(estimate.select(_GROUP, F.col("log_det").alias("before")), _GROUP)
-            if (fall.agg(F.max(F.col("before") - F.col("log_det"))).first()[0] or 0.0) <= tolerance:
-                break
-        last = estimate = new
+        estimate = fixed(_estimate(_moments(_beside(placed, cut).where("distance <= cut"))))
     # Distances of the bulk alone are too short; their median sets them right.
-    placed = features.join(estimate, _GROUP).select(_GROUP, _distance().alias("distance"))
+    placed = _beside(features, estimate).select(_GROUP, _distance().alias("distance"))
     middle = placed.groupBy(_GROUP).agg(F.percentile_approx("distance", 0.5, 1000).alias("middle"))
     scale = F.greatest(F.col("middle") / MEDIAN_DISTANCE, F.lit(1.0))
-    return fixed(estimate.join(middle, _GROUP).withColumn("scale", scale).drop("middle", "log_det"))
+    return fixed(estimate.join(middle, _GROUP).withColumn("scale", scale).drop("middle"))
 
 
 def _described(docs: DataFrame, text: str, language: str, source: str) -> DataFrame:
@@ -202,7 +207,7 @@ def _described(docs: DataFrame, text: str, language: str, source: str) -> DataFr
 def _judged(rows: DataFrame, described: DataFrame) -> DataFrame:
     """``rows`` with ``distance`` and ``kept``, by estimates over the stored ``described``."""
     estimates = robust_estimates(described.where(~F.col("base_failed")).select(_GROUP, *map(_x, NAMES)))
-    judged = rows.join(estimates, _GROUP, "left").withColumn("distance", _distance() / F.col("scale"))
+    judged = _beside(rows, estimates).withColumn("distance", _distance() / F.col("scale"))
     far = F.coalesce(F.col("distance") > MAX_DISTANCE, F.lit(False))
     return judged.withColumn("kept", ~F.col("base_failed") & ~far)
 
