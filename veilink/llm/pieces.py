@@ -17,7 +17,7 @@ _WORD_GAP = re.compile(r"(?<=\S)(?= \S)")
 
 #: Characters of text held as pieces at once, and distinct pieces remembered by a worker.
 GROUP_CHARS = 2_000_000
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 1_500_000
 
 
 def split_pieces(text: str) -> list[str]:
@@ -49,7 +49,7 @@ class PieceCodes:
         self._encode = encode
         self._specials = specials
         self._cut = re.compile("(" + "|".join(map(re.escape, specials)) + ")") if specials else None
-        self._known: dict[str, object] = {}
+        self._known: dict[str, object] = dict(specials)
 
     def _pieces(self, text: str) -> list[str]:
         if self._cut is None or not any(s in text for s in self._specials):
@@ -73,11 +73,11 @@ class PieceCodes:
         yield from self._look_up(group)
 
     def _look_up(self, group: list[tuple[int, list[str]]]) -> Iterator[tuple[int, list]]:
-        if len(self._known) > KNOWN_PIECES:
-            self._known = {}
-        if not self._known:
-            self._known.update(self._specials)
-        fresh = list(set().union(*(pieces for _, pieces in group)).difference(self._known))
-        self._known.update(zip(fresh, self._encode(fresh)))
+        known = self._known
+        fresh = list(set().union(*(pieces for _, pieces in group)).difference(known))
+        known.update(zip(fresh, self._encode(fresh)))
         for i, pieces in group:
-            yield i, list(map(self._known.__getitem__, pieces))
+            yield i, list(map(known.__getitem__, pieces))
+        # The first pieces seen are the frequent ones; once there are enough, later ones are not kept.
+        for piece in fresh[max(0, KNOWN_PIECES - len(known) + len(fresh)) :]:
+            del known[piece]
