@@ -65,9 +65,10 @@ class PageText(HTMLParser):
     as browsers do: an end tag closes all that is open inside its element.
     """
 
-    def __init__(self, html: str, template: Collection[int] = ()):
+    def __init__(self, html: str, template: Collection[int] = (), hashing: bool = True):
         super().__init__(convert_charrefs=True)
         self.template = template
+        self.hashing = hashing or bool(template)
         self.hashes: set[int] = set()
         self._open: list[tuple[str, bool, bool, int, int]] = []  # tag, side matter, in an article, first text, first content
         self._texts: list[str | None] = []  # None: a block ends
@@ -91,7 +92,7 @@ class PageText(HTMLParser):
             self._texts.append(None)
         elif tag == "br" and not side:
             self._texts.append(" ")
-        if not main:
+        if self.hashing and not main:
             self._content.append(f"<{tag}>")
         if tag not in VOID:
             head_only = tag == "header" and not main  # the header of a page, not that of an article
@@ -112,14 +113,14 @@ class PageText(HTMLParser):
         side, main = self._open[-1][1:3] if self._open else (False, False)
         if not side:
             self._texts.append(data)
-        if not main:
+        if self.hashing and not main:
             self._content.append(data)
 
     def _end(self) -> None:
         tag, _, main, first, content = self._open.pop()
         if tag in INLINE:
             return
-        if not main and tag not in ("html", "body", "head"):
+        if self.hashing and not main and tag not in ("html", "body", "head"):
             held = "\0".join(self._content[content - 1 :])
             number = int.from_bytes(hashlib.blake2b(held.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
             self.hashes.add(number)
@@ -148,7 +149,7 @@ def element_hashes(html: pd.Series) -> pd.Series:
 @F.pandas_udf(StringType())
 def text_without(html: pd.Series, template: pd.Series) -> pd.Series:
     """Main text of a page from which the elements with these hashes are deleted."""
-    return pd.Series([PageText(h or "", () if t is None else set(t)).text() for h, t in zip(html, template)], dtype=object)
+    return pd.Series([PageText(h or "", () if t is None else set(t), hashing=False).text() for h, t in zip(html, template)], dtype=object)
 
 
 def _page_key(url: Column, html: Column) -> Column:

@@ -162,11 +162,14 @@ class UnigramModel:
 
     def _look_up(self, texts: list[bytes]) -> list[bytes]:
         split = [_WORD.findall(t) for t in texts]
-        if len(self._known) > KNOWN_WORDS:
-            self._known = {}
-        fresh = list(set().union(*split).difference(self._known))
-        self._known.update(zip(fresh, self.best(fresh)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        known = self._known
+        fresh = list(set().union(*split).difference(known))
+        known.update(zip(fresh, self.best(fresh)))
+        found = [b"".join(map(known.__getitem__, words)) for words in split]
+        # The first words seen are the frequent ones; once there are enough, later ones are not kept.
+        for word in fresh[max(0, KNOWN_WORDS - len(known) + len(fresh)) :]:
+            del known[word]
+        return found
 
     def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
         """The ids of each text, 32 bits each; a null or empty text has none."""
@@ -186,10 +189,10 @@ class UnigramModel:
 
     # ------------------------------------------------------------ decoding
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        """The text of a sequence of ids; control pieces and numbers without a piece give nothing."""
-        size = len(self.bytes_of)
-        return b"".join([self.bytes_of[i] for i in ids if i is not None and 0 <= i < size])[1:]
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The text of an array of ids; control pieces and numbers without a piece give nothing."""
+        known = ids[(ids >= 0) & (ids < len(self.bytes_of))]
+        return b"".join(map(self.bytes_of.__getitem__, known.tolist()))[1:]
 
 
 def _sections(text: bytes) -> Iterator[bytes]:
@@ -217,7 +220,9 @@ def decode_ids(ids: Column, model: UnigramModel) -> Column:
 
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        return pa.array([model.decode(r.values.to_numpy(zero_copy_only=False).tolist() if r.is_valid else ()) for r in rows], pa.binary())
+        ids = rows.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+        ends = np.cumsum([0, *rows.value_lengths().fill_null(0).to_pylist()]).tolist()
+        return pa.array([model.decode(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return decode(ids).cast("string")
 
