@@ -46,7 +46,7 @@ def test_shared_ids_sampling_estimate(spark):
 
     a, b = load_table(spark, MEDIUM, "received_a"), load_table(spark, MEDIUM, "received_b")
     want = _exact(duck_views(MEDIUM), sizing.APPROX_SHARED_IDS_SQL)[0][2]
-    got = sizing.approx_shared_ids(a, b, target=2000).first()["shared_estimate"]
+    got = sizing.approx_shared_ids(a, b).first()["shared_estimate"]
     assert abs(got - want) <= 0.15 * want
 
 

@@ -50,12 +50,12 @@ def encoded(c: Column | str) -> Column:
 
 def is_digest(c: Column | str) -> Column:
     """True for exactly 64 characters of 0-9 and a-f; null for null."""
-    return _col(c).rlike("^[0-9a-f]{64}$")
+    return _col(c).rlike(r"\A[0-9a-f]{64}\z")
 
 
 def is_ascii_digits(c: Column | str) -> Column:
     """True for one or more ASCII digits."""
-    return _col(c).rlike("^[0-9]+$")
+    return _col(c).rlike(r"\A[0-9]+\z")
 
 
 def _draw(h: Column, j: int) -> Column:

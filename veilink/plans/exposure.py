@@ -16,7 +16,7 @@ from veilink import ATTRIBUTES, DECOY_ID, ID_COLUMN
 from veilink.functions import digest, phonetic_code
 from veilink.functions.sql_text import phonetic_sql
 from veilink.operators.metrics import ratio
-from veilink.operators.ranking import top_k_per_group, unpivot_values
+from veilink.operators.ranking import for_each_name, top_k_per_group, unpivot_values
 from veilink.sources.tables import as_text, load_table
 
 # First characters of the dictionary codes, then three digits each.
@@ -59,7 +59,7 @@ def digest_reversal(df: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> Da
     """Per attribute: values a dictionary of all codes turns back into codes."""
     counts = _cells(df, attributes).groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("n"))
     found = counts.join(F.broadcast(code_dictionary(df.sparkSession)), "value", "left")
-    return found.groupBy("attribute").agg(
+    report = found.groupBy("attribute").agg(
         F.sum("n").alias("non_null"),
         F.coalesce(F.sum(F.when(F.col("code").isNotNull(), F.col("n"))), F.lit(0)).alias("reversible"),
         F.count_distinct("code").alias("distinct_codes"),
@@ -67,6 +67,7 @@ def digest_reversal(df: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> Da
         "attribute", F.col("non_null").cast("bigint"), F.col("reversible").cast("bigint"),
         ratio(F.col("reversible"), F.col("non_null")).alias("share"), F.col("distinct_codes").cast("bigint"),
     )
+    return for_each_name(report, "attribute", attributes, ["non_null", "reversible", "distinct_codes"])
 
 
 def k_anonymity(df: DataFrame, attributes: Sequence[str] = ATTRIBUTES, id_col: str = ID_COLUMN) -> DataFrame:
@@ -91,7 +92,7 @@ def decoy_detectability(df: DataFrame, attributes: Sequence[str] = ATTRIBUTES, i
     per_value = cells.groupBy("attribute", "value").agg(
         F.count_if(F.col("d")).alias("dn"), F.count_if(~F.col("d")).alias("rn")
     )
-    return per_value.groupBy("attribute").agg(
+    report = per_value.groupBy("attribute").agg(
         F.sum("dn").alias("decoy_rows"),
         F.sum(F.when(F.col("rn") > 0, F.col("dn")).otherwise(0)).alias("shared"),
         F.count_if((F.col("dn") > 0) & (F.col("rn") == 0)).alias("decoy_only_values"),
@@ -101,6 +102,7 @@ def decoy_detectability(df: DataFrame, attributes: Sequence[str] = ATTRIBUTES, i
         ratio(F.col("shared"), F.col("decoy_rows")).alias("share"),
         F.col("decoy_only_values").cast("bigint"), F.col("real_only_values").cast("bigint"),
     )
+    return for_each_name(report, "attribute", attributes, ["decoy_rows", "shared", "decoy_only_values", "real_only_values"])
 
 
 def phonetic_collisions(df: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:

@@ -45,7 +45,9 @@ def upsert_feed(register: DataFrame, feed: DataFrame, id_col: str = ID_COLUMN, a
     exactly one row with the change's values.
     """
     decided = deciding_changes(feed, id_col, attributes)
-    kept = register.join(decided.select(id_col), id_col, "left_anti")
+    # Rows without an ID match no change; in the join they would all meet in one task.
+    with_id = register.where(F.col(id_col).isNotNull()).join(decided.select(id_col), id_col, "left_anti")
+    kept = with_id.select(id_col, *attributes).unionByName(register.where(F.col(id_col).isNull()).select(id_col, *attributes))
     upserts = decided.where(F.col("op") == "upsert").select(id_col, *attributes)
     return kept.select(id_col, *attributes).unionByName(upserts)
 
@@ -84,7 +86,8 @@ def hour_counts(changes: DataFrame) -> DataFrame:
     ``clock`` is the latest arrival among the rows counted.
     """
     late = F.col("ingest_time") > F.col("event_time") + F.expr(LATE_AFTER)
-    hour = F.date_trunc("hour", F.when(late, F.col("ingest_time")).otherwise(F.col("event_time")))
+    seconds = F.unix_seconds(F.when(late, F.col("ingest_time")).otherwise(F.col("event_time")))
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))  # whole UTC hours in any session time zone
     return changes.select(hour.alias("window_start"), late.alias("late"), "op", "ingest_time").groupBy("window_start").agg(
         F.count_if(~F.col("late") & (F.col("op") == "upsert")).cast("bigint").alias("upserts"),
         F.count_if(~F.col("late") & (F.col("op") == "delete")).cast("bigint").alias("deletes"),

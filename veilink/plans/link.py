@@ -24,7 +24,7 @@ from veilink.operators.linking import (
     link_join,
     party_projection,
 )
-from veilink.sources.storage import LINKED_STAGE, project_folder, read_current, shared_root, write_version
+from veilink.sources.storage import LINKED_STAGE, project_folder, read_current, shared_root, stored, write_version
 from veilink.sources.tables import as_text, load_table
 from veilink.functions.sql_text import complete_sql, phonetic_sql
 
@@ -103,7 +103,7 @@ def received_problems(df: DataFrame, attributes: Sequence[str] = ATTRIBUTES, id_
 
 def split_received(df: DataFrame, root: str, name: str) -> DataFrame:
     """Quarantine invalid received rows with their problems; return the valid rows."""
-    checked = received_problems(df).persist()
+    checked = stored(received_problems(df), f"checked_{name}")
     write_version(checked.where(~F.col("valid")), f"{root.rstrip('/')}/quarantine/{name}", "parquet")
     return checked.where("valid").drop("problems", "valid")
 

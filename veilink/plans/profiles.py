@@ -11,7 +11,7 @@ from veilink import ATTRIBUTES, ID_COLUMN
 from veilink.functions import is_ascii_digits, phonetic_code
 from veilink.functions.sql_text import phonetic_sql
 from veilink.operators.linking import all_present
-from veilink.operators.ranking import unpivot_values
+from veilink.operators.ranking import for_each_name, unpivot_values
 from veilink.sources.tables import as_text, load_table
 
 COLUMNS = (ID_COLUMN, *ATTRIBUTES)
@@ -59,8 +59,7 @@ def column_profile(df: DataFrame, source: str, columns: Sequence[str] = COLUMNS)
     """
     cells = unpivot_values(df, columns, name="column_name").where(F.col("value").isNotNull())
     distinct = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return distinct.groupBy("column_name").agg(
-        F.lit(source).alias("source"),
+    report = distinct.groupBy("column_name").agg(
         F.sum("n").alias("values"),
         F.count(F.lit(1)).alias("distinct_values"),
         F.count_distinct(F.upper("value")).alias("distinct_upper"),
@@ -69,10 +68,13 @@ def column_profile(df: DataFrame, source: str, columns: Sequence[str] = COLUMNS)
         F.sum(F.when(F.col("value").rlike("[^\\x00-\\x7F]"), F.col("n")).otherwise(0)).alias("non_ascii"),
         F.sum(F.when(~is_ascii_digits("value"), F.col("n")).otherwise(0)).alias("not_digits"),
     ).select(
-        "source", "column_name", F.col("values").cast("bigint"), F.col("distinct_values").cast("bigint"),
+        "column_name", F.col("values").cast("bigint"), F.col("distinct_values").cast("bigint"),
         F.col("distinct_upper").cast("bigint"), F.col("min_length").cast("int"), F.col("max_length").cast("int"),
         F.col("non_ascii").cast("bigint"), F.col("not_digits").cast("bigint"),
     )
+    counts = ["values", "distinct_values", "distinct_upper", "non_ascii", "not_digits"]
+    every = for_each_name(report, "column_name", columns, counts)
+    return every.select(F.lit(source).alias("source"), *every.columns)
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
@@ -89,11 +91,12 @@ def duplicate_ids(df: DataFrame, id_col: str = ID_COLUMN, attributes: Sequence[s
     """
     versions = df.where(F.col(id_col).isNotNull()).groupBy(id_col, *attributes).agg(F.count(F.lit(1)).alias("n"))
     aggs = [F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions")]
-    aggs += [
-        (F.count_distinct(F.col(a)) + F.max(F.col(a).isNull().cast("int"))).alias(f"k{i}") for i, a in enumerate(attributes)
-    ]
+    for i, a in enumerate(attributes):
+        missing = F.col(a).isNull()
+        differs = (F.min(a) != F.max(a)) | (F.max(missing) & ~F.min(missing))
+        aggs.append(F.coalesce(differs, F.lit(False)).alias(f"k{i}"))
     per_id = versions.groupBy(id_col).agg(*aggs).where("rows >= 2")
-    names = F.array(*[F.when(F.col(f"k{i}") > 1, F.lit(a)) for i, a in enumerate(attributes)])
+    names = F.array(*[F.when(F.col(f"k{i}"), F.lit(a)) for i, a in enumerate(attributes)])
     return per_id.select(
         id_col, F.col("rows").cast("bigint"), F.col("versions").cast("bigint"),
         F.filter(names, lambda x: x.isNotNull()).alias("differing"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ from veilink.plans.link import (
     store_link_results,
 )
 from veilink.plans.resolve import resolve_matches, store_resolved
-from veilink.sources.storage import shared_root
+from veilink.sources.storage import shared_root, stored
 from veilink.sources.tables import as_text, load_table
 
 SWEEP_LEVELS = (0, 10, 20, 50, 100)
@@ -339,16 +340,22 @@ def run_false_positive_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return false_positive_pairs(a, b)
 
 
-def unique_pairs(reg_a: DataFrame, reg_b: DataFrame, attributes: Sequence[str] = ATTRIBUTES, id_col: str = ID_COLUMN) -> DataFrame:
-    """ID pairs where neither person is linked to anyone else.
+def _partner_range(own: DataFrame, other: DataFrame, attributes: Sequence[str], id_col: str) -> DataFrame:
+    """(own, lowest, highest): the smallest and largest ID that each ID of ``own`` is linked to.
 
-    Degrees come from aggregations per ID, so a person linked to very many
-    others never becomes one task's list of partners.
+    Partners are reduced to two per key before the join, so no pair is listed.
     """
-    d = id_pair_counts(reg_a, reg_b, attributes, id_col).select("id_a", "id_b")
-    lone_a = d.groupBy("id_a").agg(F.count(F.lit(1)).alias("k"), F.min("id_b").alias("id_b")).where("k = 1")
-    lone_b = d.groupBy("id_b").agg(F.count(F.lit(1)).alias("k"), F.min("id_a").alias("id_a")).where("k = 1")
-    return lone_a.select("id_a", "id_b").join(lone_b.select("id_a", "id_b"), ["id_a", "id_b"])
+    ends = other.groupBy(*attributes).agg(F.min(id_col).alias("low"), F.max(id_col).alias("high"))
+    linked = own.select(id_col, *attributes).distinct().join(ends, list(attributes))
+    return linked.groupBy(F.col(id_col).alias("own")).agg(F.min("low").alias("lowest"), F.max("high").alias("highest"))
+
+
+def unique_pairs(reg_a: DataFrame, reg_b: DataFrame, attributes: Sequence[str] = ATTRIBUTES, id_col: str = ID_COLUMN) -> DataFrame:
+    """ID pairs where neither person is linked to anyone else: each one's smallest and largest partner are the other."""
+    a, b = register_codes(reg_a, attributes, id_col), register_codes(reg_b, attributes, id_col)
+    lone_a = _partner_range(a, b, attributes, id_col).where("lowest = highest").select(F.col("own").alias("id_a"), F.col("lowest").alias("id_b"))
+    lone_b = _partner_range(b, a, attributes, id_col).where("lowest = highest").select(F.col("lowest").alias("id_a"), F.col("own").alias("id_b"))
+    return lone_a.join(lone_b, ["id_a", "id_b"])
 
 
 def run_unique_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -562,10 +569,14 @@ def match_clusters(reg_a: DataFrame, reg_b: DataFrame, attributes: Sequence[str]
     Nodes are 'A:<ID>' and 'B:<ID>'; each is labelled with the smallest node
     of its connected component and the component's size.
     """
-    pairs = id_pair_counts(reg_a, reg_b, attributes, id_col)
-    edges = pairs.select(F.concat(F.lit("A:"), "id_a").alias("u"), F.concat(F.lit("B:"), "id_b").alias("v"))
-    comp = connected_components(edges)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    parties = [(register_codes(r, attributes, id_col), p) for r, p in ((reg_a, "A:"), (reg_b, "B:"))]
+    nodes = reduce(DataFrame.unionByName, (r.select(*attributes, F.concat(F.lit(p), id_col).alias("node")) for r, p in parties)).distinct()
+    nodes = stored(nodes, "cluster_nodes")
+    # A key held by both parties joins all its nodes; linking each to the smallest says the same with far fewer edges.
+    ends = nodes.groupBy(*attributes).agg(F.min("node").alias("v"), F.max("node").alias("last"))
+    shared = stored(ends.where(F.col("v").startswith("A:") & F.col("last").startswith("B:")).drop("last"), "cluster_keys")
+    comp = stored(connected_components(nodes.join(shared, list(attributes)).select(F.col("node").alias("u"), "v")), "clusters")
+    sizes = stored(comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")), "cluster_sizes")
     return comp.join(sizes, "component").select(
         F.substring("node", 1, 1).alias("party"),
         F.expr("substring(node, 3)").alias(id_col),

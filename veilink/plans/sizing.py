@@ -13,13 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilink import ATTRIBUTES, DECOY_ID, ID_COLUMN
-from veilink.functions import unsigned_fraction
 from veilink.operators.linking import all_present, key_counts
 from veilink.sources.tables import load_table
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
-# Target number of sampled IDs per side when estimating shared IDs.
-SAMPLE_TARGET = 1 << 20
 
 
 def key_sets(attributes: Sequence[str] = ATTRIBUTES) -> list[tuple[str, tuple[str, ...]]]:
@@ -100,27 +97,21 @@ def block_size_quantiles(df: DataFrame, column: str = "last_name", quantiles: Se
     )
 
 
-def approx_shared_ids(a: DataFrame, b: DataFrame, id_col: str = ID_COLUMN, rsd: float = 0.01, target: int = SAMPLE_TARGET) -> DataFrame:
-    """Estimated distinct real IDs per side and IDs in both, without a full join.
+def approx_shared_ids(a: DataFrame, b: DataFrame, id_col: str = ID_COLUMN) -> DataFrame:
+    """Distinct real IDs per side and IDs in both, without a join.
 
-    Sizes come from HyperLogLog++.  The overlap comes from coordinated
-    sampling: both sides keep the IDs whose hash fraction is below one
-    threshold, chosen so that about ``target`` IDs per side survive, and the
-    overlap of the samples is scaled back up.  Small tables are not sampled
-    at all (threshold 1), so their estimate is exact.
+    Both sides' IDs are reduced to 64-bit hashes with the sides they occur on.
+    Repeats collapse before the shuffle, and the counts are off only where
+    two IDs share a hash, so small overlaps of large sides are right too.
     """
-    real_a = a.select(id_col).where(F.col(id_col) != F.lit(DECOY_ID))
-    real_b = b.select(id_col).where(F.col(id_col) != F.lit(DECOY_ID))
-    sizes = real_a.agg(F.approx_count_distinct(id_col, rsd).alias("na")).select(
-        "na", real_b.agg(F.approx_count_distinct(id_col, rsd)).scalar().alias("nb")
-    ).first()
-    threshold = min(1.0, target / max(1, sizes["na"], sizes["nb"]))
-    keep = unsigned_fraction(id_col) < F.lit(threshold) if threshold < 1.0 else F.lit(True)
-    sa, sb = real_a.where(keep).distinct(), real_b.where(keep).distinct()
-    shared = sa.join(sb, id_col).agg((F.count(F.lit(1)) / F.lit(threshold)).alias("shared_estimate"))
-    return shared.select(
-        F.lit(float(sizes["na"])).alias("ids_a_estimate"), F.lit(float(sizes["nb"])).alias("ids_b_estimate"), "shared_estimate"
-    )
+
+    def hashes(df: DataFrame, side: int) -> DataFrame:
+        real = df.where(F.col(id_col) != F.lit(DECOY_ID))
+        return real.select(F.xxhash64(id_col).alias("h"), F.lit(side == 0).alias("in_a"), F.lit(side == 1).alias("in_b"))
+
+    seen = hashes(a, 0).unionByName(hashes(b, 1)).groupBy("h").agg(F.max("in_a").alias("in_a"), F.max("in_b").alias("in_b"))
+    counts = {"ids_a_estimate": F.col("in_a"), "ids_b_estimate": F.col("in_b"), "shared_estimate": F.col("in_a") & F.col("in_b")}
+    return seen.agg(*(F.count_if(c).cast("double").alias(n) for n, c in counts.items()))
 
 
 # ---------------------------------------------------------------- runs

@@ -27,15 +27,16 @@ WEIGHT_SCHEMA = (
 )
 
 
-def fit_weights(patterns: dict[int, int], width: int, iterations: int = 500, tol: float = 1e-10) -> tuple[list[float], list[float], float, int]:
-    """EM for a two-class mixture of independent Bernoulli agreements."""
+def fit_weights(patterns: dict[int, int], width: int, tol: float = 1e-10) -> tuple[list[float], list[float], float, int]:
+    """EM for a two-class mixture of independent Bernoulli agreements, run until nothing moves by ``tol``."""
     total = sum(patterns.values())
     m = [0.9] * width
     u = [0.1] * width
     p = 0.1
     it = 0
     eps = 1e-12
-    for it in range(1, iterations + 1):
+    while True:
+        it += 1
         w_m = [0.0] * width
         w_u = [0.0] * width
         s_m = 0.0

@@ -16,6 +16,7 @@ def _header_parser():
     """Build the header parser as a closure, so Spark ships it to Python
     workers whole and they need not import this package."""
     bom = BOM
+    breaks = "\ue00d\ue00a"
 
     def names(line: str | None) -> list[str] | None:
         if line is None:
@@ -24,10 +25,10 @@ def _header_parser():
             line = line[1:]
         if line == "":
             return []
-        try:
-            fields = next(csv.reader([line], strict=False), [])
-        except csv.Error:
-            fields = line.split(",")
+        # Line breaks inside the line belong to its names; the CSV module would end the record there.
+        csv.field_size_limit(2**31 - 1)
+        record = next(csv.reader([line.replace("\r", breaks[0]).replace("\n", breaks[1])]), [])
+        fields = [f.replace(breaks[0], "\r").replace(breaks[1], "\n") for f in record]
         named = [f if f != "" else f"Unnamed: {i}" for i, f in enumerate(fields)]
         seen: dict[str, int] = {}
         out = []
@@ -70,7 +71,7 @@ def csv_catalog(listing: DataFrame) -> DataFrame:
     very many times is one row per task before the shuffle.
     """
     latest = (
-        listing.where(F.col("file_name").rlike("(?i)\\.csv$"))
+        listing.where(F.endswith(F.lower("file_name"), F.lit(".csv")))
         .groupBy("owner", "directory", "file_name")
         .agg(F.max_by("header_line", F.struct("uploaded_at", "file_id")).alias("header_line"))
     )

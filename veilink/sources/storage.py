@@ -12,6 +12,7 @@ the storage when no reader needs them.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import tempfile
 import uuid
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from veilink.sources.tables import read_csv_table
 
-_COMMIT_SCHEMA = "version string, committed_at timestamp, fmt string"
+_COMMIT_SCHEMA = "version string, committed_at timestamp, fmt string, columns array<string>"
 _BATCH_SCHEMA = "batch bigint, attempt string, committed_at timestamp"
 # Project subfolders used by the link and resolve jobs.
 LINKED_STAGE = "joined_data"
@@ -92,6 +93,11 @@ def shared_root(spark: SparkSession, subfolder: str = "veilink") -> str:
     return f"{base.rstrip('/')}/{subfolder}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def literal_path(path: str) -> str:
+    """``path`` for Spark's readers, which would take ``{}[]*?`` and backslashes as patterns."""
+    return re.sub(r"([{}\[\]*?\\])", r"\\\1", path)
+
+
 def stored(df: DataFrame, name: str = "part", folder: str | None = None) -> DataFrame:
     """``df`` written to shared storage and read back: computed once, and safe when executors are lost.
 
@@ -100,7 +106,7 @@ def stored(df: DataFrame, name: str = "part", folder: str | None = None) -> Data
     """
     path = f"{folder or shared_root(df.sparkSession, name)}/{name}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
 
 
 def _writer(df: DataFrame, fmt: str):
@@ -126,31 +132,31 @@ def write_version(df: DataFrame, location: str, fmt: str = "csv") -> str:
     now = _dt.datetime.now(_dt.timezone.utc)
     version = f"{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
     _writer(df, fmt).save(f"{location}/data/{version}")
-    spark.createDataFrame([(version, now, fmt)], _COMMIT_SCHEMA).coalesce(1).write.mode(
+    spark.createDataFrame([(version, now, fmt, df.columns)], _COMMIT_SCHEMA).coalesce(1).write.mode(
         "append"
     ).parquet(f"{location}/_commits")
     return version
 
 
-def current_version(spark: SparkSession, location: str) -> tuple[str, str]:
-    """(version, format) of the latest commit at ``location``."""
+def current_version(spark: SparkSession, location: str) -> tuple[str, str, list[str]]:
+    """(version, format, column names) of the latest commit at ``location``."""
     row = (
-        spark.read.parquet(f"{location}/_commits")
+        spark.read.parquet(literal_path(f"{location}/_commits"))
         .orderBy(F.col("committed_at").desc(), F.col("version").desc())
         .limit(1)
         .collect()
     )
     if not row:
         raise FileNotFoundError(f"no committed table at {location}")
-    return row[0]["version"], row[0]["fmt"]
+    return row[0]["version"], row[0]["fmt"], row[0]["columns"]
 
 
 def read_current(spark: SparkSession, location: str) -> DataFrame:
     """Read the latest committed version of the table at ``location``."""
-    version, fmt = current_version(spark, location)
-    path = f"{location}/data/{version}"
+    version, fmt, columns = current_version(spark, location)
+    path = literal_path(f"{location}/data/{version}")
     if fmt == "csv":
-        return read_csv_table(spark, path)
+        return read_csv_table(spark, path, columns=columns)
     return spark.read.format(fmt).load(path)
 
 
@@ -187,13 +193,13 @@ def read_batches(
     id as a column ``batch``.
     """
     current = (
-        spark.read.parquet(f"{location}/_batches")
+        spark.read.parquet(literal_path(f"{location}/_batches"))
         .groupBy("batch")
         .agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
     )
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(f"{schema}, batch bigint, attempt string")
-    data = reader.load(f"{location}/data").withColumn("batch", F.col("batch").cast("bigint"))
+    data = reader.load(literal_path(f"{location}/data")).withColumn("batch", F.col("batch").cast("bigint"))
     out = data.join(current, ["batch", "attempt"], "left_semi").drop("attempt")
     return out if keep_batch else out.drop("batch")

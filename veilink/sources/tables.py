@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql import types as T
 
 from veilink import ID_COLUMN
@@ -38,16 +39,22 @@ def _require_id(df: DataFrame, id_col: str) -> None:
         raise ValueError(f"ID column {id_col!r} is not among the columns {df.columns}")
 
 
-def read_csv_table(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, multi_line: bool = True, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Read CSV files with a header, every column as text, nothing inferred.
 
     An empty field is null and a quoted empty field stays ''.  With
     ``multi_line`` quoted values may span lines, and Spark then reads each
     file in one task; files known to hold no line break inside a value can
     be read with ``multi_line=False``, which splits large files over tasks.
+    With ``columns`` the header is not read for the names.
     """
+    reader = spark.read
+    if columns is not None:
+        reader = reader.schema(StructType([StructField(c, StringType()) for c in columns]))
     return (
-        spark.read.option("header", True)
+        reader.option("header", True)
         .option("inferSchema", False)
         .option("multiLine", multi_line)
         .option("escape", '"')

@@ -24,7 +24,7 @@ from veilink.operators.cleaning import drop_incomplete
 from veilink.operators.encoding import encode_attributes
 from veilink.operators.repeats import repeat_rows
 from veilink.plans.feed import LATE_AFTER, hour_counts, window_rows
-from veilink.sources.storage import read_batches, read_current, shared_root, write_batch, write_version
+from veilink.sources.storage import literal_path, read_batches, read_current, shared_root, write_batch, write_version
 from veilink.sources.tables import as_text, load_table
 
 FEED_SCHEMA = (
@@ -238,7 +238,11 @@ def link_feed(encoded_changes: DataFrame, static_keys: DataFrame, attributes: Se
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_stream(spark, folder, "register_feed.parquet")
+    """The feed table as a stream, stored as one file or as a folder of parts.
+
+    A stream reads a single file only by a pattern; this one matches just the table.
+    """
+    return spark.readStream.schema(FEED_SCHEMA).parquet(f"{literal_path(folder.rstrip('/'))}/register_feed.parque[t]")
 
 
 def run_stream_dedupe_feed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
