@@ -135,18 +135,19 @@ def store_current_register(register: DataFrame, feed: DataFrame, root: str, part
     return read_current(register.sparkSession, location)
 
 
-def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def feed_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Owner A's register and its change feed."""
     return as_text(load_table(spark, folder, "register_a")), load_table(spark, folder, "register_feed")
 
 
 def run_register_upsert_feed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    reg, feed = _inputs(spark, folder)
+    reg, feed = feed_inputs(spark, folder)
     return store_current_register(reg, feed, root or shared_root(spark))
 
 
 def run_encode_current_register(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Re-encode the merged register and replace owner A's encoded table."""
-    reg, feed = _inputs(spark, folder)
+    reg, feed = feed_inputs(spark, folder)
     root = root or shared_root(spark)
     current = store_current_register(reg, feed, root)
     write_encoded(encode_dataset(current, ID_COLUMN, list(ATTRIBUTES), DEFAULT_NOISE, SEED_A), root, "A")
@@ -155,7 +156,7 @@ def run_encode_current_register(spark: SparkSession, folder: str, root: str | No
 
 def run_relink_after_feed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Merge the feed, store the current register, link it with register B, store the pairs."""
-    reg, feed = _inputs(spark, folder)
+    reg, feed = feed_inputs(spark, folder)
     root = root or shared_root(spark)
     current = store_current_register(reg, feed, root)
     pairs = link_registers(current, as_text(load_table(spark, folder, "register_b")))

@@ -101,11 +101,11 @@ def received_problems(df: DataFrame, attributes: Sequence[str] = ATTRIBUTES, id_
     return df.select(*df.columns, problems.alias("problems")).withColumn("valid", F.size("problems") == 0)
 
 
-def split_received(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Quarantine invalid received rows with their problems; return the valid rows."""
+def check_received(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Every received row with its problems; the invalid ones also go to the quarantine table ``name``."""
     checked = stored(received_problems(df), f"checked_{name}")
     write_version(checked.where(~F.col("valid")), f"{root.rstrip('/')}/quarantine/{name}", "parquet")
-    return checked.where("valid").drop("problems", "valid")
+    return checked
 
 
 # ---------------------------------------------------------------- runs
@@ -153,16 +153,9 @@ def run_write_project_results(spark: SparkSession, folder: str, root: str | None
 
 
 def run_validate_received(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Check every received row of owner A; invalid rows go to the quarantine table.
-
-    Returns every row with its problems; :func:`split_received` is the step
-    that hands only valid rows on to a link.
-    """
+    """Check every received row of owner A; invalid rows go to the quarantine table."""
     a, _ = _received(spark, folder)
-    root = root or shared_root(spark)
-    checked = received_problems(a)
-    write_version(checked.where(~F.col("valid")), f"{root.rstrip('/')}/quarantine/received_a", "parquet")
-    return checked
+    return check_received(a, root or shared_root(spark), "received_a")
 
 
 def run_link_registers(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,12 +184,18 @@ WRITE_PROJECT_RESULTS_SQL = f"SELECT 'joined_data/myproject' AS project_path, *
 _ATTR_PROBLEMS = ", ".join(
     f"CASE WHEN {a} IS NULL OR NOT regexp_full_match({a}, '[0-9a-f]{{64}}') THEN '{a}' END" for a in ATTRIBUTES
 )
-VALIDATE_RECEIVED_SQL = (
-    "SELECT *, len(problems) = 0 AS valid FROM (SELECT *, list_filter(["
-    "CASE WHEN NOT coalesce(regexp_full_match(_c0, '[0-9]+'), false) THEN '_c0' END, "
-    "CASE WHEN NCID IS NULL OR NCID = '' THEN 'NCID' END, "
-    f"{_ATTR_PROBLEMS}], lambda x: x IS NOT NULL) AS problems FROM received_a)"
-)
+
+
+def validated_sql(table: str) -> str:
+    return (
+        "SELECT *, len(problems) = 0 AS valid FROM (SELECT *, list_filter(["
+        "CASE WHEN NOT coalesce(regexp_full_match(_c0, '[0-9]+'), false) THEN '_c0' END, "
+        "CASE WHEN NCID IS NULL OR NCID = '' THEN 'NCID' END, "
+        f"{_ATTR_PROBLEMS}], lambda x: x IS NOT NULL) AS problems FROM {table})"
+    )
+
+
+VALIDATE_RECEIVED_SQL = validated_sql("received_a")
 
 
 def _codes_sql(table: str) -> str:
