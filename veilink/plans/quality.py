@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import reduce
+from operator import add, and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -243,7 +244,7 @@ def subsets_of_interest(attributes: Sequence[str] = ATTRIBUTES) -> list[tuple[st
 
 
 def _subset_keys(df: DataFrame, subsets: Sequence[tuple[str, ...]], id_col: str) -> DataFrame:
-    """One row per (row, subset) whose ID and subset columns are all present."""
+    """(subset, key, n): rows whose ID and subset columns are all present, per subset and codes."""
     variants = F.array(
         *[
             F.when(
@@ -253,7 +254,13 @@ def _subset_keys(df: DataFrame, subsets: Sequence[tuple[str, ...]], id_col: str)
             for s in subsets
         ]
     )
-    return df.select(id_col, F.inline(F.filter(variants, lambda x: x.isNotNull())))
+    return df.select(F.inline(F.filter(variants, lambda x: x.isNotNull()))).groupBy("subset", "key").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _same_person(a: DataFrame, b: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+    """Distinct rows of both sides that are equal on ``keys`` (the ID among them), as ``a`` and ``b``, with ``pairs``."""
+    left, right = (df.groupBy(*dict.fromkeys([*keys, *attributes])).agg(F.count(F.lit(1)).alias("n")).alias(name) for df, name in ((a, "a"), (b, "b")))
+    return left.join(right, list(keys)).withColumn("pairs", F.col("a.n") * F.col("b.n"))
 
 
 def subset_metrics(
@@ -262,25 +269,21 @@ def subset_metrics(
     """Precision and recall of links on each subset of interest of the attributes.
 
     Every row is expanded once per subset (13 variants) and reduced to
-    (subset, key, ID) -> rows before any shuffle of pairs; pairs and true
-    positives are then sums over one-to-one joins of those aggregates.
+    (subset, key) -> rows before the shuffle; pairs are sums over a one-to-one
+    join of those.  True positives need no expansion: rows with the same ID
+    are joined once and compared on every subset.
     """
     subsets = subsets_of_interest(attributes)
     spark = reg_a.sparkSession
-    coded = [
-        _subset_keys(phonetic_encode(as_text(r).select(id_col, *attributes), attributes), subsets, id_col)
-        for r in (reg_a, reg_b)
-    ]
-    by_id = [c.groupBy("subset", "key", id_col).agg(F.count(F.lit(1)).alias("n")) for c in coded]
-    by_key = [c.groupBy("subset", "key").agg(F.sum("n").alias("n")) for c in by_id]
+    coded = [phonetic_encode(as_text(r).select(id_col, *attributes), attributes) for r in (reg_a, reg_b)]
+    by_key = [_subset_keys(c, subsets, id_col) for c in coded]
     pairs = (
         by_key[0].withColumnRenamed("n", "m").join(by_key[1], ["subset", "key"])
         .groupBy("subset").agg(F.sum(F.col("m") * F.col("n")).alias("pairs"))
     )
-    tp = (
-        by_id[0].withColumnRenamed("n", "m").join(by_id[1], ["subset", "key", id_col])
-        .groupBy("subset").agg(F.sum(F.col("m") * F.col("n")).alias("TP"))
-    )
+    agree = [reduce(and_, (F.col(f"a.{c}") == F.col(f"b.{c}") for c in s)) for s in subsets]
+    sums = _same_person(*coded, [id_col], attributes).agg(*(F.sum(F.when(ok, F.col("pairs"))).alias(f"n{i}") for i, ok in enumerate(agree)))
+    tp = sums.select(F.inline(F.array(*(F.struct(F.lit("+".join(s)).alias("subset"), F.col(f"n{i}").alias("TP")) for i, s in enumerate(subsets)))))
     names = spark.createDataFrame([("+".join(s), len(s)) for s in subsets], "subset string, n_attributes int")
     true = raw_shared_ids(reg_a, reg_b, id_col)
     out = F.broadcast(names).join(pairs, "subset", "left").join(tp, "subset", "left").select("*", true.scalar().alias("true"))
@@ -450,8 +453,8 @@ def threshold_selection(
     T of the extra attributes, N(T) = pairs also equal on T is a sum of m*n
     over one-to-one joins of (block, T) aggregates.  Inclusion-exclusion turns
     those 2^|extra| counts into 'score >= t' counts, so no candidate pair is
-    ever listed, however common a name is.  True positives repeat this with
-    the ID added to the keys.
+    ever listed, however common a name is.  For true positives, rows with the
+    same ID are joined and their agreeing attributes counted directly.
     """
     attrs = [*block, *extra]
     subsets = [tuple(x for i, x in enumerate(extra) if mask >> i & 1) for mask in range(1 << len(extra))]
@@ -462,13 +465,12 @@ def threshold_selection(
         variants = F.array(
             *[F.struct(F.lit(i).alias("s"), code_tuple_key([*block, *s]).alias("key")) for i, s in enumerate(subsets)]
         )
-        return df.select(id_col, F.inline(variants)).groupBy("s", "key", id_col).agg(F.count(F.lit(1)).alias("n"))
+        return df.select(F.inline(variants)).groupBy("s", "key").agg(F.count(F.lit(1)).alias("n"))
 
-    ea, eb = expand(ca), expand(cb)
-    ka = ea.groupBy("s", "key").agg(F.sum("n").alias("m"))
-    kb = eb.groupBy("s", "key").agg(F.sum("n").alias("n"))
-    n_all = ka.join(kb, ["s", "key"]).groupBy("s").agg(F.sum(F.col("m") * F.col("n")).alias("N"))
-    n_tp = ea.withColumnRenamed("n", "m").join(eb, ["s", "key", id_col]).groupBy("s").agg(F.sum(F.col("m") * F.col("n")).alias("NT"))
+    n_all = expand(ca).withColumnRenamed("n", "m").join(expand(cb), ["s", "key"]).groupBy("s").agg(F.sum(F.col("m") * F.col("n")).alias("N"))
+    agreeing = reduce(add, ((F.col(f"a.{x}") == F.col(f"b.{x}")).cast("int") for x in extra))
+    scores = _same_person(ca, cb, [id_col, *block], attrs).groupBy(agreeing.alias("score")).agg(F.sum("pairs").alias("pairs"))
+    n_tp = scores.select(F.explode(F.sequence(F.lit(0), "score")).alias("t"), "pairs").groupBy("t").agg(F.sum("pairs").alias("TP"))
     spark = reg_a.sparkSession
     top = len(extra)
     coef_rows = [
@@ -476,12 +478,11 @@ def threshold_selection(
     ]
     coefs = spark.createDataFrame(coef_rows, "s int, t int, c long")
     counts = (
-        F.broadcast(coefs).join(n_all, "s", "left").join(n_tp, "s", "left")
+        F.broadcast(coefs).join(n_all, "s", "left")
         .groupBy("t")
-        .agg(
-            F.sum(F.col("c") * F.coalesce(F.col("N"), F.lit(0))).alias("predicted"),
-            F.sum(F.col("c") * F.coalesce(F.col("NT"), F.lit(0))).alias("TP"),
-        )
+        .agg(F.sum(F.col("c") * F.coalesce(F.col("N"), F.lit(0))).alias("predicted"))
+        .join(n_tp, "t", "left")
+        .withColumn("TP", F.coalesce("TP", F.lit(0)))
     )
     true = raw_shared_ids(reg_a, reg_b, id_col)
     p = ratio(F.col("TP"), F.col("predicted"))
