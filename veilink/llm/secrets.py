@@ -2,9 +2,10 @@
 
 Some credentials give themselves away by their form and are always reported.
 Others are only long random-looking strings.  Those are judged by the whole
-corpus: a string that several owners publish is a copied example, one that
-only a single owner has looks live and is reported as well.  Only digests of
-candidates are compared; no table here holds a credential.
+corpus: a string that many owners publish in many places is a copied example,
+any other looks live and is reported as well.  Copies of one text say nothing
+about how widely a string is used and count once.  Only digests of candidates
+are compared; no table here holds a credential.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ KNOWN_FORMS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
-# Strings that are credentials only if they belong to one owner: 24 characters or more with upper-case, lower-case and digits.
+# Strings that are credentials unless they are widely copied: 24 characters or more with upper-case, lower-case and digits.
 CANDIDATE = ("random", r"(?<![A-Za-z0-9+/_-])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{24,}", 0, 24)
 KINDS = [k for k, *_ in (*KNOWN_FORMS, CANDIDATE)]
-COPIED_BY = 2
+# Owners, and repositories, from which on a candidate is an example.
+COPIED_BY = 10
 REDACTED = "[redacted]"
 
 _SPAN = "start:int,rank:int,end:int,digest:string"
@@ -60,34 +62,38 @@ def find_secrets(
     """``docs`` with ``secrets``: ``array<struct<start, rank, end, digest, n_owners, n_repositories>>`` by start, then kind.
 
     ``rank`` is the kind's place in ``KINDS``.  Spans of known forms are all
-    there; other candidates only where fewer than ``copied_by`` owners have
-    them and no known form overlaps them.  A null owner or repository counts as one
-    of its own.  A null text has none.  Every input row is returned, without
-    its text unless ``keep_text``.
+    there; other candidates only where fewer than ``copied_by`` owners or fewer
+    than ``copied_by`` repositories have them and no known form overlaps them.
+    Both are counted over distinct texts: of rows with the same text, one counts.
+    A null owner or repository counts as one of its own.  A null text has none.
+    Every input row is returned, without its text unless ``keep_text``.
     """
     known = F.sort_array(F.concat(*(_spans(F.col("_text"), f) for f in KNOWN_FORMS)))
     rows = docs.drop("secrets").withColumn("_text", F.coalesce(F.col(text), F.lit("")))
     rows = rows.withColumn("_known", known).withColumn("_other", _spans(F.col("_text"), CANDIDATE))
     free = F.filter("_other", lambda o: ~F.exists("_known", lambda k: (k["start"] < o["end"]) & (o["start"] < k["end"])))
     rows = rows.withColumn("_found", F.concat("_known", free)).withColumn("_row", F.monotonically_increasing_id())
-    rows = rows.drop("_text", "_known", "_other", *([] if keep_text else [text]))
+    rows = rows.withColumn("_copy", F.sha2("_text", 256)).drop("_text", "_known", "_other", *([] if keep_text else [text]))
     rows = stored(rows, name="secret_candidates")
 
     # Counted apart, so that a string in very many texts never gathers in one task.
     has = rows.where(F.size("_found") > 0)
-    each = has.select("_row", F.explode("_found").alias("span"), F.col(owner).alias("o"), F.col(repository).alias("r"))
+    each = has.select("_row", "_copy", F.explode("_found").alias("span"), F.col(owner).alias("o"), F.col(repository).alias("r"))
     each = each.withColumn("digest", F.col("span.digest"))
     one = F.count(F.lit(1))
-    owners = each.select("digest", "o").distinct().groupBy("digest").agg(one.alias("n_owners"))
-    places = each.select("digest", "r").distinct().groupBy("digest").agg(one.alias("n_repositories"))
+    # The row that counts is drawn by hash, so that an owner who copies much does not stand for all others.
+    drawn = F.min(F.struct(F.xxhash64("_copy", "o").alias("draw"), "o", "r")).alias("first")
+    texts = each.groupBy("digest", "_copy").agg(drawn).select("digest", "first.o", "first.r")
+    owners = texts.select("digest", "o").distinct().groupBy("digest").agg(one.alias("n_owners"))
+    places = texts.select("digest", "r").distinct().groupBy("digest").agg(one.alias("n_repositories"))
     spread = stored(owners.join(places, "digest"), name="secret_owners")
-    live = (F.col("span.rank") < len(KNOWN_FORMS)) | (F.col("n_owners") < copied_by)
+    live = (F.col("span.rank") < len(KNOWN_FORMS)) | (F.least("n_owners", "n_repositories") < copied_by)
     span = F.struct("span.start", "span.rank", "span.end", "digest", "n_owners", "n_repositories")
     judged = each.join(spread, "digest").where(live).groupBy("_row").agg(F.sort_array(F.collect_list(span)).alias("secrets"))
     none = F.array().cast(f"array<struct<{_SPAN},n_owners:bigint,n_repositories:bigint>>")
     with_spans = has.join(judged, "_row", "left").withColumn("secrets", F.coalesce("secrets", none))
     without = rows.where(F.size("_found") == 0).withColumn("secrets", none)
-    return with_spans.unionByName(without).drop("_row", "_found")
+    return with_spans.unionByName(without).drop("_row", "_copy", "_found")
 
 
 def redact(text: Column, secrets: Column) -> Column:
