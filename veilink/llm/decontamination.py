@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from hashlib import blake2b
 from functools import reduce
 from itertools import repeat
 from typing import NamedTuple
@@ -46,6 +47,11 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(_TO_WORDS).split()
 
 
+def word_number(word: bytes) -> int:
+    """A 64-bit hash of the word, never 0."""
+    return int.from_bytes(blake2b(word, digest_size=8).digest(), "little") or 1
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Spreads every input bit over all 64 output bits (the finalizer of SplitMix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -80,7 +86,7 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[int, str | None]], similarity: float = SIMILARITY):
         split = [(i, w) for i, w in ((i, words_of(t)) for i, t in items) if len(w) >= SHINGLE_WORDS]
         self.similarity = similarity
-        self.numbers = {w: n for n, w in enumerate(dict.fromkeys(w for _, words in split for w in words), 1)}
+        self.numbers = {w: word_number(w) for w in {w for _, words in split for w in words}}
         hashes = [shingle_hashes(self._numbered(words)) for _, words in split]
         self.items = [Item(i, len(words), Counter(h.tolist())) for (i, words), h in zip(split, hashes)]
         self.known = np.unique(np.concatenate([np.empty(0, np.uint64), *hashes]))
@@ -93,8 +99,14 @@ class BenchmarkIndex:
         self.near = np.stack([np.bitwise_count(values[:, None] ^ self.prints[None, :, k]) <= RADIUS // BLOCKS for k in range(BLOCKS)])
 
     def _numbered(self, words: list[bytes]) -> np.ndarray:
+        """Numbers of the benchmark's words, 0 for all others."""
         return np.fromiter(map(self.numbers.get, words, repeat(0)), np.uint64, len(words))
 
+    def _all_numbered(self, words: list[bytes]) -> np.ndarray:
+        """Numbers of all words: were the others alike, their shingles would pull a SimHash one way."""
+        others = {w: word_number(w) for w in set(words).difference(self.numbers)}
+        return np.fromiter((self.numbers.get(w) or others[w] for w in words), np.uint64, len(words))
+
     def within_radius(self, found: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(row, item, distance) of every item of ``length`` words within the radius of a row of SimHashes."""
         items = self.of_length[length]
@@ -119,7 +131,7 @@ class BenchmarkIndex:
             shared = np.zeros(len(words) - SHINGLE_WORDS + 2, np.int64)
             shared[places[self.known[at] == found] + 1] = 1
             if shared.any():
-                self._search(shingle_hashes(numbers), np.cumsum(shared), best)
+                self._search(shingle_hashes(self._all_numbered(words)), np.cumsum(shared), best)
         return [best[i] for i in sorted(best)]
 
     def _search(self, hashes: np.ndarray, shared: np.ndarray, best: dict[int, dict]) -> None:
