@@ -2,7 +2,8 @@
 
 A document leaks an item when a window of the item's length resembles it: of
 all five-word shingles of the two, each counted as often as it occurs, four
-fifths or more are common.  Windows get a SimHash of their shingles and are
+fifths or more are common.  A text shorter than the item is one window of its
+own length.  Windows get a SimHash of their shingles and are
 looked up among the items' by multi-index hashing: the 64 bits are cut into
 eight blocks, and two hashes within 18 bits agree on some block but for two
 bits, so no item within that radius is missed.  What is found is then
@@ -131,7 +132,9 @@ class BenchmarkIndex:
             shared = np.zeros(len(words) - SHINGLE_WORDS + 2, np.int64)
             shared[places[self.known[at] == found] + 1] = 1
             if shared.any():
-                self._search(shingle_hashes(self._all_numbered(words)), np.cumsum(shared), best)
+                hashes = shingle_hashes(self._all_numbered(words))
+                self._search(hashes, np.cumsum(shared), best)
+                self._search_longer(hashes, best)
         return [best[i] for i in sorted(best)]
 
     def _search(self, hashes: np.ndarray, shared: np.ndarray, best: dict[int, dict]) -> None:
@@ -154,16 +157,29 @@ class BenchmarkIndex:
                 prints = np.packbits(2 * (ones[starts + width] - ones[starts]) > width, axis=1, bitorder="little")
                 for row, i, distance in zip(*map(np.ndarray.tolist, self.within_radius(prints, length))):
                     start = int(starts[row])
-                    common = (Counter(part[start : start + width].tolist()) & self.items[i].shingles).total()
-                    alike = common / (2 * width - common)
-                    if alike >= self.similarity and (i not in best or alike > best[i]["similarity"]):
-                        best[i] = {
-                            "item_id": self.items[i].item_id,
-                            "similarity": alike,
-                            "distance": distance,
-                            "start_word": low + start,
-                            "n_words": length,
-                        }
+                    self._compare(part[start : start + width], low + start, i, distance, best)
+
+    def _search_longer(self, hashes: np.ndarray, best: dict[int, dict]) -> None:
+        """Looks up a whole text among the items that are longer than it, as far as they can resemble it."""
+        for length in self.lengths:
+            width = length - SHINGLE_WORDS + 1
+            if self.similarity * width <= len(hashes) < width:
+                for _, i, distance in zip(*map(np.ndarray.tolist, self.within_radius(simhash(hashes)[None], length))):
+                    self._compare(hashes, 0, i, distance, best)
+
+    def _compare(self, window: np.ndarray, start: int, i: int, distance: int, best: dict[int, dict]) -> None:
+        """Compares a window with item ``i`` exactly and keeps it if it is the most similar so far."""
+        shingles = self.items[i].shingles
+        common = (Counter(window.tolist()) & shingles).total()
+        alike = common / (len(window) + shingles.total() - common)
+        if alike >= self.similarity and (i not in best or alike > best[i]["similarity"]):
+            best[i] = {
+                "item_id": self.items[i].item_id,
+                "similarity": alike,
+                "distance": distance,
+                "start_word": start,
+                "n_words": len(window) + SHINGLE_WORDS - 1,
+            }
 
 
 def _blocks(benchmark: DataFrame, size: int) -> list[BenchmarkIndex]:
