@@ -1,11 +1,11 @@
 """Licences that texts name or quote, found through a positional index of licence wordings.
 
-The index lists, for every word of the known wordings, where it stands in
-them.  Of a text, only the licence words that are rarest in the corpus are
-looked up.  Each word found at place p of the text and place q of a wording
-says that the wording would start at p - q; where several rare words agree on
-the start, the wording is compared word by word and its key phrase must be
-there in full.
+A wording counts only where its key phrase stands in full.  The index lists,
+of every key phrase, the two words that are rarest in the corpus and where
+they stand in the wording.  Each word found at place p of the text and place q
+of a wording says that the wording would start at p - q; where both words
+agree on the start, the wording is compared word by word.  A full key phrase
+always holds both, so none is missed, however many licences a text has.
 """
 
 from __future__ import annotations
@@ -80,23 +80,27 @@ def _mentions(words: Column) -> Column:
     return F.sort_array(F.concat(*(of(*m) for m in MENTIONS.items())))
 
 
-def _rarest(terms: Column, idf: dict[str, float], look_up: int) -> Column:
-    """The licence words of a text with the highest IDF."""
-    weights = F.map_from_arrays(_literal(list(idf)), _literal(list(idf.values())))
-    ranked = F.sort_array(F.transform(terms, lambda t: F.struct(F.element_at(weights, t).alias("idf"), t.alias("term"))), asc=False)
-    return F.transform(F.slice(ranked, 1, look_up), lambda r: r["term"])
+def _key_at(wording: Wording) -> int:
+    """Place of the key phrase in the wording."""
+    key, words = wording.key, wording.words
+    return next(i for i in range(len(words)) if words[i : i + len(key)] == key)
 
 
-def _agreed_starts(words: Column, rare: Column, wordings: list[Wording]) -> Column:
-    """``array<struct<wording, start>>`` on which two looked-up words or more agree."""
-    vocabulary = sorted({w for x in wordings for w in x.words})
-    places = {
-        v: [F.struct(F.lit(n).alias("wording"), F.lit(at).alias("at")) for n, x in enumerate(wordings) for at, w in enumerate(x.words) if w == v]
-        for v in vocabulary
-    }
-    postings = F.map_from_arrays(_literal(vocabulary), F.array(*(F.array(*places[v]) for v in vocabulary)))
+def _rarest(wording: Wording, idf: dict[str, float]) -> list[int]:
+    """Places in the wording of the two words of its key phrase with the highest IDF."""
+    start = _key_at(wording)
+    return sorted(range(start, start + len(wording.key)), key=lambda at: -idf[wording.words[at]])[:2]
+
+
+def _agreed_starts(words: Column, idf: dict[str, float], wordings: list[Wording]) -> Column:
+    """``array<struct<wording, start>>`` on which both looked-up words of a wording agree."""
+    places: dict[str, list[Column]] = {}
+    for n, x in enumerate(wordings):
+        for at in _rarest(x, idf):
+            places.setdefault(x.words[at], []).append(F.struct(F.lit(n).alias("wording"), F.lit(at).alias("at")))
+    postings = F.map_from_arrays(_literal(list(places)), F.array(*(F.array(*p) for p in places.values())))
     hits = F.filter(
-        F.transform(words, lambda w, i: F.when(F.array_contains(rare, w), F.struct(i.alias("at"), w.alias("word")))),
+        F.transform(words, lambda w, i: F.when(w.isin(*places), F.struct(i.alias("at"), w.alias("word")))),
         lambda h: h.isNotNull(),
     )
     votes = F.flatten(
@@ -117,7 +121,7 @@ def _verified(words: Column, starts: Column, wordings: list[Wording], least: flo
         *(
             F.struct(
                 F.lit(x.label).alias("label"),
-                F.lit(next(i for i in range(len(x.words)) if x.words[i : i + len(x.key)] == x.key)).alias("key_at"),
+                F.lit(_key_at(x)).alias("key_at"),
                 _literal(x.key).alias("key"),
                 _literal(x.words).alias("words"),
             )
@@ -138,15 +142,13 @@ def _verified(words: Column, starts: Column, wordings: list[Wording], least: flo
     return F.filter(F.transform(starts, judge), lambda x: x["share"] >= least)
 
 
-def scan_licences(docs: DataFrame, text: str = "text", look_up: int = 12, least_share: float = 0.6) -> DataFrame:
+def scan_licences(docs: DataFrame, text: str = "text", least_share: float = 0.6) -> DataFrame:
     """``docs`` without its text, plus ``n_words``, ``mentions`` and ``wordings``.
 
     ``mentions`` are plain names of licences (``array<struct<start, label>>``),
     ``wordings`` the known wordings found (``array<struct<start, label, share>>``,
-    ``share`` of their words that agree).  Words are counted from 0.  Of each
-    text the ``look_up`` licence words with the highest IDF over all of
-    ``docs`` are looked up.  One row per input row; a null or empty text has
-    no words and no licence.
+    ``share`` of their words that agree).  Words are counted from 0.  One row per
+    input row; a null or empty text has no words and no licence.
     """
     wordings = known_wordings()
     vocabulary = _literal(sorted({w for x in wordings for w in x.words}))
@@ -163,10 +165,9 @@ def scan_licences(docs: DataFrame, text: str = "text", look_up: int = 12, least_
     counts = {r["term"]: r["count"] for r in rows.select(F.explode("_terms").alias("term")).groupBy("term").count().collect()}
     total = rows.count()
     idf = {w: math.log((1 + total) / (1 + counts.get(w, 0))) for w in sorted({w for x in wordings for w in x.words})}
-    starts = _agreed_starts(F.col("_words"), F.col("_rare"), wordings)
+    starts = _agreed_starts(F.col("_words"), idf, wordings)
     found = (
-        rows.withColumn("_rare", _rarest(F.col("_terms"), idf, look_up))
-        .withColumn("_starts", F.when(F.col("_words").isNotNull(), starts))
+        rows.withColumn("_starts", F.when(F.col("_words").isNotNull(), starts))
         .withColumn("wordings", _verified(F.col("_words"), F.col("_starts"), wordings, least_share))
         .withColumn("mentions", F.when(F.col("_words").isNotNull(), _mentions(F.col("_words"))))
     )
