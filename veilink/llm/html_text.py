@@ -41,12 +41,20 @@ SIDE_WORDS = set(
     "dialog disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo promotion related search "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that name the box around side matter, as in "share-buttons".
+BOX_WORDS = set("area bar block box button buttons container inner item items link links list panel posts section wrap wrapper".split())
 # An element of these closes an open one of its kind.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _UNFINISHED = re.compile(r"<(?:[a-zA-Z/?][^<>]*|!(?:-(?!.*-->).*|[^<>-]*))?$", re.S)
 
 
-def _is_side(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+def _is_side(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    """Whether an element says itself that it is side matter.
+
+    Inside articles a whole name has to say so, not one word of it:
+    "notice-period" is text.  Ids there are mostly link targets named after
+    headings, so only those of plain boxes count.
+    """
     if tag in SIDE_TAGS:
         return True
     if tag in MAIN or tag in ("html", "body"):
@@ -54,8 +62,14 @@ def _is_side(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
     named = dict(attrs)
     if "hidden" in named or named.get("aria-hidden") == "true":
         return True
-    words = " ".join(named.get(k) or "" for k in ("class", "id", "role")).lower()
-    return bool(words) and not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+    names = " ".join(named.get(k) or "" for k in ("class", "role")).lower().split()
+    if not in_article or (tag == "div" and "section" not in names):
+        names += (named.get("id") or "").lower().split()
+    for name in names:
+        words = set(re.split(r"[^a-z]+", name)) - {""}
+        if not SIDE_WORDS.isdisjoint(words) and (not in_article or words <= SIDE_WORDS | BOX_WORDS):
+            return True
+    return False
 
 
 class PageText(HTMLParser):
@@ -96,7 +110,7 @@ class PageText(HTMLParser):
             self._content.append(f"<{tag}>")
         if tag not in VOID:
             head_only = tag == "header" and not main  # the header of a page, not that of an article
-            self._open.append((tag, side or head_only or _is_side(tag, attrs), main or tag in MAIN, len(self._texts), len(self._content)))
+            self._open.append((tag, side or head_only or _is_side(tag, attrs, main), main or tag in MAIN, len(self._texts), len(self._content)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
