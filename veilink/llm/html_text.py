@@ -3,7 +3,9 @@
 A template repeats: its menus, banners and footers stand on many pages of a
 host with the same content.  Every block element outside the article is
 hashed with all it holds, Spark counts on how many pages of the host each
-hash occurs, and elements that recur are deleted from the page.  Elements
+hash occurs, and elements that recur are deleted from the page.  Pages
+without an article that have the same main text count as one, or a text found
+under many addresses would itself be taken for template.  Elements
 that say themselves that they are side matter (by tag, class, id or role) go
 even where their content differs from page to page.  Articles are never
 searched for templates: a passage that several articles share is text.
@@ -17,12 +19,13 @@ from collections.abc import Collection
 from html.parser import HTMLParser
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from veilink.llm.url_filter import url_parts
-from veilink.sources.storage import shared_root
+from veilink.sources.storage import shared_root, stored
 
 MIN_PAGES = 10
 
@@ -72,8 +75,12 @@ def _is_side(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) ->
     return False
 
 
+def _number(content: str) -> int:
+    return int.from_bytes(hashlib.blake2b(content.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 class PageText(HTMLParser):
-    """Reads one page; ``hashes`` are those of its block elements outside articles.
+    """Reads one page; ``hashes`` are those of its block elements outside articles, ``has_article`` says if it has any.
 
     Elements whose hash is in ``template`` are deleted.  Broken markup is read
     as browsers do: an end tag closes all that is open inside its element.
@@ -84,6 +91,7 @@ class PageText(HTMLParser):
         self.template = template
         self.hashing = hashing or bool(template)
         self.hashes: set[int] = set()
+        self.has_article = False
         self._open: list[tuple[str, bool, bool, int, int]] = []  # tag, side matter, in an article, first text, first content
         self._texts: list[str | None] = []  # None: a block ends
         self._content: list[str] = []
@@ -102,6 +110,7 @@ class PageText(HTMLParser):
                 elif other not in INLINE:
                     break
         side, main = self._open[-1][1:3] if self._open else (False, False)
+        self.has_article |= tag in MAIN
         if tag not in INLINE:
             self._texts.append(None)
         elif tag == "br" and not side:
@@ -135,8 +144,7 @@ class PageText(HTMLParser):
         if tag in INLINE:
             return
         if self.hashing and not main and tag not in ("html", "body", "head"):
-            held = "\0".join(self._content[content - 1 :])
-            number = int.from_bytes(hashlib.blake2b(held.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+            number = _number("\0".join(self._content[content - 1 :]))
             self.hashes.add(number)
             if number in self.template:
                 del self._texts[first:]
@@ -154,10 +162,16 @@ class PageText(HTMLParser):
         return "\n".join(b for b in blocks if b)
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def element_hashes(html: pd.Series) -> pd.Series:
-    """Hashes of a page's block elements outside articles, each once."""
-    return html.map(lambda h: list(PageText(h or "").hashes))
+def _parts(html: str | None) -> list[tuple[int, int | None]]:
+    page = PageText(html or "")
+    blocks = {} if page.has_article else {_number(b): len(b) for b in page.text().split("\n") if b}
+    return [*((h, None) for h in page.hashes), *blocks.items()]
+
+
+@F.arrow_udf(ArrayType(StructType().add("element", LongType()).add("chars", IntegerType())))
+def page_parts(html: pa.Array) -> pa.Array:
+    """Hashes of a page's block elements outside articles, each once; without an article also those of its text's blocks, with their length."""
+    return pa.array([_parts(h.as_py()) for h in html], pa.list_(pa.struct([("element", pa.int64()), ("chars", pa.int32())])))
 
 
 @F.pandas_udf(StringType())
@@ -170,25 +184,38 @@ def _page_key(url: Column, html: Column) -> Column:
     return F.md5(F.concat_ws("\n", F.coalesce(url, F.lit("")), F.coalesce(html, F.lit(""))))
 
 
+def _main_blocks(blocks: DataFrame, folder: str) -> DataFrame:
+    """``main``, the block that stands for a page's main text: a long one that few other pages of the host have."""
+    pages = stored(blocks.groupBy("host", "_page").count().groupBy("host").agg(F.count(F.lit(1)).alias("of")), "hosts", folder)
+    spread = stored(blocks.groupBy("host", "element").agg(F.count(F.lit(1)).alias("on")), "blocks", folder)
+    weighed = blocks.join(spread, ["host", "element"]).join(pages, "host")
+    weight = F.struct(F.col("chars") * F.log1p(F.col("of") / F.col("on")), "element")
+    return stored(weighed.groupBy("_page").agg(F.max_by("element", weight).alias("main")), "mains", folder)
+
+
 def extract_text(
     pages: DataFrame, min_pages: int = MIN_PAGES, url: str = "url", html: str = "html", folder: str | None = None
 ) -> DataFrame:
     """``pages`` without its html, plus ``text``: each page's main text (empty if none).
 
     A block element outside articles is template when it occurs with the same
-    content on ``min_pages`` pages of the host or more.  Rows that repeat count
-    once and each get the text; null html is empty; pages without a host are
+    content on ``min_pages`` pages of the host or more, where pages without an
+    article count once for each main text.  Rows that repeat count once and each
+    get the text; null html is empty; pages without a host are
     counted together.  The recurring elements of each page are kept in
     ``folder``, by default in the session's shared storage.
     """
     spark = pages.sparkSession
     keyed = pages.withColumn("_page", _page_key(F.col(url), F.col(html)))
     host, _ = url_parts(F.col(url))
-    elements = keyed.select("_page", F.xxhash64(host).alias("host"), F.explode(element_hashes(html)).alias("element")).distinct()
+    elements = keyed.select("_page", F.xxhash64(host).alias("host"), F.inline(page_parts(html))).distinct()
     kept = f"{folder or shared_root(spark, 'templates')}"
     elements.write.parquet(f"{kept}/elements")
-    elements = spark.read.parquet(f"{kept}/elements")
-    recurring = elements.groupBy("host", "element").count().where(F.col("count") >= min_pages).drop("count")
+    parts = spark.read.parquet(f"{kept}/elements")
+    elements = parts.where("chars IS NULL").drop("chars")
+    beside = elements.join(_main_blocks(parts.where("chars IS NOT NULL"), kept), "_page", "left")
+    count = F.count_if(F.col("main").isNull()) + F.count_distinct("main")
+    recurring = beside.groupBy("host", "element").agg(count.alias("count")).where(F.col("count") >= min_pages).drop("count")
     recurring.write.parquet(f"{kept}/recurring")
     found = elements.join(spark.read.parquet(f"{kept}/recurring"), ["host", "element"]).groupBy("_page")
     found.agg(F.collect_set("element").alias("_template")).write.parquet(f"{kept}/pages")
