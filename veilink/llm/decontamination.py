@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from hashlib import blake2b
 from functools import reduce
 from itertools import repeat
@@ -27,9 +28,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilink.sources.storage import stored
+
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 RADIUS, BLOCKS = 18, 8
-#: Items of one index; a larger benchmark is searched block by block, so that tasks hold a bounded one.
+#: Items of one index; a larger benchmark is searched block by block, so that the driver and tasks hold a bounded one.
 ITEMS_AT_ONCE = 10_000
 #: Windows of a text hashed together.
 SECTION = 50_000
@@ -182,43 +185,49 @@ class BenchmarkIndex:
             }
 
 
-def _blocks(benchmark: DataFrame, size: int) -> list[BenchmarkIndex]:
-    rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    count = -(-rows.count() // size)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    return [BenchmarkIndex([tuple(r) for r in rows.where(block == b).collect()]) for b in range(count)]
-
+def _leaked(text: Column, index: BenchmarkIndex) -> Column:
+    """The items of ``index`` that a text leaks, as an array of structs."""
 
-def leaked_items(text: Column, benchmark: DataFrame, items_at_once: int = ITEMS_AT_ONCE) -> Column:
-    """The items of ``benchmark`` (``item_id``, ``text``) that a text leaks, as an array of structs."""
+    @F.arrow_udf(LEAKS)
+    def find(texts: pa.Array) -> pa.Array:
+        return pa.array([index.leaks(t.as_py()) for t in texts], pa.list_(_LEAK))
 
-    def search(index: BenchmarkIndex) -> Column:
-        @F.arrow_udf(LEAKS)
-        def find(texts: pa.Array) -> pa.Array:
-            return pa.array([index.leaks(t.as_py()) for t in texts], pa.list_(_LEAK))
+    return find(text)
 
-        return find(text)
 
-    return reduce(F.concat, map(search, _blocks(benchmark, items_at_once)), F.array().cast(LEAKS))
+def _indexes(benchmark: DataFrame, count: int) -> Iterator[BenchmarkIndex]:
+    """The benchmark in ``count`` blocks, each read when it is asked for."""
+    rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    for b in range(count):
+        yield BenchmarkIndex([tuple(r) for r in rows.where(block == b).collect()])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without its text, one row per document and leaked item.
+def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", items_at_once: int = ITEMS_AT_ONCE) -> DataFrame:
+    """``docs`` without its text, one row per document and leaked item of ``benchmark`` (``item_id``, ``text``).
 
     Adds ``item_id``, ``similarity``, ``distance`` (of the SimHashes),
     ``start_word`` and ``n_words`` (the most similar window; words are runs
     of letters and digits, counted from 0).  Null, empty and clean texts give
     no row; repeated rows each give theirs.  Items of fewer than five words say too
-    little to be leaked and match nothing.
+    little to be leaked and match nothing.  Of a benchmark of more than
+    ``items_at_once`` items, each block's leaks are stored before the next is read.
     """
     new = ["item_id", "similarity", "distance", "start_word", "n_words"]
     rest = [c for c in docs.columns if c not in (text, *new)]
-    return docs.select(*rest, F.inline(leaked_items(F.col(text), benchmark)))
+    count = max(1, -(-benchmark.count() // items_at_once))
+    found = (docs.select(*rest, F.inline(_leaked(F.col(text), index))) for index in _indexes(benchmark, count))
+    return next(found) if count == 1 else reduce(DataFrame.unionAll, (stored(part, "leaks") for part in found))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, items_at_once: int = ITEMS_AT_ONCE) -> DataFrame:
     """``docs`` without those that leak an item."""
-    return docs.where(F.size(leaked_items(F.col("text"), benchmark)) == 0)
+    if benchmark.count() <= items_at_once:
+        return docs.where(F.size(_leaked(F.col("text"), next(_indexes(benchmark, 1)))) == 0)
+    # Equal texts leak the same items, so a digest of the text says which rows go.
+    digest = F.sha2("text", 256)
+    leaking = find_leaks(docs.select(digest.alias("_digest"), "text"), benchmark, items_at_once=items_at_once)
+    return docs.join(leaking.select("_digest").distinct(), digest == F.col("_digest"), "left_anti")
 
 
 def run_decontamination(spark: SparkSession, folder: str) -> DataFrame:
