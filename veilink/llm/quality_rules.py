@@ -3,8 +3,8 @@
 Every text is described by a few statistics.  For each language and source,
 the centre and covariance of the bulk of the texts are estimated robustly by
 minimum covariance determinant: starting from medians, the estimate is
-repeatedly made from the three quarters of texts nearest to it, which lowers
-its determinant.  A text far from the centre by Mahalanobis distance
+repeatedly made from the three quarters of texts nearest to it, until its
+determinant stops falling.  A text far from the centre by Mahalanobis distance
 is rejected.  All steps are aggregations over one row of numbers per text.
 """
 
@@ -23,8 +23,8 @@ SYMBOLS, MARKS = "#*$%&|<>", "!?.,;:\"'()[]{}=_~^\\/+"
 MIN_WORDS, MAX_REPEATED, WINDOW = 10, 0.20, 5
 #: Share of texts that an estimate is made from.
 BULK = 0.75
-#: Concentration steps of an estimate, and groups up to which a table of one row each is sent to every task.
-STEPS = 6
+#: Fall of the determinant's logarithm up to which an estimate is settled, and groups up to which a table of one row each is sent to every task.
+SETTLED = 1e-3
 MOST_SENT_GROUPS = 20_000
 #: Spread of each statistic assumed before any text is seen, the number of texts this counts for in a group,
 #: and the share of its variance that is added to every estimate.
@@ -124,7 +124,7 @@ def _distance() -> Column:
 
 
 def _estimate(moments: DataFrame) -> DataFrame:
-    """Adds the whitening matrix ``w_i_j`` (inverse Cholesky factor) to means and covariances.
+    """Adds the whitening matrix ``w_i_j`` (inverse Cholesky factor) and ``log_det`` to means and covariances.
 
     Covariances are first drawn towards the prior spreads, so that constant
     statistics and small groups give no infinite distances.
@@ -151,7 +151,8 @@ def _estimate(moments: DataFrame) -> DataFrame:
             row[f"w_{i}_{j}"] = -reduce(add, (F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}") for k in range(j, i))) / F.col(f"l_{i}_{i}")
         out = out.withColumns(row)
     kept = [_GROUP, *(f"mean_{n}" for n in NAMES), *(f"w_{i}_{j}" for i in range(size) for j in range(i + 1))]
-    return out.select(*kept)
+    log_det = reduce(add, (2 * F.log(F.col(f"l_{i}_{i}")) for i in range(size)))
+    return out.select(*kept, log_det.alias("log_det"))
 
 
 def _moments(rows: DataFrame) -> DataFrame:
@@ -163,22 +164,22 @@ def _moments(rows: DataFrame) -> DataFrame:
     )
 
 
-def _beside(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """``rows`` with the columns of their group in ``groups``, a stored table.
+def _beside(rows: DataFrame, groups: DataFrame, how: str = "left") -> DataFrame:
+    """``rows`` with the columns of their group in ``groups``, a stored table; an inner join leaves out rows of other groups.
 
     Few groups are sent to every task; with many, both sides are shuffled and
     adaptive execution splits the large ones.
     """
     few = groups.count() <= MOST_SENT_GROUPS
-    return rows.join(F.broadcast(groups) if few else groups, _GROUP, "left")
+    return rows.join(F.broadcast(groups) if few else groups, _GROUP, how)
 
 
 def robust_estimates(features: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant estimate of each group of ``features`` (a stored table).
 
     Each step keeps, per group, the ``BULK`` of texts nearest to the last
-    estimate and estimates anew, which lowers the determinant.  The first
-    steps lower it most; there are ``STEPS`` of them for any corpus.
+    estimate and estimates anew, which lowers the determinant.  A group whose
+    determinant no longer falls is settled and takes no part in later steps.
     """
 
     def fixed(table: DataFrame) -> DataFrame:
@@ -186,11 +187,18 @@ def robust_estimates(features: DataFrame) -> DataFrame:
 
     medians = features.groupBy(_GROUP).agg(*(F.percentile_approx(_x(n), 0.5, 1000).alias(f"mean_{n}") for n in NAMES))
     spreads = {f"cov_{i}_{j}": F.lit(PRIOR_SPREAD[NAMES[i]] ** 2 if i == j else 0.0) for i in range(len(NAMES)) for j in range(i + 1)}
-    estimate = fixed(_estimate(medians.withColumns({"n": F.lit(0)} | spreads)))
-    for _ in range(STEPS):
-        placed = _beside(features, estimate).select(_GROUP, *map(_x, NAMES), _distance().alias("distance"))
+    # Medians are no estimate from a bulk, so there is no determinant yet to compare with.
+    moving = fixed(_estimate(medians.withColumns({"n": F.lit(0)} | spreads)).withColumn("log_det", F.lit(float("inf"))))
+    settled = []
+    while not moving.isEmpty():
+        placed = _beside(features, moving, "inner").select(_GROUP, *map(_x, NAMES), _distance().alias("distance"))
         cut = fixed(placed.groupBy(_GROUP).agg(F.percentile_approx("distance", BULK, 1000).alias("cut")))
-        estimate = fixed(_estimate(_moments(_beside(placed, cut).where("distance <= cut"))))
+        new = _estimate(_moments(_beside(placed, cut).where("distance <= cut")))
+        new = fixed(new.join(moving.select(_GROUP, F.col("log_det").alias("before")), _GROUP))
+        falls = F.col("before") - F.col("log_det") > SETTLED
+        settled.append(new.where(~falls).drop("before", "log_det"))
+        moving = new.where(falls).drop("before")
+    estimate = fixed(reduce(DataFrame.unionAll, settled, moving.drop("log_det")))
     # Distances of the bulk alone are too short; their median sets them right.
     placed = _beside(features, estimate).select(_GROUP, _distance().alias("distance"))
     middle = placed.groupBy(_GROUP).agg(F.percentile_approx("distance", 0.5, 1000).alias("middle"))
