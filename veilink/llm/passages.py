@@ -24,6 +24,7 @@ from __future__ import annotations
 import pickle
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -153,7 +154,8 @@ def send_marks(ids: np.ndarray, marks: np.ndarray, parts: int) -> Iterator[tuple
 
     Marks of several texts here are known to repeat: the other ids go to any part as they are.
     """
-    order = np.lexsort((ids, marks))
+    # Stable, so that the places of a text stay together and count once.
+    order = np.argsort(marks, kind="stable")
     ids, marks = ids[order], marks[order]
     new = np.r_[True, (marks[1:] != marks[:-1]) | (ids[1:] != ids[:-1])][: len(marks)]
     ids, marks = ids[new], marks[new]
@@ -161,16 +163,18 @@ def send_marks(ids: np.ndarray, marks: np.ndarray, parts: int) -> Iterator[tuple
     count = np.diff(np.r_[first, len(marks)])
     others = np.ones(len(marks), bool)
     others[first] = False
-    other_part = np.arange(len(marks)) % parts
-    part = (marks[first] % np.uint64(parts)).astype(np.int64)
-    for p in range(parts):
-        mine, known = first[part == p], others & (other_part == p)
-        if len(mine) or known.any():
-            # In the order of ids, which then take next to no room.
-            mine = mine[np.argsort(ids[mine], kind="stable")]
-            sent = _short(marks[mine]).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-            texts = count[np.searchsorted(first, mine)]
-            yield p, _packed(sent, np.diff(ids[mine], prepend=0), texts, ids[known], _short(marks[known]))
+    known_ids, known = ids[others], _short(marks[others])
+    ids, marks = ids[first], marks[first]
+    # By part, and inside a part by id: ids then take next to no room.
+    order = np.argsort(ids, kind="stable")
+    part = (marks % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.int64)
+    order = order[np.argsort(part[order], kind="stable")]
+    ids, marks, count = ids[order], _short(marks[order]), count[order]
+    edges = np.searchsorted(part[order], np.arange(parts + 1))
+    for p, (start, end) in enumerate(zip(edges, edges[1:])):
+        if end > start or len(known_ids) > p:
+            sent = marks[start:end].view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+            yield p, _packed(sent, np.diff(ids[start:end], prepend=0), count[start:end], known_ids[p::parts], known[p::parts])
 
 
 def repeated_marks(received: Iterable[bytes], parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -276,9 +280,14 @@ _BLOCK, _SINGLE = b"\0", b"\1"
 
 
 def _spans(flags: list[bool], length: int) -> list[tuple[int, int]]:
-    """The bytes covered by flagged passages, as (start, end)."""
-    edges = np.flatnonzero(np.diff(np.r_[False, flags, False]))
-    return [(int(a), int(b) + length - 1) for a, b in zip(edges[::2], edges[1::2])]
+    """The bytes covered by each run of flagged passages, as (start, end)."""
+    at, spans = 0, []
+    for flag, run in groupby(flags):
+        size = sum(1 for _ in run)
+        if flag:
+            spans.append((at, at + size + length - 1))
+        at += size
+    return spans
 
 
 def repeats_of(blocks: dict[bytes, list[tuple]], length: int) -> Iterator[tuple]:
@@ -293,8 +302,7 @@ def repeats_of(blocks: dict[bytes, list[tuple]], length: int) -> Iterator[tuple]
                     holder[passage] = low
     for block, places in blocks.items():
         low = lowest[block]
-        flags = [holder[block[i : i + length]] < low for i in range(len(block) - length + 1)] if holder else []
-        spans = _spans(flags, length) if any(flags) else []
+        spans = _spans([holder[block[i : i + length]] < low for i in range(len(block) - length + 1)], length) if holder else []
         for id_, copy, start in places:
             for a, b in [(0, len(block))] if id_ > low else spans:
                 yield id_, copy, start + a, start + b
@@ -363,6 +371,16 @@ def cut_text(text: bytes, edges: np.ndarray | None) -> tuple[int, list[int], byt
 # ------------------------------------------------------------------ Spark
 
 
+def _part_labels(spark: SparkSession, parts: int) -> list[int]:
+    """A number for each part, chosen so that Spark's hashing puts each into a partition of its own."""
+    numbers = spark.range(40 * parts + 200).groupBy(F.pmod(F.hash("id"), F.lit(parts)).alias("at"))
+    return [r["id"] for r in numbers.agg(F.min("id").alias("id")).collect()]
+
+
+def _sent(rows: Iterable[tuple[int, bytes]], labels: list[int]) -> pd.DataFrame:
+    return pd.DataFrame([(labels[part], packed) for part, packed in rows], columns=["part", "packed"])
+
+
 def _by_part(rows: DataFrame, parts: int, use: Callable[[list[bytes]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
     """``use`` on all packed rows (part, packed) of each part."""
 
@@ -399,7 +417,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
     """
     if length < MARK:
         raise ValueError(f"passages have at least {MARK} bytes")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    labels = _part_labels(docs.sparkSession, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = len(labels)
 
     def marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, found, size = [], [], 0
@@ -411,10 +430,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
                 found.append(blocks.mark)
                 size += len(blocks.mark)
                 if size >= MARKS_AT_ONCE:
-                    yield pd.DataFrame(send_marks(np.concatenate(ids), np.concatenate(found), parts), columns=["part", "packed"])
+                    yield _sent(send_marks(np.concatenate(ids), np.concatenate(found), parts), labels)
                     ids, found, size = [], [], 0
         if size:
-            yield pd.DataFrame(send_marks(np.concatenate(ids), np.concatenate(found), parts), columns=["part", "packed"])
+            yield _sent(send_marks(np.concatenate(ids), np.concatenate(found), parts), labels)
 
     def several(received: list[bytes]) -> Iterator[pd.DataFrame]:
         ids, found, frequent = repeated_marks(received, parts)
@@ -423,7 +442,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
 
     rows = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull())
     plain = rows.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    sent = plain.mapInPandas(marks, "part int, packed binary")
+    sent = plain.mapInPandas(marks, "part long, packed binary")
     repeated = stored(_by_part(sent, parts, several, "id long, mark long, frequent boolean"), "repeated_marks")
     # A short list whatever the corpus, see FREQUENT_SHARE.
     often = np.array([r["mark"] for r in repeated.where("frequent").select("mark").collect()], np.uint64)
@@ -436,7 +455,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
             for pieces, numbers, places in sections(map(zlib.decompress, batch["packed"]), length):
                 blocks, data = (found := Blocks(pieces, length)), found.data
                 short = _short(blocks.mark)
-                chosen = np.isin(short, marks)
+                chosen = marks[np.searchsorted(marks, short).clip(max=len(marks) - 1)] == short
                 single = np.isin(short, often)
                 ids, copies = batch["id"].to_numpy()[numbers], batch["copy"].to_numpy()[numbers]
                 moved = places - blocks.starts[:-1]
@@ -449,9 +468,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
                     else:
                         run.add(_BLOCK + data[at : first + count + length - 1], data[first:at], (id_, copy, start))
                 if run.size >= SUFFIXES_AT_ONCE:
-                    yield pd.DataFrame(run.send(), columns=["part", "packed"])
+                    yield _sent(run.send(), labels)
         if run.size:
-            yield pd.DataFrame(run.send(), columns=["part", "packed"])
+            yield _sent(run.send(), labels)
 
     def spans(received: list[bytes]) -> Iterator[pd.DataFrame]:
         found = []
@@ -463,7 +482,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
         if found:
             yield pd.DataFrame(found, columns=["id", "copy", "start", "end"])
 
-    runs = _packed_texts(rows, doc_id, text).join(wanted, "id").mapInPandas(suffixes, "part int, packed binary")
+    runs = _packed_texts(rows, doc_id, text).join(wanted, "id").mapInPandas(suffixes, "part long, packed binary")
     return _by_part(runs, parts, spans, "id long, copy long, start long, end long")
 
 
