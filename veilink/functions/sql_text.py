@@ -13,12 +13,12 @@ SOUNDEX_DIGITS = "01230127022455012623017202"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def _upper(e: str) -> str:
+def upper_sql(e: str) -> str:
     return f"upper(replace({e}, 'ß', 'SS'))"
 
 
 def _digits(e: str) -> str:
-    return f"translate(regexp_replace({_upper(e)}, '[^A-Z]', 'A', 'g'), '{ALPHABET}', '{SOUNDEX_DIGITS}')"
+    return f"translate(regexp_replace({upper_sql(e)}, '[^A-Z]', 'A', 'g'), '{ALPHABET}', '{SOUNDEX_DIGITS}')"
 
 
 def phonetic_sql(e: str) -> str:
@@ -28,7 +28,7 @@ def phonetic_sql(e: str) -> str:
         r"'(1)1+|(2)2+|(3)3+|(4)4+|(5)5+|(6)6+', '\1\2\3\4\5\6', 'g')"
     )
     return (
-        f"(CASE WHEN {e} = '' THEN '' ELSE left({_upper(e)}, 1) || "
+        f"(CASE WHEN {e} = '' THEN '' ELSE left({upper_sql(e)}, 1) || "
         f"left(replace(substr({collapsed}, 2), '0', '') || '000', 3) END)"
     )
 

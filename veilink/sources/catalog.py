@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import csv
+from collections.abc import Iterator
+from typing import IO
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Bytes read at a time while looking for the end of a first line.
+CHUNK_BYTES = 16_384
 BOM = "﻿"
 
 
@@ -83,25 +88,57 @@ def csv_catalog(listing: DataFrame) -> DataFrame:
     )
 
 
-def list_csv_headers(spark: SparkSession, directory: str, owner: str) -> DataFrame:
-    """A listing of the CSV files in one directory, read from storage.
+def first_line(stream: IO[bytes]) -> bytes:
+    """The first line of a file, without its line end; no more than ``CHUNK_BYTES`` behind it are read."""
+    line = b""
+    while chunk := stream.read(CHUNK_BYTES):
+        head, end, _ = chunk.partition(b"\n")
+        line += head
+        if end:
+            break
+    return line.removesuffix(b"\r")
 
-    Only the first block of each file is read; its first line is the header.
+
+def _folders(root: str) -> list[tuple[str, str]]:
+    """(owner, directory) of every folder ``<root>/<owner>/<directory>``."""
+    store, base = fs.FileSystem.from_uri(root)
+
+    def inside(path: str) -> list[fs.FileInfo]:
+        return [f for f in store.get_file_info(fs.FileSelector(path)) if f.type == fs.FileType.Directory]
+
+    return [(owner.base_name, d.base_name) for owner in inside(base) for d in inside(owner.path)]
+
+
+def stored_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """(owner, directory, name, columns) of the CSV files that lie in ``<root>/<owner>/<directory>``.
+
+    Files count as CSV when the name ends in '.csv' in any case, and any other
+    character of a name is just that.  Tasks list the folders and read the
+    start of each file, up to the end of its first line; the listing is dealt
+    out anew before, so that a folder of very many files is read by many.
+    All machines must reach ``root``, a path or an address that Arrow can open.
     """
-    lines = (
-        spark.read.option("pathGlobFilter", "*.[cC][sS][vV]").text(directory)
-        .select("value", "_metadata.file_name", "_metadata.file_block_start", "_metadata.file_modification_time")
-        .where(F.col("file_block_start") == 0)
-        .withColumn("n", F.monotonically_increasing_id())
-    )
-    first = lines.groupBy("file_name").agg(
-        F.min_by("value", "n").alias("header_line"), F.max("file_modification_time").alias("uploaded_at")
-    )
-    return first.select(
-        F.lit(owner).alias("owner"),
-        F.lit(directory.rstrip("/").rsplit("/", 1)[-1]).alias("directory"),
-        "file_name",
-        "header_line",
-        "uploaded_at",
-        F.lit(0).cast("bigint").alias("file_id"),
-    )
+    names = _header_parser()
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, base = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            for owner, directory in zip(batch["owner"], batch["directory"]):
+                files = store.get_file_info(fs.FileSelector(f"{base}/{owner}/{directory}"))
+                found = [f.base_name for f in files if f.type == fs.FileType.File and f.base_name.lower().endswith(".csv")]
+                if found:
+                    yield pd.DataFrame({"owner": owner, "directory": directory, "name": found})
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, base = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            columns = []
+            for path in base + "/" + batch["owner"] + "/" + batch["directory"] + "/" + batch["name"]:
+                with store.open_input_file(path) as stream:
+                    columns.append(names(first_line(stream).decode("utf-8", "replace")))
+            yield batch.assign(columns=columns)
+
+    key = "owner string, directory string, name string"
+    folders = spark.createDataFrame(_folders(root), "owner string, directory string")
+    files = folders.repartition("owner", "directory").mapInPandas(listed, key)
+    return files.repartition(F.xxhash64("owner", "directory", "name")).mapInPandas(read, f"{key}, columns array<string>")
