@@ -33,7 +33,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set(
     "a abbr b bdi bdo br cite code data dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split()
 )
-MAIN = {"article", "main"}
+# Elements that hold the main text; where a page has several kinds, only the last of these counts.
+MAIN = {"main": 1, "article": 2}
 # Elements whose content is never part of the text.
 SIDE_TAGS = set(
     "aside button canvas datalist dialog footer form head iframe math menu nav noscript object script select style svg template textarea title".split()
@@ -44,6 +45,9 @@ SIDE_WORDS = set(
     "dialog disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo promotion related search "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Boxes, and the words of a name that make one side matter inside an article too.
+BOXES = {"div", "section", "ul", "ol"}
+SIDE_BOX_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "comment", "comments", "disqus", "newsletter", "sponsored"}
 # Words that name the box around side matter, as in "share-buttons".
 BOX_WORDS = set("area bar block box button buttons container inner item items link links list panel posts section wrap wrapper".split())
 # An element of these closes an open one of its kind.
@@ -56,7 +60,8 @@ def _is_side(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) ->
 
     Inside articles a whole name has to say so, not one word of it:
     "notice-period" is text.  Ids there are mostly link targets named after
-    headings, so only those of plain boxes count.
+    headings, so only those of plain boxes count.  Boxes of adverts, forms
+    and reader comments are told by one word: "user-comments" is no text.
     """
     if tag in SIDE_TAGS:
         return True
@@ -65,6 +70,10 @@ def _is_side(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) ->
     named = dict(attrs)
     if "hidden" in named or named.get("aria-hidden") == "true":
         return True
+    if in_article and tag in BOXES:
+        words = re.split(r"[^a-z]+", " ".join(named.get(k) or "" for k in ("class", "role", "id")).lower())
+        if not SIDE_BOX_WORDS.isdisjoint(words):
+            return True
     names = " ".join(named.get(k) or "" for k in ("class", "role")).lower().split()
     if not in_article or (tag == "div" and "section" not in names):
         names += (named.get("id") or "").lower().split()
@@ -81,6 +90,7 @@ def _number(content: str) -> int:
 
 class PageText(HTMLParser):
     """Reads one page; ``hashes`` are those of its block elements outside articles, ``has_article`` says if it has any.
+    Text outside an article counts only on pages without one.
 
     Elements whose hash is in ``template`` are deleted.  Broken markup is read
     as browsers do: an end tag closes all that is open inside its element.
@@ -91,15 +101,19 @@ class PageText(HTMLParser):
         self.template = template
         self.hashing = hashing or bool(template)
         self.hashes: set[int] = set()
-        self.has_article = False
-        self._open: list[tuple[str, bool, bool, int, int]] = []  # tag, side matter, in an article, first text, first content
-        self._texts: list[str | None] = []  # None: a block ends
+        self._main = 0  # the highest kind of main element so far, see MAIN
+        self._open: list[tuple[str, bool, int, int, int]] = []  # tag, side matter, kind of main element around, first text, first content
+        self._texts: list[tuple[str, int] | None] = []  # text and the kind around it; None: a block ends
         self._content: list[str] = []
         self.feed(_UNFINISHED.sub("", html))
         self.close()
         while self._open:
             self._end()
 
+    @property
+    def has_article(self) -> bool:
+        return self._main > 0
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in SELF_CLOSING:
             for i in range(len(self._open) - 1, -1, -1):
@@ -109,17 +123,17 @@ class PageText(HTMLParser):
                         self._end()
                 elif other not in INLINE:
                     break
-        side, main = self._open[-1][1:3] if self._open else (False, False)
-        self.has_article |= tag in MAIN
+        side, main = self._open[-1][1:3] if self._open else (False, 0)
+        self._main = max(self._main, MAIN.get(tag, 0))
         if tag not in INLINE:
             self._texts.append(None)
         elif tag == "br" and not side:
-            self._texts.append(" ")
+            self._texts.append((" ", main))
         if self.hashing and not main:
             self._content.append(f"<{tag}>")
         if tag not in VOID:
             head_only = tag == "header" and not main  # the header of a page, not that of an article
-            self._open.append((tag, side or head_only or _is_side(tag, attrs, main), main or tag in MAIN, len(self._texts), len(self._content)))
+            self._open.append((tag, side or head_only or _is_side(tag, attrs, main > 0), max(main, MAIN.get(tag, 0)), len(self._texts), len(self._content)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -133,9 +147,9 @@ class PageText(HTMLParser):
             self._texts.append(None)
 
     def handle_data(self, data: str) -> None:
-        side, main = self._open[-1][1:3] if self._open else (False, False)
+        side, main = self._open[-1][1:3] if self._open else (False, 0)
         if not side:
-            self._texts.append(data)
+            self._texts.append((data, main))
         if self.hashing and not main:
             self._content.append(data)
 
@@ -155,7 +169,7 @@ class PageText(HTMLParser):
         blocks, block = [], []
         for part in [*self._texts, None]:
             if part is not None:
-                block.append(part)
+                block += [part[0]] if part[1] >= self._main else []
             elif block:
                 blocks.append(" ".join("".join(block).split()))
                 block = []

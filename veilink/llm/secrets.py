@@ -1,7 +1,7 @@
 """Credentials in texts, told from examples by how many owners publish them.
 
 Some credentials give themselves away by their form and are always reported.
-Others are only long random-looking strings.  Those are judged by the whole
+Others are only long random strings.  Those are judged by the whole
 corpus: a string that many owners publish in many places is a copied example,
 any other looks live and is reported as well.  Copies of one text say nothing
 about how widely a string is used and count once.  Only digests of candidates
@@ -24,22 +24,36 @@ KNOWN_FORMS = (
 )
 # Strings that are credentials unless they are widely copied: 24 characters or more with upper-case, lower-case and digits.
 CANDIDATE = ("random", r"(?<![A-Za-z0-9+/_-])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{24,}", 0, 24)
+# Such strings are random when most of them is left without these words and numbers.
+WORDS = "[A-Z]?[a-z]{3,}|[A-Z]{4,}|[0-9]{5,}"
+LEAST_RANDOM_CHARS, LEAST_RANDOM_SHARE = 16, 60
+# What follows a key name as part of a sentence or as a setting's name is no credential.
+PLAIN_WORDS = "^[A-Za-z]?[a-z]+([._-]+([A-Za-z]?[a-z]+)?)*$"
 KINDS = [k for k, *_ in (*KNOWN_FORMS, CANDIDATE)]
 # Owners, and repositories, from which on a candidate is an example.
 COPIED_BY = 10
 REDACTED = "[redacted]"
 
-_SPAN = "start:int,rank:int,end:int,digest:string"
+_SPAN = "start:int,rank:int,end:int,secret:int,digest:string"
+
+
+def _is_random(value: Column) -> Column:
+    """Whether a string is more than words, numbers and marks: paths, addresses and names in code are not."""
+    joined = F.regexp_replace(value, "[+/_-]", "")
+    left = F.length(F.regexp_replace(joined, WORDS, ""))
+    return (left >= LEAST_RANDOM_CHARS) & (100 * left >= LEAST_RANDOM_SHARE * F.length(joined))
 
 
 def _spans(text: Column, form: tuple[str, str, int, int]) -> Column:
     kind, pattern, group, least = form
+    fits = (lambda v: F.length(v) >= least) if form != CANDIDATE else _is_random
     return F.transform(
-        F.filter(located(text, pattern, group), lambda m: F.length(m["value"]) >= least),
+        F.filter(located(text, pattern, group), lambda m: fits(m["value"])),
         lambda m: F.struct(
             m["start"].alias("start"),
             F.lit(KINDS.index(kind)).alias("rank"),
             m["end"].alias("end"),
+            F.when(~F.rlike(m["value"], F.lit(PLAIN_WORDS)), m["end"] - F.length(m["value"])).alias("secret"),
             F.sha2(m["value"], 256).alias("digest"),
         ),
     )
@@ -59,9 +73,10 @@ def find_secrets(
     copied_by: int = COPIED_BY,
     keep_text: bool = False,
 ) -> DataFrame:
-    """``docs`` with ``secrets``: ``array<struct<start, rank, end, digest, n_owners, n_repositories>>`` by start, then kind.
+    """``docs`` with ``secrets``: ``array<struct<start, rank, end, secret, digest, n_owners, n_repositories>>`` by start, then kind.
 
-    ``rank`` is the kind's place in ``KINDS``.  Spans of known forms are all
+    ``rank`` is the kind's place in ``KINDS``.  ``secret`` is where the credential itself
+    starts, behind its key name; it is null where plain words follow the name.  Spans of known forms are all
     there; other candidates only where fewer than ``copied_by`` owners or fewer
     than ``copied_by`` repositories have them and no known form overlaps them.
     Both are counted over distinct texts: of rows with the same text, one counts.
@@ -88,7 +103,7 @@ def find_secrets(
     places = texts.select("digest", "r").distinct().groupBy("digest").agg(one.alias("n_repositories"))
     spread = stored(owners.join(places, "digest"), name="secret_owners")
     live = (F.col("span.rank") < len(KNOWN_FORMS)) | (F.least("n_owners", "n_repositories") < copied_by)
-    span = F.struct("span.start", "span.rank", "span.end", "digest", "n_owners", "n_repositories")
+    span = F.struct("span.start", "span.rank", "span.end", "span.secret", "digest", "n_owners", "n_repositories")
     judged = each.join(spread, "digest").where(live).groupBy("_row").agg(F.sort_array(F.collect_list(span)).alias("secrets"))
     none = F.array().cast(f"array<struct<{_SPAN},n_owners:bigint,n_repositories:bigint>>")
     with_spans = has.join(judged, "_row", "left").withColumn("secrets", F.coalesce("secrets", none))
@@ -97,9 +112,11 @@ def find_secrets(
 
 
 def redact(text: Column, secrets: Column) -> Column:
-    """``text`` with each span, or run of overlapping spans, replaced by a mark."""
+    """``text`` with each credential, or run of overlapping ones, replaced by a mark.  Key names and plain words stay."""
+    found = F.filter(secrets, lambda s: s["secret"].isNotNull())
+    found = F.sort_array(F.transform(found, lambda s: F.struct(s["secret"].alias("start"), s["end"].alias("end"))))
     walked = F.aggregate(
-        secrets,
+        found,
         F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
         lambda acc, s: F.struct(
             F.greatest(acc["at"], s["end"]).alias("at"),
