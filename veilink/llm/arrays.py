@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: White space as the word rules here take it: space, tab and the line breaks.
 SPACE = r"[\x20\x09-\x0D]"
 
 
+def other_columns(df: DataFrame, *names: str) -> list[str]:
+    """The columns of ``df`` that have none of these names; like Spark, it takes letter case as no difference."""
+    taken = {n.lower() for n in names}
+    return [c for c in df.columns if c.lower() not in taken]
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, also where ``use`` reads it for every element of an array."""
     return F.get(F.transform(F.array(value), use), F.lit(0))

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilink.llm.arrays import other_columns
 from veilink.sources.storage import stored
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
@@ -214,7 +215,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", items_
     ``items_at_once`` items, each block's leaks are stored before the next is read.
     """
     new = ["item_id", "similarity", "distance", "start_word", "n_words"]
-    rest = [c for c in docs.columns if c not in (text, *new)]
+    rest = other_columns(docs, text, *new)
     count = max(1, -(-benchmark.count() // items_at_once))
     found = (docs.select(*rest, F.inline(_leaked(F.col(text), index))) for index in _indexes(benchmark, count))
     return next(found) if count == 1 else reduce(DataFrame.unionAll, (stored(part, "leaks") for part in found))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
+from veilink.llm.arrays import other_columns
 from veilink.llm.url_filter import url_parts
 from veilink.sources.storage import shared_root, stored
 
@@ -234,7 +235,7 @@ def extract_text(
     found = elements.join(spark.read.parquet(f"{kept}/recurring"), ["host", "element"]).groupBy("_page")
     found.agg(F.collect_set("element").alias("_template")).write.parquet(f"{kept}/pages")
     joined = keyed.join(spark.read.parquet(f"{kept}/pages"), "_page", "left")
-    rest = [c for c in pages.columns if c not in (html, "text")]
+    rest = other_columns(pages, html, "text")
     return joined.select(*rest, text_without(html, "_template").alias("text"))
 
 

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilink.llm.arrays import let
+from veilink.llm.arrays import let, other_columns
 from veilink.sources.storage import stored
 
 _BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -153,7 +153,7 @@ def scan_licences(docs: DataFrame, text: str = "text", least_share: float = 0.6)
     wordings = known_wordings()
     vocabulary = _literal(sorted({w for x in wordings for w in x.words}))
     words = F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), _BREAK), "")
-    rest = [c for c in docs.columns if c not in (text, "n_words", "mentions", "wordings")]
+    rest = other_columns(docs, text, "n_words", "mentions", "wordings")
     rows = docs.select(*rest, words.alias("_words")).withColumn("_terms", F.array_intersect("_words", vocabulary))
     keys = {" ".join(k) for k in ([x.key for x in wordings] + [m.split() for m in MENTIONS.values()])}
     possible = reduce(or_, (F.size(F.array_except(_literal(k.split()), "_terms")) == 0 for k in sorted(keys)))

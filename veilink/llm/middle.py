@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilink.llm.arrays import other_columns
+
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 # Percentages of texts that are cut, and of those that start with the suffix.
 CUT_SHARE = 90
@@ -53,8 +55,7 @@ def move_middles(
     its form is ``plain`` and it has no cuts.  A null text is an empty one.
     Columns of ``docs`` with the name of a new one are replaced.
     """
-    new = {"n", "form", "prefix_chars", "middle_chars", "output"}
-    rest = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in {*new, text.lower()}]
+    rest = [F.col(f"`{c}`") for c in other_columns(docs, text, "n", "form", "prefix_chars", "middle_chars", "output")]
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(*rest, whole.alias("_text"), F.array(*_draws(F.col(doc_id), seed)).alias("_draw"))
     rows = rows.withColumn("n", text_length(F.col("_text")).cast("long"))

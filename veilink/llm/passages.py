@@ -31,6 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilink.llm.arrays import other_columns
 from veilink.sources.storage import stored
 
 LENGTH = 50
@@ -499,7 +500,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", t
     """
     found = repeated_spans(docs, length, doc_id, text).groupBy("id", "copy")
     found = found.agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("edges"))
-    rest = [c for c in docs.columns if c.lower() not in {text.lower(), "n_bytes", "spans", "kept"}]
+    rest = other_columns(docs, text, "n_bytes", "spans", "kept")
     own = F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in rest)).alias("own")
 
     @F.pandas_udf("n_bytes long, edges array<long>, kept binary")

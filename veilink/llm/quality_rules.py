@@ -16,7 +16,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilink.llm.arrays import SPACE, let
+from veilink.llm.arrays import SPACE, let, other_columns
 from veilink.sources.storage import stored
 
 SYMBOLS, MARKS = "#*$%&|<>", "!?.,;:\"'()[]{}=_~^\\/+"
@@ -231,7 +231,7 @@ def judge_documents(docs: DataFrame, text: str = "text", language: str = "lang",
     """
     rows = stored(_described(docs, text, language, source).drop(text), "quality_features")
     new = ["base_failed", "distance", "kept"]
-    rest = [c for c in rows.columns if c not in (_GROUP, *map(_x, NAMES), *new)]
+    rest = other_columns(rows, _GROUP, *map(_x, NAMES), *new)
     return _judged(rows, rows).select(*rest, *new)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from veilink.llm.arrays import other_columns
 from veilink.operators.components import connected_components
 from veilink.sources.storage import stored
 
@@ -238,7 +239,7 @@ def near_duplicates(
     have fingerprint zero.  Every input row is returned; rows with a null id
     take the component of the documents with their fingerprint, or null.
     """
-    rest = [c for c in docs.columns if c not in (text, "fingerprint", "component_id")]
+    rest = other_columns(docs, text, "fingerprint", "component_id")
     rows = stored(docs.select(*rest, fingerprint_column(F.col(text), shingle_words).alias("_print")), "fingerprints")
     groups = rows.groupBy(F.col("_print").alias("fingerprint")).agg(F.min(F.col(doc_id).cast("long")).alias("node"))
     groups = stored(groups.where(F.col("node").isNotNull()), "fingerprint_groups")

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilink.llm.arrays import other_columns
 from veilink.llm.pieces import PieceCodes
 
 _NONE = np.iinfo(np.int64).max
@@ -107,7 +108,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512, text: str =
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     new = {"n_bytes": F.octet_length(whole).cast("long"), "n_tokens": token_count(whole, tokenizer)}
-    rest = [c for c in docs.columns if c not in (text, *new, "over_limit")]
+    rest = other_columns(docs, text, *new, "over_limit")
     out = docs.select(*rest, *(c.alias(n) for n, c in new.items()))
     return out.withColumn("over_limit", F.col("n_tokens") > limit)
 

@@ -72,7 +72,7 @@ def write_token_files(
         lengths: list[np.ndarray] = []
         with store.open_output_stream(f"{base}/{name}.ids") as out:
             for batch in batches:
-                ids.append(batch["doc_id"].fillna(NO_ID).to_numpy(np.int64))
+                ids.append(batch["doc_id"].to_numpy(np.int64))
                 length, last = np.ones(len(batch), np.int64), 0
                 for i, codes in _encoder(tokenizer, width).values(batch["text"]):
                     out.write(end * (i - last))
@@ -92,7 +92,9 @@ def write_token_files(
 
     store, base = fs.FileSystem.from_uri(folder)
     store.create_dir(base, recursive=True)
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    # Null ids travel as a number: pandas would turn whole numbers beside nulls into fractions.
+    ids = F.coalesce(F.col(doc_id).cast("long"), F.lit(int(NO_ID)))
+    rows = docs.select(ids.alias("doc_id"), F.col(text).cast("string").alias("text"))
     parts = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInPandas(write, _PART)
     # One row per file comes to the Spark driver, however many documents there are.
     found = parts.toPandas().sort_values("part")

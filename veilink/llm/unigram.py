@@ -20,6 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from veilink.llm.arrays import other_columns
 from sentencepiece import SentencePieceProcessor
 
 MARKER = "▁"
@@ -235,7 +237,7 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> Da
     Columns of ``docs`` with the new names are replaced.
     """
     model = UnigramModel(model_file)
-    rest = docs.select(*(c for c in docs.columns if c not in ("pieces", "n_pieces", "decoded")))
+    rest = docs.select(other_columns(docs, "pieces", "n_pieces", "decoded"))
     coded = rest.withColumn("pieces", encode_text(F.col(text), model))
     return coded.withColumns({"n_pieces": F.size("pieces").cast("long"), "decoded": decode_ids(F.col("pieces"), model)})
 
