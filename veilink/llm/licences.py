@@ -4,8 +4,9 @@ A wording counts only where its key phrase stands in full.  The index lists,
 of every key phrase, the two words that are rarest in the corpus and where
 they stand in the wording.  Each word found at place p of the text and place q
 of a wording says that the wording would start at p - q; where both words
-agree on the start, the wording is compared word by word.  A full key phrase
-always holds both, so none is missed, however many licences a text has.
+agree on the start, the key phrase is verified and the rest of the notice
+compared by its pairs of neighbouring words.  A full key phrase always holds
+both rare words, so none is missed, however many licences a text has.
 """
 
 from __future__ import annotations
@@ -24,27 +25,72 @@ from veilink.sources.storage import stored
 _BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Licences whose plain mention counts, by the words that name them.
 MENTIONS = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
-# Label, key phrase and opening words of public licence texts and notices.
+# Public licences.  Label and name, or label, key phrase and opening words of a notice.
 WORDINGS = """
 mit | mit license | released under the mit license
-mit | permission is hereby granted free of charge | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+mit | copy of this software and associated documentation files | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+mit | spdx license identifier mit
 apache | apache license | licensed under the apache license version 2 0
+apache | apache license version 2 0
+apache | apache 2 0
 gpl | gnu general public license | this work is licensed under the gnu general public license version 3
 gpl | gnu general public license | you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation
+gpl | gpl 2 0
+gpl | gpl 3 0
 lgpl | gnu lesser general public license | under the terms of the gnu lesser general public license as published by the free software foundation
+lgpl | gnu lesser general public license
+lgpl | gnu library general public license
+lgpl | lgpl 2 1
+lgpl | lgpl 3 0
 agpl | gnu affero general public license | under the terms of the gnu affero general public license as published by the free software foundation
+agpl | gnu affero general public license
+agpl | agpl 3 0
 bsd | redistribution and use in source and binary forms | redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
+bsd | bsd license
+bsd | bsd 2 clause
+bsd | bsd 3 clause
 isc | permission to use copy modify and or distribute this software | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
+isc | permission to use copy modify and distribute this software | permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted
+isc | isc license
+isc | spdx license identifier isc
 mpl | mozilla public license | this source code form is subject to the terms of the mozilla public license v 2 0
+mpl | mozilla public license
+mpl | mpl 2 0
 epl | eclipse public license | this program and the accompanying materials are made available under the terms of the eclipse public license
+epl | eclipse public license
+epl | epl 2 0
+ofl | copy of the font software | permission is hereby granted free of charge to any person obtaining a copy of the font software
+ofl | copy of this font software | permission is hereby granted free of charge to any person obtaining a copy of this font software
+ofl | sil open font license
+zlib | this software is provided as is without any express or implied warranty | this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software
+zlib | zlib license
+bsl | boost software license
 unlicense | unencumbered software released into the public domain | this is free and unencumbered software released into the public domain
+unlicense | spdx license identifier unlicense
+cc0 | cc0 1 0
+cc0 | creative commons zero
 cc-by | creative commons attribution 4 0 | this work is licensed under a creative commons attribution 4 0 international license
+cc-by | creative commons attribution license
+cc-by | creative commons attribution {version}
+cc-by | cc by {version}
 cc-by-sa | creative commons attribution sharealike | this work is licensed under a creative commons attribution sharealike 4 0 international license
+cc-by-sa | creative commons attribution sharealike
+cc-by-sa | creative commons attribution share alike
+cc-by-sa | cc by sa
 cc-by-nc | creative commons attribution noncommercial | this work is licensed under a creative commons attribution noncommercial 4 0 international license
-cc-by | cc by 4 0 | licensed under cc by 4 0
-cc-by-sa | cc by sa | licensed under cc by sa 4 0
-cc-by-nc | cc by nc | licensed under cc by nc 4 0
+cc-by-nc | creative commons attribution noncommercial
+cc-by-nc | creative commons attribution non commercial
+cc-by-nc | cc by nc
+cc-by-nd | creative commons attribution noderivatives
+cc-by-nd | creative commons attribution noderivs
+cc-by-nd | cc by nd
 """.strip().splitlines()
+# What may stand for {version}.
+VERSIONS = ["1 0", "2 0", "2 5", "3 0", "4 0"]
+# Words that a text may put into a notice, or leave out, on either side of the key phrase.
+SLACK = 8
+# Share given to a licence that is named without its notice.
+NAMED = 0.5
 
 
 class Wording(NamedTuple):
@@ -54,8 +100,10 @@ class Wording(NamedTuple):
 
 
 def known_wordings() -> list[Wording]:
-    split = ([part.strip() for part in line.split("|")] for line in WORDINGS)
-    return [Wording(label, key.split(), words.split()) for label, key, words in split]
+    """The wordings looked for; where a licence is only named, ``words`` is the name itself."""
+    lines = dict.fromkeys(line.replace("{version}", v) for line in WORDINGS for v in VERSIONS)
+    split = ([part.strip() for part in line.split("|")] for line in lines)
+    return [Wording(label, key.split(), (notice or [key])[0].split()) for label, key, *notice in split]
 
 
 def _literal(words: list[str]) -> Column:
@@ -115,31 +163,46 @@ def _agreed_starts(words: Column, idf: dict[str, float], wordings: list[Wording]
     return let(F.sort_array(votes), lambda v: F.array_distinct(F.filter(v, lambda x, i: x == F.get(v, i + 1))))
 
 
+def _pairs(words: list[str]) -> list[str]:
+    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+
+
 def _verified(words: Column, starts: Column, wordings: list[Wording], least: float) -> Column:
-    """``array<struct<start, label, share>>`` of wordings whose key phrase is there and whose words mostly agree."""
+    """``array<struct<start, label, share>>`` of wordings whose key phrase is there and whose pairs of neighbouring words mostly are.
+
+    Words put into a notice, or left out, cost only the pairs next to them.
+    """
     known = F.array(
         *(
             F.struct(
                 F.lit(x.label).alias("label"),
                 F.lit(_key_at(x)).alias("key_at"),
                 _literal(x.key).alias("key"),
-                _literal(x.words).alias("words"),
+                _literal(_pairs(x.words)).alias("pairs"),
+                F.lit(len(x.words)).alias("length"),
+                F.lit(x.words == x.key).alias("named"),
             )
             for x in wordings
         )
     )
 
-    def agreeing(expected: Column, start: Column) -> Column:
-        same = F.filter(F.transform(expected, lambda w, i: F.get(words, start + i).eqNullSafe(w)), lambda ok: ok)
-        return F.size(same) / F.size(expected)
+    def share(wording: Column, start: Column) -> Column:
+        first = F.greatest(start - SLACK, F.lit(0))
+        near = F.slice(words, first + 1, start + wording["length"] + SLACK - first)
+        found = let(near, lambda n: F.transform(n, lambda w, i: F.concat_ws(" ", w, F.get(n, i + 1))))
+        return F.size(F.array_intersect(wording["pairs"], found)) / F.size(wording["pairs"])
 
     def judge(s: Column) -> Column:
         wording = F.get(known, s["wording"])
-        key = agreeing(wording["key"], s["start"] + wording["key_at"])
-        share = agreeing(wording["words"], s["start"])
-        return F.when(key == 1, F.struct(s["start"].alias("start"), wording["label"].alias("label"), share.alias("share")))
+        there = F.slice(words, F.greatest(s["start"] + wording["key_at"], F.lit(0)) + 1, F.size(wording["key"])) == wording["key"]
+        agreed = F.when(wording["named"], NAMED).otherwise(share(wording, s["start"]))
+        # A name always counts; a notice only if enough of it is there.
+        return F.when(
+            there & (wording["named"] | (agreed >= least)),
+            F.struct(s["start"].alias("start"), wording["label"].alias("label"), agreed.alias("share")),
+        )
 
-    return F.filter(F.transform(starts, judge), lambda x: x["share"] >= least)
+    return F.filter(F.transform(starts, judge), lambda x: x.isNotNull())
 
 
 def scan_licences(docs: DataFrame, text: str = "text", least_share: float = 0.6) -> DataFrame:
@@ -147,7 +210,7 @@ def scan_licences(docs: DataFrame, text: str = "text", least_share: float = 0.6)
 
     ``mentions`` are plain names of licences (``array<struct<start, label>>``),
     ``wordings`` the known wordings found (``array<struct<start, label, share>>``,
-    ``share`` of their words that agree).  Words are counted from 0.  One row per
+    ``share`` of the notice that is there, one half for a name alone).  Words are counted from 0.  One row per
     input row; a null or empty text has no words and no licence.
     """
     wordings = known_wordings()
