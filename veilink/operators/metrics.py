@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilink import DECOY_ID, ID_COLUMN
-from veilink.operators.linking import pair_count
+from veilink.operators.linking import all_present
 
 METRIC_COLUMNS = ["size", "total_matches", "TP", "FP", "precision", "recall", "noise", "prediction"]
 
@@ -31,13 +31,21 @@ def shared_id_count(a: DataFrame, b: DataFrame, id_col: str = ID_COLUMN) -> Data
 
 
 def pair_totals(a: DataFrame, b: DataFrame, keys: Sequence[str], id_col: str = ID_COLUMN) -> DataFrame:
-    """One row: total pairs and true-positive pairs on ``keys``, never listing pairs."""
-    total = pair_count(a, b, keys).agg(F.coalesce(F.sum("pairs"), F.lit(0)).alias("total_matches"))
-    tp = (
-        pair_count(a.where(F.col(id_col) != F.lit(DECOY_ID)), b, keys, by_a=[id_col])
-        .agg(F.coalesce(F.sum("pairs"), F.lit(0)).alias("TP"))
-    )
-    return total.select("total_matches", tp.scalar().alias("TP"))
+    """One row: total pairs and true-positive pairs on ``keys``, never listing pairs.
+
+    Both tables are reduced once, together, to (keys, ID) -> rows of each side;
+    the true pairs are products of those counts and all pairs products of
+    their sums per key.
+    """
+
+    def side(df: DataFrame, m: int, n: int) -> DataFrame:
+        return df.where(all_present(keys)).select(*keys, id_col, F.lit(m).alias("m"), F.lit(n).alias("n"))
+
+    per_id = side(a, 1, 0).unionByName(side(b, 0, 1)).groupBy(*keys, id_col).agg(F.sum("m").alias("m"), F.sum("n").alias("n"))
+    true = F.when(F.col(id_col) != F.lit(DECOY_ID), F.col("m") * F.col("n")).otherwise(0)
+    per_key = per_id.groupBy(*keys).agg(F.sum("m").alias("m"), F.sum("n").alias("n"), F.sum(true).alias("true"))
+    total = F.sum(F.col("m") * F.col("n"))
+    return per_key.agg(F.coalesce(total, F.lit(0)).alias("total_matches"), F.coalesce(F.sum("true"), F.lit(0)).alias("TP"))
 
 
 def linkage_metrics(

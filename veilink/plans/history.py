@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veilink import ATTRIBUTES, ID_COLUMN
-from veilink.operators.linking import key_counts
+from veilink.functions import phonetic_code
+from veilink.functions.sql_text import complete_sql, phonetic_sql
+from veilink.operators.linking import all_present, key_counts
 from veilink.plans.feed import RELINK_AFTER_FEED_SQL, deciding_changes, feed_inputs, first_deliveries
 from veilink.plans.link import DEFAULT_PROJECT, LINK_REGISTERS_SQL, project_location, register_codes
 from veilink.sources.storage import LINKED_STAGE, read_current, shared_root, stored, write_version
@@ -17,21 +19,30 @@ from veilink.sources.tables import as_text, load_table
 DAY = 86_400
 
 
+def with_next_time(df: DataFrame, keys: Sequence[str], time: str, name: str, ties: Sequence[str] = ()) -> DataFrame:
+    """``df`` with the ``time`` of the next row of its ``keys`` in ``name``; rows without a time come first.
+
+    The rows are first ordered within each day and then the days of the keys,
+    so that keys with very many rows are no single task.
+    """
+    dated = df.withColumn("_day", F.floor(F.unix_seconds(time) / DAY))
+    days = dated.groupBy(*(F.col(k).alias(f"_{i}") for i, k in enumerate(keys)), F.col("_day").alias("_of")).agg(F.min(time).alias("_first"))
+    own = [f"_{i}" for i in range(len(keys))]
+    days = days.withColumn("_later", F.lead("_first").over(Window.partitionBy(*own).orderBy("_of")))
+    same = F.col("_day").eqNullSafe(F.col("_of"))
+    for k, o in zip(keys, own):
+        same = same & F.col(k).eqNullSafe(F.col(o))
+    in_day = Window.partitionBy(*keys, "_day").orderBy(time, *ties)
+    placed = dated.withColumn("_next", F.lead(time).over(in_day)).join(days, same, "left")
+    return placed.select(*df.columns, F.coalesce("_next", "_later").alias(name))
+
+
 def change_periods(feed: DataFrame, id_col: str = ID_COLUMN) -> DataFrame:
     """Each change, as its earliest delivery, with ``valid_to``: when the person's next change happened.
 
-    The changes of a person are ordered by event time, then change id.  They
-    are first ordered within each day and then the days of a person, so that
-    a person with very many changes is no single task.
+    The changes of a person are ordered by event time, then change id.
     """
-    day = F.floor(F.unix_seconds("event_time") / DAY)
-    changes = first_deliveries(feed).withColumn("_day", day)
-    in_day = Window.partitionBy(id_col, "_day").orderBy("event_time", "change_id")
-    days = changes.groupBy(F.col(id_col).alias("_id"), F.col("_day").alias("_of")).agg(F.min("event_time").alias("_first"))
-    days = days.withColumn("_later", F.lead("_first").over(Window.partitionBy("_id").orderBy("_of")))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & F.col("_day").eqNullSafe(F.col("_of"))
-    placed = changes.withColumn("_next", F.lead("event_time").over(in_day)).join(days, same, "left")
-    return placed.select(*feed.columns, F.coalesce("_next", "_later").alias("valid_to"))
+    return with_next_time(first_deliveries(feed).select(feed.columns), [id_col], "event_time", "valid_to", ["change_id"])
 
 
 def register_history(
@@ -83,6 +94,32 @@ def link_changes(
     return both.agg(*(F.sum(n).alias(n) for n in ("pairs_before", "pairs_after"))).where("pairs_before <> pairs_after")
 
 
+def link_periods(
+    history: DataFrame, other: DataFrame, attributes: Sequence[str] = ATTRIBUTES, id_col: str = ID_COLUMN
+) -> DataFrame:
+    """(id_a, id_b, linked_from, linked_to): when the people of a :func:`register_history` were linked with ``other``.
+
+    A null means that the link always held, or still holds.  The versions of a
+    person never overlap, so a link goes on where one period ends and another
+    begins: these ends and beginnings cancel out, and what is left are the
+    times at which the link really began or ended.
+    """
+    codes = [phonetic_code(a).alias(a) for a in attributes]
+    held = F.coalesce(F.col("valid_from") < F.col("valid_to"), F.lit(True))
+    versions = history.where(all_present([id_col, *attributes]) & held)
+    a = versions.select(F.col(id_col).alias("id_a"), *codes, "valid_from", "valid_to").distinct()
+    b = register_codes(other, attributes, id_col).withColumnRenamed(id_col, "id_b").distinct()
+    periods = a.join(b, list(attributes)).select("id_a", "id_b", "valid_from", "valid_to").distinct()
+    begins = F.struct(F.col("valid_from").alias("at"), F.lit(1).alias("links"))
+    ends = F.struct(F.col("valid_to").alias("at"), F.lit(-1).alias("links"))
+    turns = F.when(F.col("valid_to").isNull(), F.array(begins)).otherwise(F.array(begins, ends))
+    real = periods.select("id_a", "id_b", F.inline(turns)).groupBy("id_a", "id_b", "at").agg(F.sum("links").alias("links"))
+    # Two results are joined to find the next turn; both must see the same rows.
+    real = stored(real.where("links <> 0"), "link_turns")
+    found = with_next_time(real, ["id_a", "id_b"], "at", "linked_to").where("links > 0")
+    return found.select("id_a", "id_b", F.col("at").alias("linked_from"), "linked_to")
+
+
 def updated_links(links: DataFrame, changes: DataFrame) -> DataFrame:
     """Stored :func:`link_counts` brought up to date with :func:`link_changes`."""
     kept = links.join(changes.select("id_a", "id_b"), ["id_a", "id_b"], "left_anti")
@@ -110,6 +147,12 @@ def run_link_changes_after_feed(spark: SparkSession, folder: str, root: str | No
     return changes
 
 
+def run_link_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Since when and until when every link between the two registers held, from owner A's stored history."""
+    history = run_register_history(spark, folder, root)
+    return link_periods(history, load_table(spark, folder, "register_b"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _A = ", ".join(ATTRIBUTES)
@@ -126,3 +169,14 @@ LINK_CHANGES_AFTER_FEED_SQL = (
     f"FULL JOIN (SELECT id_a, id_b, count(*) AS n FROM ({RELINK_AFTER_FEED_SQL}) GROUP BY ALL) USING (id_a, id_b) "
     "WHERE m IS DISTINCT FROM n"
 )
+_CODES = ", ".join(f"{phonetic_sql(a)} AS {a}" for a in ATTRIBUTES)
+_COMPLETE = complete_sql([ID_COLUMN, *ATTRIBUTES])
+LINK_HISTORY_SQL = (
+    "WITH a AS (SELECT NCID AS id_a, coalesce(valid_from, '-infinity'::TIMESTAMP) AS f, coalesce(valid_to, 'infinity'::TIMESTAMP) AS t, "
+    f"{_CODES} FROM ({REGISTER_HISTORY_SQL}) WHERE {_COMPLETE}), b AS (SELECT NCID AS id_b, {_CODES} FROM register_b WHERE {_COMPLETE}), "
+    f"p AS (SELECT DISTINCT id_a, id_b, f, t FROM a JOIN b USING ({_A}) WHERE f < t), "
+    "q AS (SELECT *, max(t) OVER (PARTITION BY id_a, id_b ORDER BY f, t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM p), "
+    "r AS (SELECT *, count(*) FILTER (before IS NULL OR before < f) OVER (PARTITION BY id_a, id_b ORDER BY f, t) AS period FROM q) "
+    "SELECT id_a, id_b, nullif(min(f), '-infinity'::TIMESTAMP) AS linked_from, nullif(max(t), 'infinity'::TIMESTAMP) AS linked_to "
+    "FROM r GROUP BY id_a, id_b, period"
+)
