@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import MEDIUM, ODD, SMALL, assert_same_bag, duck_views, rows_of_spark, rows_of_sql
-from veilink.sources.storage import read_batches, write_batch
+from veilink.sources.storage import read_batch, read_batches, write_batch
 from veilink.sources.tables import load_table
 from veilink.streaming import feed as S
 
@@ -151,3 +151,26 @@ def test_replayed_hourly_batch_emits_windows_once(spark):
         S.emit_closed_windows(spark, location, 0)
     emitted = S.read_hourly_counts(spark, location, closed=False)
     assert emitted.count() == emitted.select("window_start").distinct().count() > 0
+
+
+def test_a_late_batch_reads_only_open_windows(spark):
+    """After many batches, one more needs none of the older counts, and the result is that of the whole feed."""
+    from veilink.plans.feed import FEED_HOURLY_COUNTS_SQL, first_deliveries, hour_counts
+
+    location = os.path.join(_root(spark), "hourly")
+    feed = first_deliveries(load_table(spark, SMALL, "register_feed"))
+    cuts = feed.agg(F.percentile(F.unix_timestamp("ingest_time"), [0.25, 0.5, 0.75])).first()[0]
+    part = sum((F.unix_timestamp("ingest_time") > c).cast("int") for c in cuts)
+    for batch in range(4):
+        write_batch(hour_counts(feed.where(part == batch)), f"{location}/hour_counts", batch)
+        S.emit_closed_windows(spark, location, batch)
+        left = read_batch(spark, f"{location}/open", batch, S._HOUR_COUNTS)
+        assert 0 < left.count() < hour_counts(feed).count()
+    # The next batch works without the counts of any earlier one.
+    other = os.path.join(_root(spark), "hourly")
+    write_batch(left, f"{other}/open", 3)
+    write_batch(left.limit(0), f"{other}/hour_counts", 4)
+    S.emit_closed_windows(spark, other, 4)
+    assert sorted(read_batch(spark, f"{other}/open", 4, S._HOUR_COUNTS).collect()) == sorted(left.collect())
+    S.close_hourly_counts(spark, location)
+    assert_same_bag(S.read_hourly_counts(spark, location), duck_views(SMALL), FEED_HOURLY_COUNTS_SQL)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from veilink.sources.tables import read_csv_table
 
 _COMMIT_SCHEMA = "version string, committed_at timestamp, fmt string, columns array<string>"
-_BATCH_SCHEMA = "batch bigint, attempt string, committed_at timestamp"
+_BATCH_SCHEMA = "attempt string, committed_at timestamp"
 # Project subfolders used by the link and resolve jobs.
 LINKED_STAGE = "joined_data"
 RESOLVED_STAGE = "matched_data"
@@ -163,11 +163,15 @@ def read_current(spark: SparkSession, location: str) -> DataFrame:
 # ---------------------------------------------------------------- micro-batches
 
 
+def _last_attempt() -> Column:
+    return F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt")
+
+
 def write_batch(df: DataFrame, location: str, batch_id: int, fmt: str = "parquet") -> str:
     """Write micro-batch ``batch_id`` of a stream into the table at ``location``.
 
     The rows go to a fresh attempt folder ``data/batch=<id>/attempt=<a>``, then
-    one row (batch, attempt) is appended to ``<location>/_batches``.  A batch
+    one row with the attempt is appended to ``<location>/_batches/batch=<id>``.  A batch
     replayed after a failure writes and commits a new attempt; readers take
     the last commit of each batch, so a replay replaces its earlier attempt,
     an attempt stopped before its commit is never read, and nothing is
@@ -176,9 +180,9 @@ def write_batch(df: DataFrame, location: str, batch_id: int, fmt: str = "parquet
     spark = df.sparkSession
     attempt = f"a{uuid.uuid4().hex}"
     df.write.mode("errorifexists").format(fmt).save(f"{location}/data/batch={int(batch_id)}/attempt={attempt}")
-    spark.createDataFrame(
-        [(int(batch_id), attempt, _dt.datetime.now(_dt.timezone.utc))], _BATCH_SCHEMA
-    ).coalesce(1).write.mode("append").parquet(f"{location}/_batches")
+    spark.createDataFrame([(attempt, _dt.datetime.now(_dt.timezone.utc))], _BATCH_SCHEMA).coalesce(1).write.mode(
+        "append"
+    ).parquet(f"{location}/_batches/batch={int(batch_id)}")
     return attempt
 
 
@@ -195,7 +199,8 @@ def read_batches(
     current = (
         spark.read.parquet(literal_path(f"{location}/_batches"))
         .groupBy("batch")
-        .agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
+        .agg(_last_attempt())
+        .select(F.col("batch").cast("bigint").alias("batch"), "attempt")
     )
     reader = spark.read.format(fmt)
     if schema is not None:
@@ -203,3 +208,16 @@ def read_batches(
     data = reader.load(literal_path(f"{location}/data")).withColumn("batch", F.col("batch").cast("bigint"))
     out = data.join(current, ["batch", "attempt"], "left_semi").drop("attempt")
     return out if keep_batch else out.drop("batch")
+
+
+def read_batch(spark: SparkSession, location: str, batch_id: int, schema: str, fmt: str = "parquet") -> DataFrame:
+    """The rows of one committed micro-batch; no other batch's files or commits are read."""
+    commits = spark.read.schema(_BATCH_SCHEMA).parquet(literal_path(f"{location}/_batches/batch={int(batch_id)}"))
+    attempt = commits.agg(_last_attempt()).first()["attempt"]
+    path = literal_path(f"{location}/data/batch={int(batch_id)}/attempt={attempt}")
+    return spark.read.format(fmt).schema(schema).load(path)
+
+
+def last_batch(spark: SparkSession, location: str) -> int:
+    """The number of the latest committed micro-batch."""
+    return spark.read.parquet(literal_path(f"{location}/_batches")).agg(F.max("batch").alias("batch")).first()["batch"]

@@ -24,7 +24,7 @@ from veilink.operators.cleaning import drop_incomplete
 from veilink.operators.encoding import encode_attributes
 from veilink.operators.repeats import repeat_rows
 from veilink.plans.feed import LATE_AFTER, hour_counts, window_rows
-from veilink.sources.storage import literal_path, read_batches, read_current, shared_root, write_batch, write_version
+from veilink.sources.storage import last_batch, literal_path, read_batch, read_batches, read_current, shared_root, write_batch, write_version
 from veilink.sources.tables import as_text, load_table
 
 FEED_SCHEMA = (
@@ -140,17 +140,27 @@ def closing_time(window_start: Column, disorder: str = "0 seconds") -> Column:
 def emit_closed_windows(spark: SparkSession, location: str, batch_id: int, disorder: str = "0 seconds") -> None:
     """Commit, as micro-batch ``batch_id``, the hour windows that closed with it.
 
-    The arrival clock is the latest arrival counted so far.  A window closes
-    in the first batch whose clock passes its closing time, so each window
-    is emitted once, with every change it can ever hold.  Only the small
-    per-batch hour counts are read, never the changes themselves.
+    The batch's own counts are added to the windows that the batch before left
+    open.  The arrival clock is the latest arrival counted so far; the window
+    that holds it is always open, so the open windows also carry the clock.  A
+    window closes in the first batch whose clock passes its closing time, so
+    each window is emitted once, with every change it can ever hold.  However
+    long the feed runs, a batch reads only its own counts and the open windows.
     """
-    counts = read_batches(spark, f"{location}/hour_counts", schema=_HOUR_COUNTS, keep_batch=True)
-    now = counts.agg(F.max("clock")).scalar()
-    before = counts.where(F.col("batch") < F.lit(batch_id)).agg(F.max("clock")).scalar()
+    counted = read_batch(spark, f"{location}/hour_counts", batch_id, _HOUR_COUNTS)
+    now = counted
+    if batch_id:
+        opened = read_batch(spark, f"{location}/open", batch_id - 1, _HOUR_COUNTS)
+        now = counted.unionByName(opened)
+    running = now.groupBy("window_start").agg(*(F.sum(c).alias(c) for c in ("upserts", "deletes", "late")), F.max("clock").alias("clock"))
     closes = closing_time(F.col("window_start"), disorder)
-    closed = window_rows(counts).where((closes < now) & (before.isNull() | (closes >= before)))
-    write_batch(closed, f"{location}/windows", batch_id)
+    closed = closes < now.agg(F.max("clock")).scalar()
+    if batch_id:
+        before = opened.agg(F.max("clock")).scalar()
+        # Changes for a window that closed earlier stay behind; closing the feed settles them.
+        closed = closed & (before.isNull() | (closes >= before))
+    write_batch(window_rows(running.where(closed)), f"{location}/windows", batch_id)
+    write_batch(running.where(~closed), f"{location}/open", batch_id)
 
 
 def run_hourly_counts_once(stream: DataFrame, location: str, checkpoint: str, disorder: str = "0 seconds") -> None:
@@ -183,10 +193,10 @@ def run_hourly_counts_once(stream: DataFrame, location: str, checkpoint: str, di
 def close_hourly_counts(spark: SparkSession, location: str) -> None:
     """For a feed that has ended: store every window not yet emitted.
 
-    A pure function of the committed counts and windows, so running it again
-    stores the same table.
+    A pure function of the committed windows, so running it again stores the
+    same table.
     """
-    counts = read_batches(spark, f"{location}/hour_counts", schema=_HOUR_COUNTS)
+    counts = read_batch(spark, f"{location}/open", last_batch(spark, f"{location}/open"), _HOUR_COUNTS)
     emitted = read_batches(spark, f"{location}/windows", schema=_WINDOWS)
     rest = window_rows(counts).join(emitted.select("window_start"), "window_start", "left_anti")
     write_version(rest, f"{location}/closing", "parquet")
