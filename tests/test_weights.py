@@ -49,7 +49,7 @@ def test_em_recovers_a_planted_mixture():
 
 def test_weights_favour_agreement(spark):
     rows = run_probabilistic_match_weights(spark, SMALL).collect()
-    assert {r["attribute"] for r in rows} == set(ATTRIBUTES) - {"last_name"}
+    assert sorted(r["attribute"] for r in rows) == sorted(ATTRIBUTES)
     for r in rows:
         assert 0 < r["u_probability"] < r["m_probability"] < 1
         assert r["agreement_weight"] > 0 > r["disagreement_weight"]

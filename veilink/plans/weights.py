@@ -1,6 +1,7 @@
 """Unsupervised Fellegi-Sunter weights for linking encoded registers.
 
-Candidate pairs share the blocking attribute's code.  Their agreement
+Candidate pairs share the blocking attribute's code; the blocking attribute's
+own weights come from pairs that share another one's.  Their agreement
 patterns on the other attributes are counted exactly and without listing
 pairs (``operators.patterns``); expectation-maximisation under conditional
 independence then fits, per attribute, m = P(agree | match) and
@@ -64,24 +65,36 @@ def fit_weights(patterns: dict[int, int], width: int, tol: float = 1e-10) -> tup
     return m, u, p, it
 
 
+def block_weights(codes_a: DataFrame, codes_b: DataFrame, block: str, compare: Sequence[str]) -> list[tuple]:
+    """Rows of ``WEIGHT_SCHEMA`` for ``compare``, fitted on the pairs that agree on ``block``."""
+    counts = {r["mask"]: int(r["N"]) for r in subset_pair_counts(codes_a, codes_b, [block], compare).collect()}
+    patterns = exact_pattern_counts(counts, len(compare))
+    m, u, p, it = fit_weights(patterns, len(compare))
+    return [
+        (a, m[i], u[i], math.log2(m[i] / u[i]), math.log2((1 - m[i]) / (1 - u[i])), p, counts.get(0, 0), it)
+        for i, a in enumerate(compare)
+    ]
+
+
 def match_weights(
     reg_a: DataFrame,
     reg_b: DataFrame,
     block: str = "last_name",
     attributes: Sequence[str] = ATTRIBUTES,
     id_col: str = ID_COLUMN,
+    second_block: str = "first_name",
 ) -> DataFrame:
-    """Per compared attribute: m, u, log2 agreement and disagreement weights."""
-    compare = [a for a in attributes if a != block]
+    """Per attribute: m, u, log2 agreement and disagreement weights.
+
+    All are fitted on pairs that agree on ``block``, but for ``block`` itself,
+    which is fitted on pairs that agree on ``second_block``.
+    """
+    if second_block == block:
+        raise ValueError("an attribute's weights need pairs that agree on another attribute")
     ca = register_codes(reg_a, attributes, id_col)
     cb = register_codes(reg_b, attributes, id_col)
-    counts = {r["mask"]: int(r["N"]) for r in subset_pair_counts(ca, cb, [block], compare).collect()}
-    patterns = exact_pattern_counts(counts, len(compare))
-    m, u, p, it = fit_weights(patterns, len(compare))
-    rows = [
-        (a, m[i], u[i], math.log2(m[i] / u[i]), math.log2((1 - m[i]) / (1 - u[i])), p, counts.get(0, 0), it)
-        for i, a in enumerate(compare)
-    ]
+    own = block_weights(ca, cb, second_block, [a for a in attributes if a != second_block])
+    rows = [r for r in own if r[0] == block] + block_weights(ca, cb, block, [a for a in attributes if a != block])
     return reg_a.sparkSession.createDataFrame(rows, WEIGHT_SCHEMA)
 
 
