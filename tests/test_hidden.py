@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+
 import pytest
 
 from tests.conftest import SMALL, rows_of_spark
@@ -25,7 +27,7 @@ def test_third_party_sees_digests_only_and_loses_no_link(spark, tmp_path):
     real = found.where("id_a IS NOT NULL AND id_b IS NOT NULL").select("id_a", "id_b")
     assert sorted(rows_of_spark(real)) == sorted(rows_of_spark(run_link_registers(spark, SMALL)))
     for party in "ab":
-        lines = [line for f in (tmp_path / "pretransformed_data" / party).rglob("part-*.csv") for line in f.read_text().splitlines()]
+        lines = [line for f in (tmp_path / "pretransformed_data" / party).rglob("part-*.csv.gz") for line in gzip.decompress(f.read_bytes()).decode().splitlines()]
         cells = {c for line in lines if not line.startswith("record_id") for c in line.split(",")}
         assert cells and all(len(c) == 64 and set(c) <= set("0123456789abcdef") for c in cells)
 

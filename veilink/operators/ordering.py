@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilink.sources.storage import checkpoint_base
@@ -44,18 +44,25 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str = "row_positio
     )
 
 
-def mix_rows(encoded: DataFrame, sort_attribute: str, attributes: Sequence[str], id_col: str) -> DataFrame:
-    """Sort an encoded table on one attribute, then the others, then the ID.
+def mix_rows(
+    coded: DataFrame, sort_attribute: str, attributes: Sequence[str], id_col: str, value: Callable[[str], Column] = F.col
+) -> DataFrame:
+    """The table with ``value`` of each attribute, sorted on one attribute, then the others, then the ID.
 
     Decoys and real rows share the attribute's value space, so a sort on an
     attribute spreads decoys among real rows; sorting on the ID would group
-    them, so the ID is never the leading key.
+    them, so the ID is never the leading key.  The order is that of the
+    values, but rows move between tasks as they came: short codes travel, and
+    their long digests are made where they arrive.
     """
     if sort_attribute == id_col or sort_attribute not in attributes:
         raise ValueError("the leading sort key must be an attribute")
-    order = [sort_attribute, *[a for a in attributes if a != sort_attribute], id_col]
+    order = [sort_attribute, *[a for a in attributes if a != sort_attribute]]
     # The row tiebreaker lets range partitioning split runs of equal rows.
-    return encoded.orderBy(*order, F.monotonically_increasing_id())
+    keyed = coded.withColumn("_tie", F.monotonically_increasing_id())
+    ranged = keyed.repartitionByRange(*map(value, order), id_col, "_tie")
+    valued = ranged.select(*(value(c).alias(c) if c in attributes else F.col(c) for c in coded.columns))
+    return valued.sortWithinPartitions(*order, id_col)
 
 
 def pick_sort_attribute(attributes: Sequence[str], seed: str) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilink import ATTRIBUTES, ID_COLUMN
@@ -58,14 +58,17 @@ def encode_dataset(
     n = decoy_budget(coded.count(), noise) if noise else 0
     if n:
         coded = inject_decoys(coded, generate_decoys(df.sparkSession, n, seed, attrs, id_col))
-    # Codes of complete rows and decoy codes are never null, so neither are
-    # their digests; the coalesce only tells Catalyst so.  Without it, a join
-    # on the digests gets an inferred not-null filter that recomputes every
-    # phonetic code and digest below the projection.
-    out = coded.select(id_col, *[F.coalesce(digest(a), F.lit("")).alias(a) for a in attrs])
+
+    def value(attribute: str) -> Column:
+        # Codes of complete rows and decoy codes are never null, so neither are
+        # their digests; the coalesce only tells Catalyst so.  Without it, a join
+        # on the digests gets an inferred not-null filter that recomputes every
+        # phonetic code and digest below the projection.
+        return F.coalesce(digest(attribute), F.lit(""))
+
     if mixed:
-        out = mix_rows(out, pick_sort_attribute(attrs, seed), attrs, id_col)
-    return out
+        return mix_rows(coded, pick_sort_attribute(attrs, seed), attrs, id_col, value)
+    return coded.select(id_col, *[value(a).alias(a) for a in attrs])
 
 
 def owner_location(root: str, party: str) -> str:

@@ -114,6 +114,7 @@ def _writer(df: DataFrame, fmt: str):
     if fmt == "csv":
         w = (
             w.option("header", True)
+            .option("compression", "gzip")
             .option("escape", '"')
             .option("emptyValue", '""')
             .option("ignoreLeadingWhiteSpace", False)
@@ -125,7 +126,9 @@ def _writer(df: DataFrame, fmt: str):
 def write_version(df: DataFrame, location: str, fmt: str = "csv") -> str:
     """Write ``df`` as a new version of the table at ``location`` and commit it.
 
-    CSV gets a header and no index column; values round-trip exactly.
+    CSV gets a header and no index column; values round-trip exactly.  Its
+    files are gzipped, which halves the digests they mostly consist of; each
+    is read by one task with or without that.
     Returns the version id.
     """
     spark = df.sparkSession
