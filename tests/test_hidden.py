@@ -7,8 +7,9 @@ import gzip
 import pytest
 
 from tests.conftest import SMALL, rows_of_spark
+from tests.test_plans import plan_text
 from veilink import ATTRIBUTES
-from veilink.plans.hidden import hidden_round, hidden_upload
+from veilink.plans.hidden import encode_hidden, hidden_round, hidden_upload, numbered_records
 from veilink.plans.link import run_link_registers
 from veilink.sources.tables import load_table
 
@@ -39,3 +40,9 @@ def test_decoys_use_codes_of_real_rows_only(spark, tmp_path):
     assert decoys.count() == 3 * real.count() == 3 * records.count()
     for name in ATTRIBUTES:
         assert decoys.join(real, name, "left_anti").count() == 0
+
+
+def test_keyed_digests_are_made_after_the_rows_have_moved(spark):
+    records = numbered_records(load_table(spark, SMALL, "register_a"), "a")
+    top, moved = plan_text(encode_hidden(records, "the-key", "a", noise=0)).split("Exchange rangepartitioning")[:2]
+    assert "sha2" in top and "soundex" in moved and "the-key" not in moved
