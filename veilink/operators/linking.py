@@ -37,6 +37,16 @@ def key_counts(df: DataFrame, keys: Sequence[str], extra: Sequence[str] = (), na
     return df.where(all_present(keys)).groupBy(*keys, *extra).agg(F.count(F.lit(1)).alias(name))
 
 
+def digests_key(columns: Sequence[str]) -> Column:
+    """32 bytes that stand for the values of all ``columns``, none of them null: the SHA-256 of the values with their lengths.
+
+    Rows meet on it instead of on one 64-character digest for each attribute.
+    """
+    values = F.concat(*(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)) for c in columns))
+    # Never null, which spares a join the filter that would make the key twice.
+    return F.coalesce(F.unhex(F.sha2(values, 256)), F.lit("").cast("binary"))
+
+
 def default_keys(df: DataFrame, id_col: str) -> list[str]:
     """Every column except the ID and the row-number column."""
     return [c for c in df.columns if c not in (id_col, ROW_NUMBER_COLUMN)]
@@ -49,17 +59,25 @@ def link_join(
     id_col: str = ID_COLUMN,
     id_col_b: str | None = None,
     keep_keys: bool = True,
+    short_keys: bool = False,
 ) -> DataFrame:
     """Inner equi-join on every key, keeping both IDs: (id_a, id_b, keys...).
 
     Nulls never match, decoys take part like any other row, and repeats
-    multiply.  The row-number column is never a key.
+    multiply.  The row-number column is never a key.  Keys are taken to be
+    digests, for which a shorter common key travels; with ``short_keys``, for
+    instance phonetic codes, they travel themselves.
     """
     id_col_b = id_col_b or id_col
     keys = list(keys) if keys is not None else default_keys(a, id_col)
-    ka = key_counts(a, keys, [id_col], "m").withColumnRenamed(id_col, "id_a")
-    kb = key_counts(b, keys, [id_col_b], "n").withColumnRenamed(id_col_b, "id_b")
-    joined = ka.join(kb, keys, "inner")
+    if short_keys:
+        meet, kept = keys, []
+    else:
+        meet, kept = ["_key"], keys if keep_keys else []
+        a, b = (side.where(all_present(keys)).withColumn("_key", digests_key(keys)) for side in (a, b))
+    ka = key_counts(a, meet, [id_col, *kept], "m").withColumnRenamed(id_col, "id_a")
+    kb = key_counts(b, meet, [id_col_b], "n").withColumnRenamed(id_col_b, "id_b")
+    joined = ka.join(kb, meet, "inner")
     out = ["id_a", "id_b", *keys] if keep_keys else ["id_a", "id_b"]
     # Restore the m*n repeats next to the data; most keys have m*n = 1.
     return repeat_rows(joined.select(*out, (F.col("m") * F.col("n")).alias("_times")), "_times")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilink import DECOY_ID, ID_COLUMN
-from veilink.operators.linking import all_present
+from veilink.operators.linking import all_present, digests_key
 
 METRIC_COLUMNS = ["size", "total_matches", "TP", "FP", "precision", "recall", "noise", "prediction"]
 
@@ -39,11 +39,11 @@ def pair_totals(a: DataFrame, b: DataFrame, keys: Sequence[str], id_col: str = I
     """
 
     def side(df: DataFrame, m: int, n: int) -> DataFrame:
-        return df.where(all_present(keys)).select(*keys, id_col, F.lit(m).alias("m"), F.lit(n).alias("n"))
+        return df.where(all_present(keys)).select(digests_key(keys).alias("_key"), id_col, F.lit(m).alias("m"), F.lit(n).alias("n"))
 
-    per_id = side(a, 1, 0).unionByName(side(b, 0, 1)).groupBy(*keys, id_col).agg(F.sum("m").alias("m"), F.sum("n").alias("n"))
+    per_id = side(a, 1, 0).unionByName(side(b, 0, 1)).groupBy("_key", id_col).agg(F.sum("m").alias("m"), F.sum("n").alias("n"))
     true = F.when(F.col(id_col) != F.lit(DECOY_ID), F.col("m") * F.col("n")).otherwise(0)
-    per_key = per_id.groupBy(*keys).agg(F.sum("m").alias("m"), F.sum("n").alias("n"), F.sum(true).alias("true"))
+    per_key = per_id.groupBy("_key").agg(F.sum("m").alias("m"), F.sum("n").alias("n"), F.sum(true).alias("true"))
     total = F.sum(F.col("m") * F.col("n"))
     return per_key.agg(F.coalesce(total, F.lit(0)).alias("total_matches"), F.coalesce(F.sum("true"), F.lit(0)).alias("TP"))
 

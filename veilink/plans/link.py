@@ -83,7 +83,7 @@ def register_codes(df: DataFrame, attributes: Sequence[str] = ATTRIBUTES, id_col
 
 def link_registers(a: DataFrame, b: DataFrame, attributes: Sequence[str] = ATTRIBUTES, id_col: str = ID_COLUMN) -> DataFrame:
     """Row pairs of two clear registers equal on every attribute's code: (id_a, id_b)."""
-    return link_join(register_codes(a, attributes, id_col), register_codes(b, attributes, id_col), attributes, id_col, keep_keys=False)
+    return link_join(register_codes(a, attributes, id_col), register_codes(b, attributes, id_col), attributes, id_col, keep_keys=False, short_keys=True)
 
 
 def received_problems(df: DataFrame, attributes: Sequence[str] = ATTRIBUTES, id_col: str = ID_COLUMN) -> DataFrame:
