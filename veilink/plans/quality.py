@@ -21,7 +21,7 @@ from veilink import ATTRIBUTES, DECOY_ID, ID_COLUMN
 from veilink.operators.components import connected_components
 from veilink.operators.encoding import phonetic_encode
 from veilink.operators.decoys import decoy_budget, generate_decoys
-from veilink.operators.linking import key_counts, pair_count
+from veilink.operators.linking import digests_key, key_counts, pair_count
 from veilink.operators.metrics import linkage_metrics, ratio
 from veilink.operators.repeats import repeat_rows
 from veilink.functions import code_tuple_key
@@ -200,7 +200,7 @@ def decoy_pair_share(
     aggregates of the two encoded tables.
     """
     enc = [
-        encode_dataset(r, id_col, list(attributes), noise, s, mixed=False).withColumn("d", F.col(id_col) == F.lit(DECOY_ID))
+        encode_dataset(r, id_col, list(attributes), noise, s, mixed=False).select(key, digests_key(attributes).alias("all"), (F.col(id_col) == F.lit(DECOY_ID)).alias("d"))
         for r, s in ((reg_a, seeds[0]), (reg_b, seeds[1]))
     ]
 
@@ -214,7 +214,7 @@ def decoy_pair_share(
         F.coalesce(F.sum(F.when(F.col("da") | F.col("db"), F.col("p"))), F.lit(0)).alias("with_decoy"),
         F.coalesce(F.sum(F.when(F.col("da") & F.col("db"), F.col("p"))), F.lit(0)).alias("decoy_decoy"),
     )
-    six = split(attributes).agg(
+    six = split(["all"]).agg(
         F.coalesce(F.sum(F.when(F.col("da") | F.col("db"), F.col("p"))), F.lit(0)).alias("six_attribute_pairs_with_decoy")
     )
     return one.select("*", six.scalar().alias("six_attribute_pairs_with_decoy")).select(
