@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilink import ATTRIBUTES, DECOY_ID, ID_COLUMN, ROW_NUMBER_COLUMN
-from veilink.operators.linking import key_counts
+from veilink.operators.linking import digests_key, key_counts
 from veilink.plans.link import DEFAULT_PROJECT, check_received, link_datasets, store_link_results, validated_sql
 from veilink.sources.storage import shared_root, stored
 from veilink.sources.tables import load_table
@@ -19,8 +19,9 @@ def row_outcomes(checked: DataFrame, others: DataFrame, party: str) -> DataFrame
     that are no decoys and agree on every digest.
     """
     real = F.col("valid") & (F.col(ID_COLUMN) != DECOY_ID)
-    partners = stored(key_counts(others.where(real), ATTRIBUTES, name="partners"), f"partners_{party.lower()}")
-    linkable = checked.where(real).join(partners, list(ATTRIBUTES), "left")
+    key = digests_key(ATTRIBUTES).alias("_key")
+    partners = stored(key_counts(others.where(real).select(key), ["_key"], name="partners"), f"partners_{party.lower()}")
+    linkable = checked.where(real).select("*", key).join(partners, "_key", "left").drop("_key")
     others_of_party = checked.where(~F.coalesce(real, F.lit(False))).withColumn("partners", F.lit(None).cast("bigint"))
     outcome = (
         F.when(~F.col("valid"), "refused")
