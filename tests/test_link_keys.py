@@ -7,6 +7,7 @@ from tests.test_plans import plan_text
 from veilink import ATTRIBUTES
 from veilink.operators.linking import link_join
 from veilink.operators.metrics import pair_totals
+from veilink.plans.quality import run_partial_agreement_link
 from veilink.sources.tables import load_table
 
 
@@ -22,3 +23,8 @@ def test_digests_are_no_join_keys(spark):
     for df in (link_join(a, b, ATTRIBUTES, keep_keys=False), pair_totals(a, b, ATTRIBUTES)):
         moved = [line for line in plan_text(df).splitlines() if "Exchange hashpartitioning" in line]
         assert moved and not any("last_name" in line for line in moved)
+
+
+def test_relaxed_links_reduce_rows_before_giving_them_seven_keys(spark):
+    text = plan_text(run_partial_agreement_link(spark, SMALL))
+    assert "HashAggregate" in text.rsplit("Generate inline", 1)[1]

@@ -507,7 +507,7 @@ def partial_agreement_link(reg_a: DataFrame, reg_b: DataFrame, attributes: Seque
     one attribute out (carrying that attribute's code).  A pair joins on the
     full key when all agree, and on a leave-one-out key only when the left-out
     codes differ, so every pair appears exactly once.  Rows are reduced to
-    (variant, key, left-out code, ID) -> rows first, and repeats are restored
+    (codes, ID) -> rows before they get their keys, and repeats are restored
     after the join.
     """
     attrs = list(attributes)
@@ -516,7 +516,8 @@ def partial_agreement_link(reg_a: DataFrame, reg_b: DataFrame, attributes: Seque
         variants = [F.struct(F.lit(None).cast("string").alias("dis"), code_tuple_key(attrs).alias("key"), F.lit(None).cast("string").alias("v"))]
         for a in attrs:
             variants.append(F.struct(F.lit(a).alias("dis"), code_tuple_key([c for c in attrs if c != a]).alias("key"), F.col(a).alias("v")))
-        return df.select(id_col, F.inline(F.array(*variants))).groupBy("dis", "key", "v", id_col).agg(F.count(F.lit(1)).alias("n"))
+        reduced = df.groupBy(id_col, *attrs).agg(F.count(F.lit(1)).alias("n"))
+        return reduced.select(id_col, F.inline(F.array(*variants)), "n")
 
     ea = expand(register_codes(reg_a, attrs, id_col)).select(
         F.col("dis"), "key", F.col("v").alias("va"), F.col(id_col).alias("id_a"), F.col("n").alias("m")
