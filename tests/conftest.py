@@ -36,6 +36,16 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def no_guessed_broadcast(spark):
+    """Plans as for tables too large to be sent to every task."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
 def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

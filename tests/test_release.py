@@ -7,8 +7,9 @@ import random
 import pytest
 
 from tests.conftest import ODD, SMALL
+from tests.test_plans import plan_text
 from veilink import ATTRIBUTES
-from veilink.operators.partitioning import part_people
+from veilink.operators.partitioning import _cut_large_groups, part_people
 from veilink.plans.link import register_codes
 from veilink.plans.release import k_anonymous_release
 from veilink.sources.tables import load_table
@@ -52,3 +53,10 @@ def test_release_of_a_register(spark, folder):
     again = k_anonymous_release(register.unionAll(register))
     assert sorted(map(tuple, again.collect())) == want
     assert again.columns[-1] == "people" and len(again.columns) == 2 * len(ATTRIBUTES) + 1
+
+
+def test_a_large_group_is_cut_where_its_rows_are(spark, no_guessed_broadcast):
+    rows = spark.createDataFrame([("g", f"A{i:03}", 1) for i in range(20)], "group string, x string, people long")
+    cut = _cut_large_groups(rows, rows.select("group").distinct(), ["x"], 5)
+    assert "SortMergeJoin" not in plan_text(cut)
+    assert sorted((r["group"], r["count"]) for r in cut.groupBy("group").count().collect()) == [("gl", 10), ("gr", 10)]

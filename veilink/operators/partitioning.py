@@ -58,7 +58,8 @@ def parted(codes: np.ndarray, people: np.ndarray, least: int) -> list[np.ndarray
 def _cut_large_groups(rows: DataFrame, large: DataFrame, attributes: Sequence[str], least: int) -> DataFrame:
     """``rows`` with each group of ``large`` cut in two; a side is a letter at the end of the group's name."""
     places = F.create_map(*(F.lit(x) for i, a in enumerate(attributes) for x in (a, i)))
-    cells = unpivot_values(rows.join(large, "group", "left_semi"), attributes, ["group", "people"])
+    # Few groups are large, so every task gets their list.  Rows dealt by their group would all meet in one task.
+    cells = unpivot_values(rows.join(F.broadcast(large), "group", "left_semi"), attributes, ["group", "people"])
     counts = cells.groupBy("group", "attribute", "value").agg(F.sum("people").alias("people"))
     # A window sees the distinct codes of one attribute, never the people.
     of = Window.partitionBy("group", "attribute")
@@ -69,7 +70,7 @@ def _cut_large_groups(rows: DataFrame, large: DataFrame, attributes: Sequence[st
     cuts = allowed.groupBy("group").agg(cut)
     own = F.get(F.array(*attributes), F.col("cut")["column"])
     side = F.when(F.col("cut").isNull(), "").when(own <= F.col("cut")["value"], "l").otherwise("r")
-    return rows.join(cuts, "group", "left").select(F.concat("group", side).alias("group"), *attributes, "people")
+    return rows.join(F.broadcast(cuts), "group", "left").select(F.concat("group", side).alias("group"), *attributes, "people")
 
 
 def _finish(attributes: Sequence[str], least: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
