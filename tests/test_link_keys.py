@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tests.conftest import SMALL
 from tests.test_plans import plan_text
 from veilink import ATTRIBUTES
+from veilink.functions import packed_digest
 from veilink.operators.linking import link_join
 from veilink.operators.metrics import pair_totals
 from veilink.plans.quality import run_partial_agreement_link
@@ -28,3 +31,14 @@ def test_digests_are_no_join_keys(spark):
 def test_relaxed_links_reduce_rows_before_giving_them_seven_keys(spark):
     text = plan_text(run_partial_agreement_link(spark, SMALL))
     assert "HashAggregate" in text.rsplit("Generate inline", 1)[1]
+
+
+def test_digests_travel_as_bytes_and_come_back_unchanged(spark):
+    # Made up for this test: a digest, damaged ones and other texts.
+    whole = "0a" * 32
+    values = [whole, whole.upper(), whole[:63], whole[:32], "", "é", "x" * 32]
+    a, b = (spark.createDataFrame([(f"{p}{i}", v) for i, v in enumerate(values)], "NCID string, k string") for p in "ab")
+    found = link_join(a, b, ["k"])
+    assert "unhex(k" in plan_text(found)
+    assert sorted(tuple(r) for r in found.collect()) == [(f"a{i}", f"b{i}", v) for i, v in enumerate(values)]
+    assert a.select(F.octet_length(packed_digest("k"))).first()[0] == 32

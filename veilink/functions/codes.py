@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 DECOY_LETTERS = 25
 # Digits of a decoy code are 0..5.
 DECOY_DIGITS = 6
+# Leads packed values that are not digests, which makes them longer than a packed digest.
+_UNPACKED = bytes(33)
 
 
 def _col(c: Column | str) -> Column:
@@ -53,6 +55,20 @@ def is_digest(c: Column | str) -> Column:
     return _col(c).rlike(r"\A[0-9a-f]{64}\z")
 
 
+def packed_digest(c: Column | str) -> Column:
+    """A value as bytes, for rows that move between tasks: a digest takes 32 instead of 64; null stays null.
+
+    Received digests can be damaged, so every other text is kept as it is.
+    """
+    return F.when(is_digest(c), F.unhex(_col(c))).otherwise(F.concat(F.lit(_UNPACKED), _col(c).cast("binary")))
+
+
+def unpacked_digest(c: Column | str) -> Column:
+    """The value that :func:`packed_digest` was given."""
+    c = _col(c)
+    return F.when(F.octet_length(c) == 32, F.lower(F.hex(c))).otherwise(F.substring(c, len(_UNPACKED) + 1, 1 << 30).cast("string"))
+
+
 def is_ascii_digits(c: Column | str) -> Column:
     """True for one or more ASCII digits."""
     return _col(c).rlike(r"\A[0-9]+\z")
@@ -77,6 +93,16 @@ def decoy_code(seed: Column | str, i: Column | str, name: Column | str) -> Colum
     return F.concat(letter, *digits)
 
 
+def code_number(code: Column | str) -> Column:
+    """A whole number for a phonetic code, for rows that travel or are compared often.
+
+    Codes are equal exactly when their numbers are, since a code is '' or one
+    character and three digits.  Null stays null.
+    """
+    c = _col(code)
+    return F.when(c == "", F.lit(-1)).otherwise(F.ascii(c) * 1000 + F.substring(c, 2, 3).cast("int"))
+
+
 def unsigned_fraction(c: Column | str, seed: int = 0) -> Column:
     """Hash of a value mapped to [0, 1), the same on every executor.
 

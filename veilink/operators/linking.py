@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilink import DECOY_ID, ID_COLUMN, ROW_NUMBER_COLUMN
-from veilink.functions import is_digest
+from veilink.functions import is_digest, packed_digest, unpacked_digest
 from veilink.operators.repeats import repeat_rows
 
 
@@ -75,10 +75,11 @@ def link_join(
     else:
         meet, kept = ["_key"], keys if keep_keys else []
         a, b = (side.where(all_present(keys)).withColumn("_key", digests_key(keys)) for side in (a, b))
+        a = a.select(id_col, "_key", *(packed_digest(k).alias(k) for k in kept))
+    out = ["id_a", "id_b", *(F.col(k) if short_keys else unpacked_digest(k).alias(k) for k in (keys if keep_keys else []))]
     ka = key_counts(a, meet, [id_col, *kept], "m").withColumnRenamed(id_col, "id_a")
     kb = key_counts(b, meet, [id_col_b], "n").withColumnRenamed(id_col_b, "id_b")
     joined = ka.join(kb, meet, "inner")
-    out = ["id_a", "id_b", *keys] if keep_keys else ["id_a", "id_b"]
     # Restore the m*n repeats next to the data; most keys have m*n = 1.
     return repeat_rows(joined.select(*out, (F.col("m") * F.col("n")).alias("_times")), "_times")
 
