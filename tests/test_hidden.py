@@ -9,7 +9,8 @@ import pytest
 from tests.conftest import SMALL, rows_of_spark
 from tests.test_plans import plan_text
 from veilink import ATTRIBUTES
-from veilink.plans.hidden import encode_hidden, hidden_round, hidden_upload, numbered_records
+from veilink.plans.hidden import encode_hidden, hidden_round, hidden_upload, lifelike_decoys, numbered_records
+from veilink.operators.linking import link_join
 from veilink.plans.link import run_link_registers
 from veilink.sources.tables import load_table
 
@@ -46,3 +47,17 @@ def test_keyed_digests_are_made_after_the_rows_have_moved(spark):
     records = numbered_records(load_table(spark, SMALL, "register_a"), "a")
     top, moved = plan_text(encode_hidden(records, "the-key", "a", noise=0)).split("Exchange rangepartitioning")[:2]
     assert "sha2" in top and "soundex" in moved and "the-key" not in moved
+
+
+def test_decoys_get_their_codes_without_moving(spark, no_guessed_broadcast):
+    codes = numbered_records(load_table(spark, SMALL, "register_a"), "a").select("codes.*")
+    text = plan_text(lifelike_decoys(codes, codes.count(), 50, "a"))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_rows_with_ids_of_their_own_link_without_being_reduced(spark):
+    a = spark.createDataFrame([("1", "x"), ("2", "x"), ("3", None), ("4", "y")], "record_id string, k string")
+    b = spark.createDataFrame([("5", "x"), ("6", None), ("7", "z")], "record_id string, k string")
+    found = link_join(a, b, ["k"], "record_id", unique_ids=True)
+    assert "Aggregate" not in plan_text(found)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, link_join(a, b, ["k"], "record_id").collect())) == [("1", "5", "x"), ("2", "5", "x")]
