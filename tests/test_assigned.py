@@ -6,11 +6,16 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tests.conftest import MEDIUM, ODD, SMALL
+from tests.test_plans import plan_text
+from veilink.functions import code_number
 from veilink.operators.assigning import one_to_one
 from veilink.operators.neighbours import with_rows_before
 from veilink.plans.assigned import run_one_to_one_links
-from veilink.plans.weighted import run_weighted_link
+from veilink.plans.weighted import run_weighted_link, weighted_pairs
+from veilink.sources.tables import load_table
 
 
 def greedy(pairs):
@@ -47,3 +52,21 @@ def test_rows_before_whatever_the_sections(spark, section):
     found = sorted((r["v"], [x["v"] for x in r["before"]]) for r in with_rows_before(df, ["v"], 3, section=section).collect())
     ordered = sorted(values)
     assert found == sorted((v, ordered[max(0, i - 3) : i]) for i, v in enumerate(ordered))
+
+
+def test_people_travel_with_their_codes_only_once_placed(spark):
+    df = spark.createDataFrame([("b", 2), ("a", 1), ("c", 3)], "name string, v int")
+    near = with_rows_before(df, ["name"], 1, keep=["v", (F.col("v") * 10).alias("w")])
+    assert near.columns == ["v", "w", "before"]
+    assert sorted((r["v"], r["w"], [tuple(x) for x in r["before"]]) for r in near.collect()) == [(1, 10, []), (2, 20, [(1, 10)]), (3, 30, [(2, 20)])]
+
+
+def test_codes_have_numbers_of_their_own(spark):
+    codes = ["", "\x00000", "A000", "A001", "B000", "É250", " 253", "4000", "\U0001f600666", None]
+    found = [r[0] for r in spark.createDataFrame([(c,) for c in codes], "c string").select(code_number("c")).collect()]
+    assert found[-1] is None and len(set(found)) == len(codes) and None not in found[:-1]
+
+
+def test_rows_meet_on_one_number_for_each_deciding_set(spark, no_guessed_broadcast):
+    a, b = (load_table(spark, SMALL, f"register_{p}") for p in "ab")
+    assert "hashpartitioning(key" in plan_text(weighted_pairs(a, b))

@@ -7,17 +7,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veilink.sources.storage import checkpoint_base
+from veilink.sources.storage import stored
 
 
-def with_positions(df: DataFrame, order: Sequence[str], name: str = "row_position", partitions: int | None = None) -> DataFrame:
+def with_positions(
+    df: DataFrame, order: Sequence[str], name: str = "row_position", partitions: int | None = None, keep: Sequence[Column | str] | None = None
+) -> DataFrame:
     """Add the 0-based place of each row in ascending ``order``.
 
     The rows are range-partitioned and sorted inside each partition on the
     sort key plus a row tiebreaker, so a long run of equal rows can be split
     over several partitions and still takes consecutive places.  A small
     table of per-partition row counts (one row per partition) gives each
-    partition its offset.  Strings compare by code point.
+    partition its offset.  Strings compare by code point.  ``keep`` are the
+    columns of the result besides the place, all of ``df`` if not given.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -30,9 +33,8 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str = "row_positio
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
     )
     # Positions come from the row tiebreaker, so they are fixed once, in the
-    # session's shared checkpoint folder, before the offsets are counted.
-    checkpoint_base(spark)
-    ranged = ranged.checkpoint(eager=True)
+    # session's shared storage, before the offsets are counted.
+    ranged = stored(ranged.select("_part", "_local", *(df.columns if keep is None else keep)), "positions")
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
@@ -40,7 +42,7 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str = "row_positio
     ).fillna(0, ["_offset"])
     # At most one row per partition: a bounded broadcast.
     return ranged.join(F.broadcast(offsets), "_part").select(
-        (F.col("_offset") + F.col("_local")).alias(name), *df.columns
+        (F.col("_offset") + F.col("_local")).alias(name), *ranged.columns[2:]
     )
 
 
