@@ -53,3 +53,15 @@ def test_weights_favour_agreement(spark):
     for r in rows:
         assert 0 < r["u_probability"] < r["m_probability"] < 1
         assert r["agreement_weight"] > 0 > r["disagreement_weight"]
+
+
+def test_rows_move_before_they_are_counted_under_every_mask(spark):
+    # Codes made up for this test.
+    rng = random.Random(4)
+    names = ["last_name", "first_name", "midl_name", "street_name"]
+    a, b = ([tuple(rng.choice(["", "A100", "B200", "É300"]) for _ in names) for _ in range(n)] for n in (50, 70))
+    counts = subset_pair_counts(*(spark.createDataFrame(rows, names) for rows in (a, b)), names[:1], names[1:])
+    want = {m: sum(x[0] == y[0] and all(x[i + 1] == y[i + 1] for i in range(3) if m >> i & 1) for x in a for y in b) for m in range(8)}
+    assert {r["mask"]: r["N"] for r in counts.collect()} == {m: n for m, n in want.items() if n}
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "Join" not in plan

@@ -2,43 +2,49 @@
 
 For blocking columns B and compared columns C, a candidate pair agrees on B
 and has an agreement pattern S (the subset of C on which it agrees).  With
-N(T) = pairs agreeing on B and on every column of T, a sum of m*n over a
-one-to-one join of (B, T) aggregates, the exact count of pairs with pattern
+N(T) = pairs agreeing on B and on every column of T, a sum of m*n over the
+values of (B, T) with their m rows of one side and n of the other, the exact count of pairs with pattern
 S is E(S) = sum over T containing S of (-1)^(|T|-|S|) N(T).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilink.functions import code_tuple_key
+from veilink.functions import code_number
+from veilink.sources.storage import stored
 
 
 def subset_pair_counts(a: DataFrame, b: DataFrame, block: Sequence[str], compare: Sequence[str]) -> DataFrame:
-    """(mask, N): pairs agreeing on ``block`` and on the compared columns in ``mask``.
+    """(mask, N): pairs agreeing on ``block`` and on the compared columns in ``mask``; masks without pairs are left out.
 
-    The columns hold phonetic codes.
+    The columns hold phonetic codes, none of them null.  Rows move once for
+    each compared column, to those they share it with.  All masks that start
+    with that column are then counted where the rows are.
     """
-    masks = range(1 << len(compare))
-
-    def expand(df: DataFrame) -> DataFrame:
+    sides = [
+        df.select(*(code_number(c).alias(c) for c in (*block, *compare)), F.lit(m).cast("bigint").alias("m"), F.lit(1 - m).cast("bigint").alias("n"))
+        for df, m in ((a, 1), (b, 0))
+    ]
+    rows = stored(sides[0].unionByName(sides[1]), "codes")
+    sums = [F.sum("m").alias("m"), F.sum("n").alias("n")]
+    # A fixed number of tasks, since Spark would join small ones that grow by their masks.
+    tasks = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = [rows.groupBy(*block).agg(*sums).select(F.lit(0).alias("mask"), "m", "n")]
+    for i, leading in enumerate(compare):
+        rest = compare[i + 1 :]
+        masks = [(1 << i) + (m << i + 1) for m in range(1 << len(rest))]
         variants = F.array(
-            *[
-                F.struct(
-                    F.lit(m).alias("mask"),
-                    code_tuple_key([*block, *[c for i, c in enumerate(compare) if m >> i & 1]]).alias("key"),
-                )
-                for m in masks
-            ]
+            *(F.struct(F.lit(m).alias("mask"), *(F.when(F.lit(bool(m >> i + 1 + j & 1)), F.col(c)).alias(f"_{c}") for j, c in enumerate(rest))) for m in masks)
         )
-        return df.select(F.inline(variants)).groupBy("mask", "key").agg(F.count(F.lit(1)).alias("n"))
-
-    ea = expand(a).withColumnRenamed("n", "m")
-    eb = expand(b)
-    return ea.join(eb, ["mask", "key"]).groupBy("mask").agg(F.sum(F.col("m") * F.col("n")).alias("N"))
+        near = rows.repartition(tasks, *block, leading).select(*block, leading, "m", "n", F.inline(variants))
+        found.append(near.groupBy(*block, leading, "mask", *(f"_{c}" for c in rest)).agg(*sums).select("mask", "m", "n"))
+    pairs = reduce(DataFrame.unionByName, found).where((F.col("m") > 0) & (F.col("n") > 0))
+    return pairs.groupBy("mask").agg(F.sum(F.col("m") * F.col("n")).alias("N"))
 
 
 def exact_pattern_counts(subset_counts: dict[int, int], width: int) -> dict[int, int]:

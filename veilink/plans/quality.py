@@ -23,6 +23,7 @@ from veilink.operators.encoding import phonetic_encode
 from veilink.operators.decoys import decoy_budget, generate_decoys
 from veilink.operators.linking import digests_key, key_counts, pair_count
 from veilink.operators.metrics import linkage_metrics, ratio
+from veilink.operators.patterns import subset_pair_counts
 from veilink.operators.repeats import repeat_rows
 from veilink.functions import code_tuple_key
 from veilink.functions.sql_text import phonetic_sql
@@ -450,8 +451,8 @@ def threshold_selection(
     """Choose how many extra agreeing attributes a name match needs.
 
     Candidates are row pairs equal on the block attributes.  For every subset
-    T of the extra attributes, N(T) = pairs also equal on T is a sum of m*n
-    over one-to-one joins of (block, T) aggregates.  Inclusion-exclusion turns
+    T of the extra attributes, N(T) = pairs also equal on T is counted from
+    the values of (block, T).  Inclusion-exclusion turns
     those 2^|extra| counts into 'score >= t' counts, so no candidate pair is
     ever listed, however common a name is.  For true positives, rows with the
     same ID are joined and their agreeing attributes counted directly.
@@ -461,13 +462,7 @@ def threshold_selection(
     ca = register_codes(reg_a, attrs, id_col)
     cb = register_codes(reg_b, attrs, id_col)
 
-    def expand(df: DataFrame) -> DataFrame:
-        variants = F.array(
-            *[F.struct(F.lit(i).alias("s"), code_tuple_key([*block, *s]).alias("key")) for i, s in enumerate(subsets)]
-        )
-        return df.select(F.inline(variants)).groupBy("s", "key").agg(F.count(F.lit(1)).alias("n"))
-
-    n_all = expand(ca).withColumnRenamed("n", "m").join(expand(cb), ["s", "key"]).groupBy("s").agg(F.sum(F.col("m") * F.col("n")).alias("N"))
+    n_all = subset_pair_counts(ca, cb, block, extra).withColumnRenamed("mask", "s")
     agreeing = reduce(add, ((F.col(f"a.{x}") == F.col(f"b.{x}")).cast("int") for x in extra))
     scores = _same_person(ca, cb, [id_col, *block], attrs).groupBy(agreeing.alias("score")).agg(F.sum("pairs").alias("pairs"))
     n_tp = scores.select(F.explode(F.sequence(F.lit(0), "score")).alias("t"), "pairs").groupBy("t").agg(F.sum("pairs").alias("TP"))
