@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from tests.conftest import SMALL, duck_views
+from tests.test_plans import plan_text
 from veilink import ATTRIBUTES
 from veilink.functions.sql_text import phonetic_sql
 from veilink.operators.patterns import exact_pattern_counts, subset_pair_counts
@@ -65,3 +66,14 @@ def test_rows_move_before_they_are_counted_under_every_mask(spark):
     assert {r["mask"]: r["N"] for r in counts.collect()} == {m: n for m, n in want.items() if n}
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "Generate" in plan and "Join" not in plan
+
+
+def test_all_compared_columns_are_counted_after_one_move(spark):
+    # Codes made up for this test; one row comes very often on both sides.
+    names = ["last_name", "first_name", "midl_name", "street_name"]
+    a = [("A100", "B200", "", "C300")] * 500 + [("A100", "B200", "", "D400"), ("", "", "", "")]
+    b = [("A100", "B200", "", "C300")] * 300 + [("A100", "E500", "", "D400"), ("F600", "", "", "")]
+    counts = subset_pair_counts(*(spark.createDataFrame(rows, names) for rows in (a, b)), names[:1], names[1:])
+    assert plan_text(counts).count("REPARTITION_BY_NUM") == 1
+    want = {m: sum(x[0] == y[0] and all(x[i + 1] == y[i + 1] for i in range(3) if m >> i & 1) for x in a for y in b) for m in range(8)}
+    assert {r["mask"]: r["N"] for r in counts.collect()} == {m: n for m, n in want.items() if n}

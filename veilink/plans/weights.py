@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from veilink import ATTRIBUTES, ID_COLUMN
 from veilink.operators.patterns import exact_pattern_counts, subset_pair_counts
 from veilink.plans.link import register_codes
+from veilink.sources.storage import stored
 from veilink.sources.tables import as_text, load_table
 
 WEIGHT_SCHEMA = (
@@ -91,8 +92,7 @@ def match_weights(
     """
     if second_block == block:
         raise ValueError("an attribute's weights need pairs that agree on another attribute")
-    ca = register_codes(reg_a, attributes, id_col)
-    cb = register_codes(reg_b, attributes, id_col)
+    ca, cb = (stored(register_codes(reg, attributes, id_col).select(*attributes), "codes") for reg in (reg_a, reg_b))
     own = block_weights(ca, cb, second_block, [a for a in attributes if a != second_block])
     rows = [r for r in own if r[0] == block] + block_weights(ca, cb, block, [a for a in attributes if a != block])
     return reg_a.sparkSession.createDataFrame(rows, WEIGHT_SCHEMA)
