@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from veilink.sources.storage import stored
 
+# Rows with their digests that one task sorts, some 250 MB.
+SORTED_ROWS = 500_000
+
 
 def with_positions(
     df: DataFrame, order: Sequence[str], name: str = "row_position", partitions: int | None = None, keep: Sequence[Column | str] | None = None
@@ -47,7 +50,7 @@ def with_positions(
 
 
 def mix_rows(
-    coded: DataFrame, sort_attribute: str, attributes: Sequence[str], id_col: str, value: Callable[[str], Column] = F.col
+    coded: DataFrame, sort_attribute: str, attributes: Sequence[str], id_col: str, value: Callable[[str], Column] = F.col, rows: int = 0
 ) -> DataFrame:
     """The table with ``value`` of each attribute, sorted on one attribute, then the others, then the ID.
 
@@ -55,14 +58,18 @@ def mix_rows(
     attribute spreads decoys among real rows; sorting on the ID would group
     them, so the ID is never the leading key.  The order is that of the
     values, but rows move between tasks as they came: short codes travel, and
-    their long digests are made where they arrive.
+    their long digests are made where they arrive.  With the number of
+    ``rows``, large tables go to so many tasks that each sorts in memory.
     """
     if sort_attribute == id_col or sort_attribute not in attributes:
         raise ValueError("the leading sort key must be an attribute")
     order = [sort_attribute, *[a for a in attributes if a != sort_attribute]]
     # The row tiebreaker lets range partitioning split runs of equal rows.
     keyed = coded.withColumn("_tie", F.monotonically_increasing_id())
-    ranged = keyed.repartitionByRange(*map(value, order), id_col, "_tie")
+    tasks = -(-rows // SORTED_ROWS)
+    # Spark gives each core a task, and more of them by the size of the codes, which their digests exceed many times.
+    number = [tasks] if tasks > coded.sparkSession.sparkContext.defaultParallelism else []
+    ranged = keyed.repartitionByRange(*number, *map(value, order), id_col, "_tie")
     valued = ranged.select(*(value(c).alias(c) if c in attributes else F.col(c) for c in coded.columns))
     return valued.sortWithinPartitions(*order, id_col)
 

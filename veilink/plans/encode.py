@@ -46,7 +46,7 @@ def encode_dataset(
 ) -> DataFrame:
     """Encode a register: complete rows plus floor(rows * noise / 100) decoys.
 
-    Runs one count over the cleaned rows when ``noise`` > 0.  Without a seed a
+    Runs one count over the cleaned rows when ``noise`` > 0 or ``mixed``.  Without a seed a
     fresh random one is drawn, so two owners never produce matching decoys by
     accident.  With ``mixed`` the rows are ordered on an attribute chosen from
     the seed, which spreads decoys among real rows in the stored file.
@@ -55,7 +55,8 @@ def encode_dataset(
     attrs = check_columns(df, id_col, attributes)
     seed = fresh_seed() if seed is None else seed
     coded = coded_rows(df, id_col, attrs)
-    n = decoy_budget(coded.count(), noise) if noise else 0
+    rows = coded.count() if noise or mixed else 0
+    n = decoy_budget(rows, noise)
     if n:
         coded = inject_decoys(coded, generate_decoys(df.sparkSession, n, seed, attrs, id_col))
 
@@ -67,7 +68,7 @@ def encode_dataset(
         return F.coalesce(digest(attribute), F.lit(""))
 
     if mixed:
-        return mix_rows(coded, pick_sort_attribute(attrs, seed), attrs, id_col, value)
+        return mix_rows(coded, pick_sort_attribute(attrs, seed), attrs, id_col, value, rows + n)
     return coded.select(id_col, *[value(a).alias(a) for a in attrs])
 
 
