@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import SMALL
@@ -11,6 +12,7 @@ from veilink.functions import packed_digest
 from veilink.operators.linking import link_join
 from veilink.operators.metrics import pair_totals
 from veilink.plans.quality import run_partial_agreement_link
+from veilink.plans.resolve import resolve_matches
 from veilink.sources.tables import load_table
 
 
@@ -42,3 +44,13 @@ def test_digests_travel_as_bytes_and_come_back_unchanged(spark):
     assert "unhex(k" in plan_text(found)
     assert sorted(tuple(r) for r in found.collect()) == [(f"a{i}", f"b{i}", v) for i, v in enumerate(values)]
     assert a.select(F.octet_length(packed_digest("k"))).first()[0] == 32
+
+
+@pytest.mark.parametrize(("how", "times"), [("semi", [1, 1, 1, 0]), ("left", [2, 1, 0, 1])])
+def test_an_owners_digests_travel_as_bytes_and_come_back_unchanged(spark, no_guessed_broadcast, how, times):
+    # Made up for this test: a digest, a damaged one, a missing one and another text.
+    own = [("1", "x1", "0a" * 32), ("2", "x2", "0A" * 32), ("3", "x3", None), ("4", "x4", "é")]
+    pairs = spark.createDataFrame([("x1", "y1"), ("x1", "y2"), ("x2", "y2"), ("x3", "y3")], "id_a string, id_b string")
+    found = resolve_matches(spark.createDataFrame(own, "_c0 string, NCID string, k string"), pairs, "A", how=how)
+    assert sorted(map(tuple, found.collect())) == [row for row, n in zip(own, times) for _ in range(n)]
+    assert "unhex(k" in plan_text(found)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
 from veilink import ATTRIBUTES, ID_COLUMN
+from veilink.functions import packed_digest, unpacked_digest
 from veilink.operators.cleaning import drop_decoys, drop_incomplete
+from veilink.operators.linking import default_keys
 from veilink.operators.resolving import matched_records, reconcile_left
 from veilink.plans.encode import DEFAULT_NOISE, SEED_A, SEED_B, encode_dataset
 from veilink.plans.link import DEFAULT_PROJECT, link_datasets, project_location, read_link_results, store_link_results
@@ -25,11 +28,15 @@ def resolve_matches(own: DataFrame, pairs: DataFrame, party: str, id_col: str =
     per linked pair and kept once when unmatched, decoys removed.
     """
     side = SIDES[party.upper()]
-    if how == "semi":
-        return matched_records(own, pairs, side, id_col)
+    if how not in ("semi", "left"):
+        raise ValueError("how must be 'semi' or 'left'")
     if how == "left":
-        return reconcile_left(drop_decoys(drop_incomplete(own), id_col), pairs, side, id_col)
-    raise ValueError("how must be 'semi' or 'left'")
+        own = drop_decoys(drop_incomplete(own), id_col)
+    # Digests move between tasks as bytes, which are half as long.
+    digests = {c for c in default_keys(own, id_col) if isinstance(own.schema[c].dataType, StringType)}
+    short = own.select(*(packed_digest(c).alias(c) if c in digests else c for c in own.columns))
+    rows = matched_records(short, pairs, side, id_col) if how == "semi" else reconcile_left(short, pairs, side, id_col)
+    return rows.select(*(unpacked_digest(c).alias(c) if c in digests else c for c in own.columns))
 
 
 def store_resolved(rows: DataFrame, root: str, project: str, party: str) -> str:
