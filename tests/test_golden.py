@@ -61,6 +61,18 @@ def test_golden_case(parties):
     assert m["precision"] == pytest.approx(2 / 3) and m["recall"] == pytest.approx(2 / 4)
 
 
+def test_one_reading_counts_rows_complete_rows_and_shared_ids(spark, parties):
+    """Null and repeated IDs, rows that are not complete, and values that are not a number."""
+    a, b = parties
+    odd = [(None, "SMITH", "ROBERT", "LEE", "MAIN", "DURHAM", "45"), PARTY_A[0], ("AA9", None, None, None, None, None, None)]
+    a = a.unionByName(spark.createDataFrame(odd, COLS)).withColumn("birth_age", F.when(F.col("NCID") == "AA5", "NaN").otherwise(F.col("birth_age")).cast("double"))
+    found = raw_shared_ids(a, b, attributes=ATTRIBUTES).first()
+    assert found.asDict() == {"true": 5, "rows_a": 8, "rows_b": 5, "complete_a": 4, "complete_b": 5}
+    assert found["complete_a"] == select_attributes(a, "NCID", ATTRIBUTES).count()
+    assert raw_shared_ids(a, b).collect() == [(5,)]
+    assert raw_shared_ids(a.limit(0), b.limit(0), attributes=ATTRIBUTES).collect() == [(0, 0, 0, 0, 0)]
+
+
 def test_no_pairs_gives_null_precision(spark, parties):
     a, _ = parties
     other = spark.createDataFrame([("ZZ1", "X", "Y", "Z", "W", "V", "1")], COLS)

@@ -58,6 +58,12 @@ def test_register_scan_prunes_columns(spark):
     assert "ReadSchema: struct<res_city_desc:string>" in text
 
 
+def test_metrics_of_a_whole_round_read_no_register_again(spark, tmp_path):
+    """Sizes and shared IDs are known from the one reading before the encode runs."""
+    text = plan_text(quality.run_three_party_linkage(spark, SMALL, str(tmp_path)))
+    assert "Scan csv" in text and "register_" not in text
+
+
 def test_stream_dedupe_stays_in_the_jvm(spark):
     """The dedupe is a JVM stateful aggregation, partially aggregated before its shuffle."""
     import tempfile

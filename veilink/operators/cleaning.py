@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilink import DECOY_ID, ID_COLUMN
@@ -18,6 +20,12 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     return df.dropna(how="any", subset=list(columns) if columns is not None else None)
 
 
+def is_complete(df: DataFrame, columns: Sequence[str]) -> Column:
+    """True for the rows that :func:`drop_incomplete` keeps, where these are counted and not dropped."""
+    numbers = {c for c, kind in df.dtypes if kind in ("float", "double")}
+    return reduce(and_, (F.col(c).isNotNull() & ~F.isnan(c) if c in numbers else F.col(c).isNotNull() for c in columns))
+
+
 def check_columns(df: DataFrame, id_col: str, attributes: Sequence[str] | None) -> list[str]:
     """Validate an ID column and an attribute selection; return the attributes.
 

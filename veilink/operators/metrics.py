@@ -54,20 +54,21 @@ def linkage_metrics(
     keys: Sequence[str],
     id_col: str = ID_COLUMN,
     size: Column | int | None = None,
-    true_ids: DataFrame | None = None,
+    true_ids: DataFrame | int | None = None,
     noise: int | None = None,
     prediction: float | None = None,
 ) -> DataFrame:
     """One metrics row for the link of ``a`` and ``b`` on ``keys``, decoys included.
 
-    size defaults to the rows of ``a``; ``true_ids`` (one row, column
-    ``true``) defaults to the IDs shared by the two inputs.  The one-row
+    size defaults to the rows of ``a``; ``true_ids`` (a number, or one row with
+    the column ``true``) defaults to the IDs shared by the two inputs.  The one-row
     inputs enter as scalar subqueries, so nothing is joined without a key.
     """
     totals = pair_totals(a, b, keys, id_col)
     true_ids = true_ids if true_ids is not None else shared_id_count(a, b, id_col)
     size_col = a.agg(F.count(F.lit(1))).scalar() if size is None else F.lit(size)
-    one = totals.select("total_matches", "TP", size_col.alias("size"), true_ids.select("true").scalar().alias("true"))
+    true = F.lit(true_ids) if isinstance(true_ids, int) else true_ids.select("true").scalar()
+    one = totals.select("total_matches", "TP", size_col.alias("size"), true.alias("true"))
     return one.select(
         F.col("size").cast("bigint").alias("size"),
         F.col("total_matches").cast("bigint").alias("total_matches"),

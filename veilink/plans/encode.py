@@ -43,10 +43,12 @@ def encode_dataset(
     noise: int = 0,
     seed: str | None = None,
     mixed: bool = True,
+    complete: int | None = None,
 ) -> DataFrame:
     """Encode a register: complete rows plus floor(rows * noise / 100) decoys.
 
-    Runs one count over the cleaned rows when ``noise`` > 0 or ``mixed``.  Without a seed a
+    Runs one count over the cleaned rows when ``noise`` > 0 or ``mixed``, unless
+    their number is given as ``complete``.  Without a seed a
     fresh random one is drawn, so two owners never produce matching decoys by
     accident.  With ``mixed`` the rows are ordered on an attribute chosen from
     the seed, which spreads decoys among real rows in the stored file.
@@ -55,7 +57,9 @@ def encode_dataset(
     attrs = check_columns(df, id_col, attributes)
     seed = fresh_seed() if seed is None else seed
     coded = coded_rows(df, id_col, attrs)
-    rows = coded.count() if noise or mixed else 0
+    rows = complete
+    if rows is None:
+        rows = coded.count() if noise or mixed else 0
     n = decoy_budget(rows, noise)
     if n:
         coded = inject_decoys(coded, generate_decoys(df.sparkSession, n, seed, attrs, id_col))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veilink import ATTRIBUTES, DECOY_ID, ID_COLUMN
+from veilink.operators.cleaning import check_columns, is_complete
 from veilink.operators.components import connected_components
 from veilink.operators.encoding import phonetic_encode
 from veilink.operators.decoys import decoy_budget, generate_decoys
@@ -56,11 +57,24 @@ def _registers(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return as_text(load_table(spark, folder, "register_a")), as_text(load_table(spark, folder, "register_b"))
 
 
-def raw_shared_ids(a: DataFrame, b: DataFrame, id_col: str = ID_COLUMN) -> DataFrame:
-    """One row ``true``: distinct non-null IDs present in both raw registers."""
-    ia = a.select(id_col).where(F.col(id_col).isNotNull()).distinct()
-    ib = b.select(id_col).where(F.col(id_col).isNotNull()).distinct()
-    return ia.join(ib, id_col, "inner").agg(F.count(F.lit(1)).alias("true"))
+def raw_shared_ids(a: DataFrame, b: DataFrame, id_col: str = ID_COLUMN, attributes: Sequence[str] | None = None) -> DataFrame:
+    """One row ``true``: distinct non-null IDs present in both raw registers.
+
+    With ``attributes``, the same reading also gives the rows of each register
+    (``rows_a``, ``rows_b``) and how many of them an encode run keeps
+    (``complete_a``, ``complete_b``).
+    """
+
+    def side(df: DataFrame, party: str) -> DataFrame:
+        df = as_text(df, [id_col])
+        complete = is_complete(df, [id_col, *check_columns(df, id_col, attributes)]) if attributes is not None else F.lit(True)
+        own = {f"rows_{party}": F.lit(1), f"complete_{party}": complete.cast("int")}
+        return df.select(id_col, *(own.get(c, F.lit(0)).alias(c) for c in counts))
+
+    counts = ["rows_a", "rows_b", "complete_a", "complete_b"]
+    per_id = side(a, "a").unionByName(side(b, "b")).groupBy(id_col).agg(*(F.sum(c).alias(c) for c in counts))
+    true = F.count_if(F.col(id_col).isNotNull() & (F.col("rows_a") > 0) & (F.col("rows_b") > 0)).alias("true")
+    return per_id.agg(true, *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in (counts if attributes is not None else [])))
 
 
 # ---------------------------------------------------------------- metrics
@@ -86,11 +100,13 @@ def three_party_linkage(
     Both owners encode with decoys and write to their own locations; the third
     party reads both, links them and stores the decoy-free pairs under the
     project; each owner resolves its own rows.  Quality counts every pair of
-    the encoded tables, decoys included, and never lists them.
+    the encoded tables, decoys included, and never lists them.  All that is
+    counted in the raw registers comes from one reading of them.
     """
     spark = reg_a.sparkSession
-    for party, reg, seed in (("A", reg_a, seeds[0]), ("B", reg_b, seeds[1])):
-        write_encoded(encode_dataset(reg, id_col, list(attributes), noise, seed), root, party)
+    raw = raw_shared_ids(reg_a, reg_b, id_col, attributes).first()
+    for party, reg, seed, complete in (("A", reg_a, seeds[0], raw["complete_a"]), ("B", reg_b, seeds[1], raw["complete_b"])):
+        write_encoded(encode_dataset(reg, id_col, list(attributes), noise, seed, complete=complete), root, party)
     enc_a, enc_b = read_encoded(spark, root, "A"), read_encoded(spark, root, "B")
     pairs = link_datasets(enc_a, enc_b, id_col, attributes)
     store_link_results(pairs, root, project, id_col)
@@ -103,8 +119,8 @@ def three_party_linkage(
         enc_b,
         attributes,
         id_col,
-        size=reg_a.agg(F.count(F.lit(1))).scalar(),
-        true_ids=raw_shared_ids(reg_a, reg_b, id_col),
+        size=raw["rows_a"],
+        true_ids=raw["true"],
         noise=noise,
     )
 
