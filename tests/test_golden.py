@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from veilink import ATTRIBUTES, DECOY_ID
 from veilink.operators.cleaning import drop_incomplete, select_attributes
 from veilink.operators.decoys import check_noise, decoy_budget, generate_decoys, inject_decoys
+from veilink.operators.encoding import phonetic_encode
 from veilink.operators.linking import infer_id_column, link_join
 from veilink.operators.metrics import linkage_metrics
 from veilink.plans.encode import encode_dataset
 from veilink.plans.link import link_datasets, link_registers
-from veilink.plans.quality import raw_shared_ids
+from veilink.plans.quality import raw_shared_ids, subset_metrics, subsets_of_interest
 from veilink.plans.resolve import resolve_matches
 from veilink.sources.storage import UnsafeProjectName, project_folder, read_current, write_version
 from veilink.sources.tables import as_text
@@ -73,6 +74,18 @@ def test_one_reading_counts_rows_complete_rows_and_shared_ids(spark, parties):
     assert raw_shared_ids(a.limit(0), b.limit(0), attributes=ATTRIBUTES).collect() == [(0, 0, 0, 0, 0)]
 
 
+def test_subset_pairs_are_those_of_plain_comparison(spark, parties):
+    """With null IDs, null and empty values, and repeated rows."""
+    odd = [(None, "SMITH", "ROBERT", "LEE", "MAIN", "DURHAM", "45"), PARTY_A[0], PARTY_A[2], ("AA7", "", None, "LEE", "", "CARY", "52")]
+    a, b = (df.unionByName(spark.createDataFrame(odd, COLS)) for df in parties)
+    rows_a, rows_b = (phonetic_encode(df, ATTRIBUTES).where("NCID IS NOT NULL").collect() for df in (a, b))
+    expected = {}
+    for s in subsets_of_interest():
+        equal = [x["NCID"] == y["NCID"] for x in rows_a for y in rows_b if all(x[c] is not None and x[c] == y[c] for c in s)]
+        expected["+".join(s)] = (len(equal), sum(equal))
+    assert {r["subset"]: (r["pairs"], r["TP"]) for r in subset_metrics(a, b).collect()} == expected
+
+
 def test_no_pairs_gives_null_precision(spark, parties):
     a, _ = parties
     other = spark.createDataFrame([("ZZ1", "X", "Y", "Z", "W", "V", "1")], COLS)

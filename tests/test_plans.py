@@ -64,6 +64,12 @@ def test_metrics_of_a_whole_round_read_no_register_again(spark, tmp_path):
     assert "Scan csv" in text and "register_" not in text
 
 
+def test_subset_study_holds_the_keys_of_one_subset_at_a_time(spark):
+    """Rows are not multiplied by the subsets before they are counted; only the row of true positives is unfolded."""
+    text = plan_text(quality.run_attribute_subset_metrics(spark, SMALL))
+    assert text.count("Generate inline") == 1
+
+
 def test_stream_dedupe_stays_in_the_jvm(spark):
     """The dedupe is a JVM stateful aggregation, partially aggregated before its shuffle."""
     import tempfile

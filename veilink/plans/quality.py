attribute_subset_metrics: hold the keys of one subset at a time

Symptom: Tasks spilled to disk. Each row was turned into 13 keys, one for each subset of attributes, and a task held, sorted and joined all of them at once.
Evidence: With a heap of 1.4 GB for six tasks, over ten times the registers of sf0.1, 691 MB were spilled. With enough memory, one task held up to 520 MB.
Fix: Equal rows of both registers are first made one with their numbers on either side, and stored. Each subset is then counted from that table on its own, without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2116 -> 1247 s, shuffle 5.06 -> 5.23 GB, spill 2.26 -> 0.00 GB, read 1.26 -> 2.36 GB, longest task 69 -> 15 s, peak JVM execution memory of a task 1208 -> 336 MB; at 6 GB of input CPU 12485 -> 6076 s, shuffle 29.54 -> 31.29 GB, spill 21.56 -> 1.93 GB, read 7.59 -> 14.18 GB, longest task 200 -> 39 s, peak JVM execution memory of a task 1745 -> 906 MB; with hot keys, at 1 GB of input CPU 2324 -> 1173 s, shuffle 4.99 -> 5.54 GB, spill 2.19 -> 0.00 GB, read 1.25 -> 2.50 GB, longest task 71 -> 12 s, peak JVM execution memory of a task 1208 -> 369 MB.

@@ -260,18 +260,15 @@ def subsets_of_interest(attributes: Sequence[str] = ATTRIBUTES) -> list[tuple[st
     return out
 
 
-def _subset_keys(df: DataFrame, subsets: Sequence[tuple[str, ...]], id_col: str) -> DataFrame:
-    """(subset, key, n): rows whose ID and subset columns are all present, per subset and codes."""
-    variants = F.array(
-        *[
-            F.when(
-                F.col(id_col).isNotNull() & F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in s)),
-                F.struct(F.lit("+".join(s)).alias("subset"), code_tuple_key(list(s)).alias("key")),
-            )
-            for s in subsets
-        ]
-    )
-    return df.select(F.inline(F.filter(variants, lambda x: x.isNotNull()))).groupBy("subset", "key").agg(F.count(F.lit(1)).alias("n"))
+def _code_counts(a: DataFrame, b: DataFrame, attributes: Sequence[str], id_col: str) -> DataFrame:
+    """(codes..., m, n): rows of ``a`` and of ``b`` with an ID, per combination of codes; a code can be null."""
+    sides = [df.where(F.col(id_col).isNotNull()).select(*attributes, F.lit(m).alias("m"), F.lit(1 - m).alias("n")) for df, m in ((a, 1), (b, 0))]
+    return sides[0].unionByName(sides[1]).groupBy(*attributes).agg(F.sum("m").alias("m"), F.sum("n").alias("n"))
+
+
+def _subset_keys(rows: DataFrame, subset: Sequence[str]) -> DataFrame:
+    """(key, m, n): ``rows`` counted by their codes of ``subset``; the key is null where one of these is."""
+    return rows.select(code_tuple_key(list(subset)).alias("key"), "m", "n").groupBy("key").agg(F.sum("m").alias("m"), F.sum("n").alias("n"))
 
 
 def _same_person(a: DataFrame, b: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
@@ -285,19 +282,17 @@ def subset_metrics(
 ) -> DataFrame:
     """Precision and recall of links on each subset of interest of the attributes.
 
-    Every row is expanded once per subset (13 variants) and reduced to
-    (subset, key) -> rows before the shuffle; pairs are sums over a one-to-one
-    join of those.  True positives need no expansion: rows with the same ID
-    are joined once and compared on every subset.
+    Equal rows of both registers are first made one.  The subsets are then
+    counted one by one: most have almost a key for each row, and no task
+    should hold the keys of several.  True positives come from rows with the
+    same ID, joined once and compared on every subset.
     """
     subsets = subsets_of_interest(attributes)
     spark = reg_a.sparkSession
     coded = [phonetic_encode(as_text(r).select(id_col, *attributes), attributes) for r in (reg_a, reg_b)]
-    by_key = [_subset_keys(c, subsets, id_col) for c in coded]
-    pairs = (
-        by_key[0].withColumnRenamed("n", "m").join(by_key[1], ["subset", "key"])
-        .groupBy("subset").agg(F.sum(F.col("m") * F.col("n")).alias("pairs"))
-    )
+    rows = stored(_code_counts(*coded, attributes, id_col), "codes")
+    products = F.sum(F.when(F.col("key").isNotNull(), F.col("m") * F.col("n"))).alias("pairs")
+    pairs = reduce(DataFrame.unionByName, (_subset_keys(rows, s).agg(products).select(F.lit("+".join(s)).alias("subset"), "pairs") for s in subsets))
     agree = [reduce(and_, (F.col(f"a.{c}") == F.col(f"b.{c}") for c in s)) for s in subsets]
     sums = _same_person(*coded, [id_col], attributes).agg(*(F.sum(F.when(ok, F.col("pairs"))).alias(f"n{i}") for i, ok in enumerate(agree)))
     tp = sums.select(F.inline(F.array(*(F.struct(F.lit("+".join(s)).alias("subset"), F.col(f"n{i}").alias("TP")) for i, s in enumerate(subsets)))))
